@@ -9,13 +9,30 @@ work folder (``spark.checkpoint.dir``) and return what they read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from inspectra.functions.expressions import parse_int_text
-from inspectra.operators import cleaning, history, profiling, rates, stats
+from inspectra.operators import (
+    analyses,
+    cleaning,
+    feed,
+    history,
+    linkage,
+    models,
+    ordering,
+    profiling,
+    quality,
+    rates,
+    shrinkage,
+    sketches,
+    stats,
+)
 from inspectra.plans import pipeline
+from inspectra.plans.feed_merge import FeedMergedTable
 from inspectra.session import fresh_path
-from inspectra.sources import csv_io, ingest
-from inspectra.sources.tables import read_export
+from inspectra.sources import csv_io, csv_lines, ingest
+from inspectra.sources.tables import read_csv_lines, read_export, read_feed, read_violation_codes, table_path
+from inspectra.streaming import feed_stream
 
 
 def cleaned_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -196,3 +213,220 @@ def tract_rates_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
 def all_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw export to every rate in one run, storing both cleaning stages on the way."""
     return pipeline.run_all_rates(spark, read_export(spark, data_dir), fresh_path(spark, "all_rates"))
+
+
+def shrunk_tract_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    tracts = rates_keep_empty(spark, data_dir).where(
+        (F.col("outcome") == "worsened") & (F.col("geo_level") == "census_tract") & F.col("geo_value").isNotNull()
+    )
+    shrunk = shrinkage.shrunk_rates(tracts.withColumnRenamed("geo_value", "census_tract"), "census_tract")
+    return shrunk.select("census_tract", "total", "n", "raw_share", "shrunk_share", "a", "b")
+
+
+# ---- establishment analyses --------------------------------------------------------------------
+
+
+def conflicting_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analyses.conflicting_scores(cleaned_violations(spark, data_dir))
+
+
+def moved_establishments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analyses.moved_establishments(cleaned_violations(spark, data_dir))
+
+
+def monthly_inspection_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analyses.monthly_inspection_counts(cleaned_violations(spark, data_dir))
+
+
+def inspection_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analyses.inspection_gaps(cleaned_violations(spark, data_dir))
+
+
+def latest_inspection(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analyses.latest_inspection(cleaned_violations(spark, data_dir))
+
+
+def score_slope(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analyses.score_slope(cleaned_violations(spark, data_dir))
+
+
+def grade_distribution_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analyses.grade_distribution_by_borough(read_export(spark, data_dir))
+
+
+def cuisine_score_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analyses.cuisine_score_trend(read_export(spark, data_dir))
+
+
+def code_frequency_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analyses.code_frequency_by_borough(cleaned_violations(spark, data_dir))
+
+
+def grade_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analyses.grade_transitions(read_export(spark, data_dir))
+
+
+def critical_share_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analyses.critical_share_by_type(read_export(spark, data_dir))
+
+
+def worsened_by_cuisine(spark: SparkSession, data_dir: str) -> DataFrame:
+    export = read_export(spark, data_dir)
+    return analyses.worsened_by_cuisine(cleaning.cleaned_violations(export), export)
+
+
+def cohort_by_first_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analyses.cohort_by_first_year(cleaned_violations(spark, data_dir))
+
+
+def repeat_code_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analyses.repeat_code_shares(cleaned_violations(spark, data_dir))
+
+
+def sorted_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ordering.sorted_history(cleaned_violations(spark, data_dir))
+
+
+def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ordering.preview_rows(cleaned_violations(spark, data_dir))
+
+
+def assign_row_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.with_row_ids(cleaned_violations(spark, data_dir))
+
+
+# ---- quality -----------------------------------------------------------------------------------
+
+
+def validate_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.rule_counts(read_export(spark, data_dir), read_violation_codes(spark, data_dir))
+
+
+def export_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.quarantine(read_export(spark, data_dir), read_violation_codes(spark, data_dir))
+
+
+def grade_band_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.grade_band_mismatch(read_export(spark, data_dir))
+
+
+def bad_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.bad_dates(cleaning.clean_export(read_export(spark, data_dir)))
+
+
+def duplicates_after_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.duplicates_after_fill(cleaned_violations(spark, data_dir))
+
+
+def unknown_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.unknown_codes(cleaned_violations(spark, data_dir), read_violation_codes(spark, data_dir))
+
+
+def flag_code_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.flag_code_mismatch(read_export(spark, data_dir), read_violation_codes(spark, data_dir))
+
+
+# ---- the earlier CSV snapshot ------------------------------------------------------------------
+
+
+def _checked_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines = read_csv_lines(spark, data_dir)
+    bad = csv_lines.header_problems(lines).limit(5).collect()
+    if bad:
+        raise ValueError(f"unexpected CSV header in {[r['file_name'] for r in bad]}")
+    return lines
+
+
+def parse_export_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parse the snapshot's lines, store the records as a table and the bad lines as a quarantine."""
+    lines = _checked_lines(spark, data_dir)
+    root = fresh_path(spark, "parsed_snapshot")
+    csv_lines.malformed_lines(lines).write.mode("errorifexists").parquet(f"{root}/quarantine")
+    csv_lines.parse_records(lines).write.mode("errorifexists").parquet(f"{root}/records")
+    return spark.read.parquet(f"{root}/records")
+
+
+def csv_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return csv_lines.malformed_lines(read_csv_lines(spark, data_dir))
+
+
+def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    before = csv_lines.parse_records(read_csv_lines(spark, data_dir))
+    return feed.snapshot_diff(before, read_export(spark, data_dir))
+
+
+# ---- the change feed ---------------------------------------------------------------------------
+
+
+def feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed.feed_lateness(read_feed(spark, data_dir))
+
+
+def apply_feed_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep a merged copy of the cleaned violations and apply the whole feed to it."""
+    table = FeedMergedTable(spark, fresh_path(spark, "merged_violations"))
+    table.initialize(cleaned_violations(spark, data_dir))
+    table.apply(read_feed(spark, data_dir))
+    return table.current()
+
+
+def _feed_source(data_dir: str) -> str:
+    return table_path(data_dir, "export_feed")
+
+
+def stream_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    events = feed_stream.FeedEventTable(spark, fresh_path(spark, "feed_events"))
+    events.ingest(_feed_source(data_dir))
+    return events.events()
+
+
+def stream_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    events = feed_stream.FeedEventTable(spark, fresh_path(spark, "feed_events"))
+    events.ingest(_feed_source(data_dir))
+    return feed_stream.daily_counts(events.events())
+
+
+def stream_hourly_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    events = feed_stream.FeedEventTable(spark, fresh_path(spark, "feed_events"))
+    events.ingest(_feed_source(data_dir))
+    return feed_stream.hourly_arrivals(events.events())
+
+
+def stream_feed_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    state = feed_stream.FeedStateTable(spark, fresh_path(spark, "feed_state"))
+    state.ingest(_feed_source(data_dir))
+    return state.state()
+
+
+def stream_repeat_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    first_codes = history.first_critical_codes(cleaned_violations(spark, data_dir))
+    log = feed_stream.RepeatAlertLog(spark, fresh_path(spark, "repeat_alerts"), first_codes)
+    log.run(_feed_source(data_dir))
+    return log.alerts()
+
+
+# ---- sketches, groups and models ---------------------------------------------------------------
+
+
+def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_score_quantiles(cleaned_violations(spark, data_dir))
+
+
+def approx_distinct_establishments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_distinct_establishments(cleaned_violations(spark, data_dir))
+
+
+def approx_top_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_top_codes(cleaned_violations(spark, data_dir))
+
+
+def same_site_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    return linkage.same_site_groups(read_export(spark, data_dir))
+
+
+def worsen_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.worsen_classifier(cleaned_violations(spark, data_dir))
+
+
+def score_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.score_forecast(cleaned_violations(spark, data_dir))
