@@ -47,10 +47,23 @@ def parse_us_date(c: str | Column) -> Column:
     """Date of text written exactly as ``MM/dd/yyyy`` naming a real day, else null.
 
     Unpadded (``3/7/2022``), ISO and impossible (``02/30/2023``) texts give null.
-    The text is not trimmed here; callers decide.
+    The text is not trimmed here; callers decide. Once the shape is checked the
+    fields are read by position and combined arithmetically, which is much
+    cheaper per row than a pattern-based parser.
     """
     t = col(c)
-    return F.when(t.rlike(_US_DATE_SHAPE), F.try_to_date(t, "MM/dd/yyyy"))
+    month = F.substring(t, 1, 2).try_cast("int")
+    day = F.substring(t, 4, 2).try_cast("int")
+    year = F.substring(t, 7, 4).try_cast("int")
+    # Out-of-range parts become null before make_date sees them, so no
+    # evaluation order can make it raise.
+    first_of_month = F.make_date(
+        F.when(year >= 1, year), F.when(month.between(1, 12), month), F.lit(1)
+    )
+    in_month = F.when(
+        day.between(1, F.dayofmonth(F.last_day(first_of_month))), F.date_add(first_of_month, day - 1)
+    )
+    return F.when(t.rlike(_US_DATE_SHAPE), in_month)
 
 
 def row_key(*cols: str | Column) -> Column:

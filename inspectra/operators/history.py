@@ -9,7 +9,7 @@ one of the first critical violations cited again (*repeated*).
 Plan shape, chosen for skewed data (one establishment can hold a large share
 of all rows, with many identical rows per visit):
 
-1. Group rows by (establishment, date, code, flag) with a count. The partial
+1. Group rows by their distinct values with a count. The partial
    aggregation runs map-side, so copies collapse before any shuffle, and the
    shuffle key spreads a hot establishment over its dates and codes.
 2. Repartition that small table by establishment once. Everything after it,
@@ -20,6 +20,8 @@ of all rows, with many identical rows per visit):
 
 Lists that the outputs must show with repeats (flags, first codes) are kept
 as (value, count) entries inside the plan and expanded only for output.
+Only counts and lists are aggregated, so both groupings run as hash
+aggregations.
 """
 
 from __future__ import annotations
@@ -34,15 +36,13 @@ _REP_FIELDS = ("score", "borough", "council_district", "census_tract")
 
 
 def code_groups(violations: DataFrame) -> DataFrame:
-    """Dated cleaned rows counted per (camis, date, code, flag), with the least remaining fields.
+    """Dated cleaned rows counted per distinct (camis, date, code, flag, score, geography).
 
-    ``rest`` is the least (score, borough, district, tract) of the group, nulls
-    first, which is what the representative row of an inspection needs.
+    Only a count is aggregated, so Spark uses a code-generated hash
+    aggregation whose partial step collapses identical rows before the shuffle.
     """
-    return dated(violations).groupBy("camis", "inspection_date", "violation_code", "critical_flag").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.min(F.struct(*[F.col(c) for c in _REP_FIELDS])).alias("rest"),
-    )
+    keys = ("camis", "inspection_date", "violation_code", "critical_flag", *_REP_FIELDS)
+    return dated(violations).groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
 
 
 def inspection_facts(violations: DataFrame) -> DataFrame:
@@ -50,27 +50,27 @@ def inspection_facts(violations: DataFrame) -> DataFrame:
 
     The representative row is the one with the least (violation_code, score,
     borough, council_district, census_tract), nulls first. ``entries`` holds
-    (violation_code, critical_flag, n) for every code and flag of the visit.
+    one (violation_code, critical_flag, score, geography, n) element per
+    distinct row of the visit, so its size is bounded by the visit's distinct
+    rows, not by how often a row repeats.
     """
     groups = code_groups(violations).repartition("camis")
-    rep = F.min(
-        F.struct(
-            F.col("violation_code"),
-            *[F.col(f"rest.{c}").alias(c) for c in _REP_FIELDS],
-        )
-    )
-    per_visit = groups.groupBy("camis", "inspection_date").agg(
-        rep.alias("rep"),
-        F.sum("n").alias("n_rows"),
-        F.sum(F.when(F.col("critical_flag") == CRITICAL, F.col("n")).otherwise(F.lit(0))).alias("n_critical"),
-        F.collect_list(F.struct("violation_code", "critical_flag", "n")).alias("entries"),
+    entry = F.struct("violation_code", *_REP_FIELDS, "critical_flag", "n")
+    per_visit = groups.groupBy("camis", "inspection_date").agg(F.collect_list(entry).alias("entries"))
+    rep = F.array_min(F.transform("entries", lambda e: F.struct(e["violation_code"], *[e[c] for c in _REP_FIELDS])))
+    n_rows = F.aggregate("entries", F.lit(0).cast("long"), lambda acc, e: acc + e["n"])
+    n_critical = F.aggregate(
+        "entries",
+        F.lit(0).cast("long"),
+        lambda acc, e: acc + F.when(e["critical_flag"] == F.lit(CRITICAL), e["n"]).otherwise(F.lit(0)),
     )
-    return per_visit.select(
+    with_rep = per_visit.select("camis", "inspection_date", "entries", rep.alias("rep"))
+    return with_rep.select(
         "camis",
         "inspection_date",
         *[F.col(f"rep.{c}").alias(c) for c in _REP_FIELDS],
-        "n_rows",
-        "n_critical",
+        n_rows.alias("n_rows"),
+        n_critical.alias("n_critical"),
         "entries",
     )
 
