@@ -49,6 +49,21 @@ WHERE inspection_date IS NOT NULL
 GROUP BY borough, inspection_date"""
 )
 
+LATE_FEED_EVENTS_SQL = (
+    "WITH"
+    + EVENTS_CTE
+    + f""",
+p AS (
+  SELECT event_id, received_at, op, upper(nullif(trim(boro), '')) AS borough,
+         {_GOOD_DATE.format(c="trim(inspection_date)")} AS inspection_date
+  FROM events
+)
+SELECT event_id, received_at, op, borough, inspection_date, true AS too_late
+FROM p
+WHERE inspection_date IS NOT NULL
+  AND epoch_us(received_at) > (CAST(inspection_date - DATE '1970-01-01' AS BIGINT) + 31) * 86400000000"""
+)
+
 STREAM_HOURLY_ARRIVALS_SQL = (
     "WITH"
     + EVENTS_CTE

@@ -77,7 +77,8 @@ def worsen_classifier(violations: DataFrame) -> DataFrame:
 
 # ---- next score forecast --------------------------------------------------------------------
 
-_HISTORY_FEATURES = ["prev_score", "prev_mean", "prev_count", "days_since_first", "prev_gap"]
+# Length and spacing enter on a log scale, so very long histories do not extrapolate.
+_HISTORY_FEATURES = ["prev_score", "prev_mean", "log_prev_count", "log_prev_gap"]
 
 
 def history_features(violations: DataFrame) -> DataFrame:
@@ -92,9 +93,8 @@ def history_features(violations: DataFrame) -> DataFrame:
         F.col("score").cast("double").alias("score"),
         F.lag("score").over(w).cast("double").alias("prev_score"),
         F.avg("score").over(before).alias("prev_mean"),
-        F.count(F.lit(1)).over(before).cast("double").alias("prev_count"),
-        F.date_diff("inspection_date", F.first("inspection_date").over(before)).cast("double").alias("days_since_first"),
-        F.date_diff("inspection_date", F.lag("inspection_date").over(w)).cast("double").alias("prev_gap"),
+        F.log1p(F.count(F.lit(1)).over(before)).alias("log_prev_count"),
+        F.log1p(F.date_diff("inspection_date", F.lag("inspection_date").over(w))).alias("log_prev_gap"),
     )
     return rows.where(F.col("prev_score").isNotNull()).withColumn("held_out", holdout_flag("camis"))
 
@@ -106,7 +106,6 @@ def _next_features(violations: DataFrame) -> DataFrame:
         F.max_by(F.struct("inspection_date", "score", "borough"), "inspection_date").alias("last"),
         F.avg("score").alias("prev_mean"),
         F.count(F.lit(1)).cast("double").alias("prev_count"),
-        F.min("inspection_date").alias("first_date"),
     )
     with_gap = facts.select(
         "camis",
@@ -123,8 +122,8 @@ def _next_features(violations: DataFrame) -> DataFrame:
         F.col("last.score").cast("double").alias("prev_score"),
         "prev_mean",
         "prev_count",
-        (F.date_diff("last.inspection_date", "first_date") + gap).cast("double").alias("days_since_first"),
-        gap.alias("prev_gap"),
+        F.log1p("prev_count").alias("log_prev_count"),
+        F.log1p(gap).alias("log_prev_gap"),
     )
 
 

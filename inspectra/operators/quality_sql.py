@@ -1,6 +1,7 @@
 """DuckDB statements of the data-quality checks, used to check the Spark jobs."""
 
 from inspectra.operators.cleaning_sql import CLEANED_CTES, FIRST_CLEANED_CTE
+from inspectra.schema import EXPORT_COLUMNS
 
 _GOOD_DATE = (
     "CASE WHEN regexp_full_match({c}, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}') "
@@ -35,6 +36,27 @@ UNION ALL SELECT 'flag_value', count(*) FILTER (WHERE flag_value) FROM flags
 UNION ALL SELECT 'code_unknown', count(*) FILTER (WHERE code_unknown) FROM flags
 UNION ALL SELECT 'geo_missing', count(*) FILTER (WHERE geo_missing) FROM flags"""
 
+_RULES = (
+    "camis_format", "boro_value", "date_format", "date_future", "score_format", "flag_value", "code_unknown",
+    "geo_missing",
+)
+
+EXPORT_QUARANTINE_SQL = (
+    VALIDATE_EXPORT_SQL.split("\nSELECT 'camis_format'")[0].replace(
+        "flags AS (\n  SELECT coalesce", "flags AS (\n  SELECT e.*, coalesce"
+    )
+    + """,
+tagged AS (
+  SELECT *, list_filter(["""
+    + ", ".join(f"CASE WHEN {r} THEN '{r}' END" for r in _RULES)
+    + """], lambda x: x IS NOT NULL) AS broken_rules
+  FROM flags
+)
+SELECT """
+    + ", ".join(EXPORT_COLUMNS)
+    + """, broken_rules FROM tagged WHERE len(broken_rules) > 0"""
+)
+
 GRADE_BAND_MISMATCH_SQL = """
 WITH g AS (
   SELECT grade, CAST(trim(score) AS BIGINT) AS s FROM inspection_export

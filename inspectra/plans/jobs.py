@@ -386,6 +386,13 @@ def stream_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_stream.daily_counts(events.events())
 
 
+def late_feed_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed events the daily counts leave out because they arrived too late."""
+    events = feed_stream.FeedEventTable(spark, fresh_path(spark, "feed_events"))
+    events.ingest(_feed_source(data_dir))
+    return feed_stream.late_events(events.events())
+
+
 def stream_hourly_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     events = feed_stream.FeedEventTable(spark, fresh_path(spark, "feed_events"))
     events.ingest(_feed_source(data_dir))

@@ -83,6 +83,8 @@ CASES = {
     "cohort_by_first_year": analyses_sql.COHORT_BY_FIRST_YEAR_SQL,
     "repeat_code_shares": analyses_sql.REPEAT_CODE_SHARES_SQL,
     "critical_share_by_type": analyses_sql.CRITICAL_SHARE_BY_TYPE_SQL,
+    "export_quarantine": quality_sql.EXPORT_QUARANTINE_SQL,
+    "late_feed_events": feed_sql.LATE_FEED_EVENTS_SQL,
 }
 
 
