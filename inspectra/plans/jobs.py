@@ -338,11 +338,22 @@ def _checked_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_export_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse the snapshot's lines, store the records as a table and the bad lines as a quarantine."""
+    """Parse the snapshot's lines into a records table, keeping bad lines in a quarantine.
+
+    Lines are classified once and stored partitioned by kind; the
+    ``quoting`` and ``field_count`` partitions are the quarantine, and the
+    records table is parsed from the ``record`` partition.
+    """
     lines = _checked_lines(spark, data_dir)
     root = fresh_path(spark, "parsed_snapshot")
-    csv_lines.malformed_lines(lines).write.mode("errorifexists").parquet(f"{root}/quarantine")
-    csv_lines.parse_records(lines).write.mode("errorifexists").parquet(f"{root}/records")
+    classified = csv_lines.classify_lines(lines).where(F.col("kind").isin("record", "quoting", "field_count"))
+    classified.select("file_name", "line_number", "line", "text", "kind").write.mode("errorifexists").partitionBy(
+        "kind"
+    ).parquet(f"{root}/lines")
+    stored = spark.read.parquet(f"{root}/lines")
+    csv_lines.parse_texts(stored.where(F.col("kind") == "record")).write.mode("errorifexists").parquet(
+        f"{root}/records"
+    )
     return spark.read.parquet(f"{root}/records")
 
 

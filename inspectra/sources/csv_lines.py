@@ -20,54 +20,74 @@ _QUOTED = r'"(?:[^"]++|"")*+"'
 _PLAIN = r'[^",]*+'
 _FIELD = f"(?:{_QUOTED}|{_PLAIN})"
 _LINE = f"^{_FIELD}(?:,{_FIELD})*+$"
-_NEXT_FIELD = f",({_QUOTED}|{_PLAIN})"
 
 BOM = "\ufeff"  # byte-order mark some exports start with
 
 
 def _normalised_line() -> Column:
     """The line without one trailing carriage return and, on line 1, without a leading BOM."""
-    no_cr = F.regexp_replace(F.col("line"), r"\r$", "")
+    line = F.col("line")
+    no_cr = F.when(line.endswith("\r"), line.substr(F.lit(1), F.length(line) - 1)).otherwise(line)
     return F.when(
         (F.col("line_number") == 1) & no_cr.startswith(BOM), no_cr.substr(F.lit(2), F.length(no_cr))
     ).otherwise(no_cr)
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
-    """Add ``text``, ``kind`` (header, blank, record, field_count, quoting) and ``fields``."""
-    text = _normalised_line()
-    staged = lines.select("file_name", "line_number", "line", text.alias("text"))
-    fields = F.regexp_extract_all(F.concat(F.lit(","), F.col("text")), F.lit(_NEXT_FIELD), 1)
+    """Add ``text`` (line without CR and BOM), ``n_fields`` and ``kind``.
+
+    ``kind`` is header, blank, record, field_count or quoting. One regular
+    expression validates the quoting; fields are counted as the commas left
+    after quoted sections are removed, plus one.
+    """
+    staged = lines.select("file_name", "line_number", "line", _normalised_line().alias("text"))
     quoting_ok = F.col("text").rlike(_LINE)
+    unquoted = F.regexp_replace(F.col("text"), _QUOTED, "")
+    n_fields = F.length(unquoted) - F.length(F.replace(unquoted, F.lit(","), F.lit(""))) + 1
     kind = (
         F.when(F.col("line_number") == 1, "header")
         .when(F.trim(F.col("text")) == "", "blank")
         .when(~quoting_ok, "quoting")
-        .when(F.size("fields") != len(S.EXPORT_COLUMNS), "field_count")
+        .when(F.col("n_fields") != len(S.EXPORT_COLUMNS), "field_count")
         .otherwise("record")
     )
-    return staged.withColumn("fields", F.when(quoting_ok, fields)).withColumn("kind", kind)
+    return staged.withColumn("n_fields", F.when(quoting_ok, n_fields)).withColumn("kind", kind)
 
 
-def _field_value(i: int) -> Column:
-    raw = F.col("fields")[i]
-    unquoted = F.when(
-        raw.startswith('"'),
-        F.regexp_replace(F.substring(raw, F.lit(2), F.length(raw) - 2), '""', '"'),
-    ).otherwise(raw)
-    return F.when(unquoted != "", unquoted)
+# Options under which Spark's CSV parser reads a validated line exactly as the rules above define it.
+_FROM_CSV_OPTIONS = {
+    "quote": '"',
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "mode": "PERMISSIVE",
+}
 
 
-def parse_records(lines: DataFrame) -> DataFrame:
-    """Well-formed lines as rows of the export's 27 text columns, with file name and line number."""
-    classified = classify_lines(lines).where(F.col("kind") == "record")
-    return classified.select(
+def _split(text: Column, names: tuple[str, ...]) -> Column:
+    schema = ", ".join(f"`{c}` string" for c in names)
+    return F.from_csv(text, schema, _FROM_CSV_OPTIONS)
+
+
+def parse_texts(records: DataFrame) -> DataFrame:
+    """The 27 export columns of classified record lines (``file_name``, ``line_number``, ``text``).
+
+    Quotes are removed, doubled quotes made single and empty fields are null;
+    nothing is trimmed.
+    """
+    parsed = records.select("file_name", "line_number", _split(F.col("text"), S.EXPORT_COLUMNS).alias("r"))
+    return parsed.select(
         "file_name",
         "line_number",
-        *[_field_value(i).alias(c) for i, c in enumerate(S.EXPORT_COLUMNS)],
+        *[F.when(F.col(f"r.{c}") != "", F.col(f"r.{c}")).alias(c) for c in S.EXPORT_COLUMNS],
     )
 
 
+def parse_records(lines: DataFrame) -> DataFrame:
+    """Well-formed lines as rows of the export's 27 text columns, with file name and line number."""
+    return parse_texts(classify_lines(lines).where(F.col("kind") == "record"))
+
+
 def malformed_lines(lines: DataFrame) -> DataFrame:
     """The quarantine: lines that are neither headers, blank nor well-formed records."""
     classified = classify_lines(lines).where(F.col("kind").isin("quoting", "field_count"))
@@ -76,10 +96,11 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
 
 def header_problems(lines: DataFrame) -> DataFrame:
     """One row per file whose header does not name the 27 export columns in order."""
-    expected = F.array(*[F.lit(c) for c in S.EXPORT_COLUMNS])
-    headers = classify_lines(lines).where(F.col("kind") == "header")
-    names = F.transform(
-        F.col("fields"),
-        lambda f: F.lower(F.regexp_replace(F.trim(F.regexp_replace(f, '"', "")), " ", "_")),
-    )
-    return headers.where(F.col("fields").isNull() | (names != expected)).select("file_name", "text")
+    headers = classify_lines(lines.where(F.col("line_number") == 1))
+    names = [f"h{i}" for i in range(len(S.EXPORT_COLUMNS))]
+    parsed = headers.select("file_name", "text", "n_fields", _split(F.col("text"), tuple(names)).alias("h"))
+    cond = F.col("n_fields").isNull() | (F.col("n_fields") != len(S.EXPORT_COLUMNS))
+    for name, expected in zip(names, S.EXPORT_COLUMNS):
+        got = F.lower(F.regexp_replace(F.trim(F.col(f"h.{name}")), " ", "_"))
+        cond = cond | ~got.eqNullSafe(F.lit(expected))
+    return parsed.where(cond).select("file_name", "text")
