@@ -9,14 +9,14 @@ one of the first critical violations cited again (*repeated*).
 Plan shape, chosen for skewed data (one establishment can hold a large share
 of all rows, with many identical rows per visit):
 
-1. Group rows by their distinct values with a count. The partial
-   aggregation runs map-side, so copies collapse before any shuffle, and the
-   shuffle key spreads a hot establishment over its dates and codes.
-2. Repartition that small table by establishment once. Everything after it,
-   the per-inspection grouping, the per-establishment windows and the
-   per-geography outcome grouping, reuses this partitioning: no further
-   exchange and no join. A window partition holds one establishment's
-   inspections, which the calendar bounds, not the data volume.
+1. The first cleaning removes exact copies with a grouping whose partial
+   step runs map-side, so copies collapse before they are shuffled. What is
+   left of any establishment is bounded by its distinct visits and codes,
+   which the calendar and the code list bound, not the data volume.
+2. Repartition by establishment once. Everything after it, counting
+   distinct rows, the per-inspection grouping, the per-establishment windows
+   and the per-geography outcome grouping, reuses this partitioning: no
+   further exchange and no join.
 
 Lists that the outputs must show with repeats (flags, first codes) are kept
 as (value, count) entries inside the plan and expanded only for output.
@@ -36,13 +36,16 @@ _REP_FIELDS = ("score", "borough", "council_district", "census_tract")
 
 
 def code_groups(violations: DataFrame) -> DataFrame:
-    """Dated cleaned rows counted per distinct (camis, date, code, flag, score, geography).
+    """Dated cleaned rows, partitioned by establishment and counted per distinct row.
 
-    Only a count is aggregated, so Spark uses a code-generated hash
-    aggregation whose partial step collapses identical rows before the shuffle.
+    Cleaned violations hold no exact raw copies (the first cleaning removed
+    them), so an establishment's rows are bounded by its distinct visits and
+    codes, not by the data volume, and the rows can move to their
+    establishment's partition directly. The count then runs inside those
+    partitions as a code-generated hash aggregation, with no second shuffle.
     """
     keys = ("camis", "inspection_date", "violation_code", "critical_flag", *_REP_FIELDS)
-    return dated(violations).groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    return dated(violations).repartition("camis").groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
 
 
 def inspection_facts(violations: DataFrame) -> DataFrame:
@@ -54,7 +57,7 @@ def inspection_facts(violations: DataFrame) -> DataFrame:
     distinct row of the visit, so its size is bounded by the visit's distinct
     rows, not by how often a row repeats.
     """
-    groups = code_groups(violations).repartition("camis")
+    groups = code_groups(violations)
     entry = F.struct("violation_code", *_REP_FIELDS, "critical_flag", "n")
     per_visit = groups.groupBy("camis", "inspection_date").agg(F.collect_list(entry).alias("entries"))
     rep = F.array_min(F.transform("entries", lambda e: F.struct(e["violation_code"], *[e[c] for c in _REP_FIELDS])))

@@ -77,28 +77,30 @@ def rates_long(
 def rate_rankings(outcome: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` districts and tracts with the lowest and highest share, per outcome.
 
-    Ties are broken by the geography value, ascending, in both directions. The
-    row-number filter becomes a partial top-k before the shuffle, so each task
-    sends at most ``k`` rows per group.
+    Ties are broken by the geography value, ascending, in both directions.
+    Both rankings share one partitioning of the (small) per-geography rates,
+    so the rates are computed once and shuffled once.
     """
     rates = rates_long(outcome, levels=("council_district", "census_tract"))
-    parts = []
-    for direction, order in (("lowest", F.col("proportion").asc()), ("highest", F.col("proportion").desc())):
-        w = Window.partitionBy("outcome", "geo_level").orderBy(order, F.col("geo_value").asc())
-        ranked = rates.select("*", F.row_number().over(w).alias("rank")).where(F.col("rank") <= k)
-        parts.append(
-            ranked.select(
-                "outcome",
-                "geo_level",
-                F.lit(direction).alias("direction"),
-                "rank",
-                "geo_value",
-                "total",
-                "n",
-                "proportion",
-            )
-        )
-    return parts[0].unionByName(parts[1])
+    by_group = Window.partitionBy("outcome", "geo_level")
+    low = F.row_number().over(by_group.orderBy(F.col("proportion").asc(), F.col("geo_value").asc()))
+    high = F.row_number().over(by_group.orderBy(F.col("proportion").desc(), F.col("geo_value").asc()))
+    ranked = rates.select("*", low.alias("low"), high.alias("high")).where((F.col("low") <= k) | (F.col("high") <= k))
+    both = F.array(
+        F.struct(F.lit("lowest").alias("direction"), F.col("low").alias("rank")),
+        F.struct(F.lit("highest").alias("direction"), F.col("high").alias("rank")),
+    )
+    exploded = ranked.select("*", F.explode(both).alias("d")).where(F.col("d.rank") <= k)
+    return exploded.select(
+        "outcome",
+        "geo_level",
+        F.col("d.direction").alias("direction"),
+        F.col("d.rank").cast("int").alias("rank"),
+        "geo_value",
+        "total",
+        "n",
+        "proportion",
+    )
 
 
 def shares_by(outcome: DataFrame, keys: list[str], drop_null_keys: bool = True) -> DataFrame:

@@ -12,13 +12,15 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_outcome_table_has_two_exchanges_and_no_join(spark):
-    df = jobs.outcome_table(spark, sf_dir("sf0.001"))
-    plan = df._jdf.queryExecution().sparkPlan().toString()
-    exchanges = re.findall(r"Exchange", _plan(df))
-    assert len(exchanges) == 2, _plan(df)
-    assert "Join" not in plan
-    assert "SortAggregate" not in plan
+def test_outcome_table_shuffles_once_per_stage_and_never_joins(spark):
+    stored = jobs.outcome_table(spark, sf_dir("sf0.001"))
+    assert len(re.findall(r"Exchange", _plan(stored))) == 1, _plan(stored)
+    from_raw = jobs.repeat_counts(spark, sf_dir("sf0.001"))
+    assert len(re.findall(r"Exchange", _plan(from_raw))) == 2, _plan(from_raw)
+    for df in (stored, from_raw):
+        plan = df._jdf.queryExecution().sparkPlan().toString()
+        assert "Join" not in plan
+        assert "SortAggregate" not in plan
 
 
 @pytest.mark.parametrize(
