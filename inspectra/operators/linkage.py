@@ -47,27 +47,25 @@ def connected_groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
         key_label = links.join(labels, "camis").groupBy("key").agg(F.min("label").alias("key_label"))
         via_keys = links.join(key_label, "key").groupBy("camis").agg(F.min("key_label").alias("via"))
         stepped = labels.join(via_keys, "camis", "left").select(
-            "camis", F.least("label", F.coalesce("via", "label")).alias("label")
+            "camis", F.col("label").alias("old"), F.least("label", F.coalesce("via", "label")).alias("label")
         )
         parent = stepped.select(F.col("camis").alias("label"), F.col("label").alias("grand"))
         jumped = stepped.join(parent, "label", "left").select(
-            "camis", F.least("label", F.coalesce("grand", "label")).alias("label")
+            "camis", "old", F.least("label", F.coalesce("grand", "label")).alias("label")
         )
         new_labels = jumped.checkpoint(eager=True)
-        changed = (
-            new_labels.join(labels.withColumnRenamed("label", "old"), "camis")
-            .where(F.col("label") != F.col("old"))
-            .limit(1)
-            .count()
-        )
-        labels = new_labels
+        changed = new_labels.where(F.col("label") != F.col("old")).limit(1).count()
+        labels = new_labels.select("camis", "label")
         if changed == 0:
             return labels
 
 
 def same_site_groups(export: DataFrame) -> DataFrame:
     """Every establishment with its group id (least camis of its group) and the group's size."""
+    ensure_checkpoint_dir(export.sparkSession)
     nodes = export.where(F.col("camis").isNotNull()).select("camis").distinct()
-    labels = connected_groups(nodes, site_links(export))
+    # Every round reads the links, so they are computed once and pinned.
+    links = site_links(export).checkpoint(eager=True)
+    labels = connected_groups(nodes, links)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     return labels.join(sizes, "label").select("camis", F.col("label").alias("group_id"), "group_size")

@@ -65,16 +65,16 @@ class FeedMergedTable:
         self._commit(0, self._write_version(table, 0))
         return 0
 
-    def current(self) -> DataFrame:
-        latest = self._latest()
+    def current(self, latest: tuple[int, str] | None = None) -> DataFrame:
+        latest = latest or self._latest()
         if latest is None:
             raise FileNotFoundError(f"{self.root} holds no committed table")
         return self.spark.read.schema(S.CLEANED_SCHEMA).parquet(latest[1])
 
-    def applied_events(self) -> DataFrame:
+    def applied_events(self, commits: DataFrame | None = None) -> DataFrame:
         """Events recorded by committed versions."""
         applied = self._read("applied")
-        commits = self._read("commits")
+        commits = commits if commits is not None else self._read("commits")
         if applied is None or commits is None:
             schema = "event_id bigint, camis string, inspection_date date, violation_code string, version bigint"
             return self.spark.createDataFrame([], schema)
@@ -99,7 +99,7 @@ class FeedMergedTable:
             .where(F.col("_applied_id").isNull() | (F.col("event_id") > F.col("_applied_id")))
             .select(*[decided[c] for c in decided.columns])
         )
-        data_path = self._write_version(merge_decided(self.current(), newer), version)
+        data_path = self._write_version(merge_decided(self.current(latest), newer), version)
         fresh.select("event_id", *KEY, F.lit(version).cast("long").alias("version")).distinct().write.mode(
             "append"
         ).parquet(f"{self.root}/applied")
