@@ -265,3 +265,24 @@ def repeat_counts_strict(violations: DataFrame) -> DataFrame:
 def repeat_offenders(violations: DataFrame) -> DataFrame:
     rc = repeat_counts(violations)
     return rc.where((F.col("repeats") > 0) & F.col("has_match")).select("camis", *GEO_COLUMNS, "repeats")
+
+
+def repeat_intervals(violations: DataFrame) -> DataFrame:
+    """Per cohort establishment: days from the first inspection to the first later critical repeat.
+
+    A repeat here is a later inspection with a critical row citing one of the
+    first critical codes; establishments without one have null dates and days.
+    """
+    hist = cohort_histories(violations)
+    per_camis = hist.groupBy("camis").agg(
+        F.min("first_date").alias("first_date"),
+        F.min(F.when(F.col("strict_matches") > 0, F.col("inspection_date"))).alias("first_repeat_date"),
+        F.count(F.lit(1)).alias("n_inspections"),
+    )
+    return per_camis.select(
+        "camis",
+        "first_date",
+        "first_repeat_date",
+        F.date_diff("first_repeat_date", "first_date").alias("days_to_repeat"),
+        "n_inspections",
+    )

@@ -164,3 +164,19 @@ REPEAT_OFFENDERS_SQL = (
 SELECT camis, borough, council_district, census_tract, CAST(repeats AS BIGINT) AS repeats
 FROM outcome_flags WHERE repeats > 0 AND has_match"""
 )
+
+REPEAT_INTERVAL_DAYS_SQL = (
+    HISTORY_CTES
+    + """,
+later AS (
+  SELECT d.camis, min(d.inspection_date) AS first_repeat_date
+  FROM d JOIN cohort c ON c.camis = d.camis
+  WHERE d.inspection_date > c.first_date AND d.critical_flag = 'CRITICAL'
+    AND EXISTS (SELECT 1 FROM first_rows fr WHERE fr.camis = d.camis AND fr.violation_code = d.violation_code)
+  GROUP BY d.camis
+),
+visits AS (SELECT camis, count(*) AS n_inspections FROM rep GROUP BY camis)
+SELECT c.camis, c.first_date, l.first_repeat_date,
+       CAST(l.first_repeat_date - c.first_date AS INTEGER) AS days_to_repeat, v.n_inspections
+FROM cohort c LEFT JOIN later l ON l.camis = c.camis JOIN visits v ON v.camis = c.camis"""
+)

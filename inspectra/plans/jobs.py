@@ -154,6 +154,10 @@ def repeat_offenders(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.repeat_offenders(cleaned_violations(spark, data_dir))
 
 
+def repeat_interval_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.repeat_intervals(cleaned_violations(spark, data_dir))
+
+
 # ---- rates -----------------------------------------------------------------------------------
 
 

@@ -85,6 +85,7 @@ CASES = {
     "critical_share_by_type": analyses_sql.CRITICAL_SHARE_BY_TYPE_SQL,
     "export_quarantine": quality_sql.EXPORT_QUARANTINE_SQL,
     "late_feed_events": feed_sql.LATE_FEED_EVENTS_SQL,
+    "repeat_interval_days": history_sql.REPEAT_INTERVAL_DAYS_SQL,
 }
 
 
