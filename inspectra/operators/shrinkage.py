@@ -20,10 +20,11 @@ from __future__ import annotations
 import math
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from inspectra.functions.expressions import proportion
+from inspectra.session import ensure_checkpoint_dir
 
 _LOG10_S_GRID = np.linspace(-3.0, 8.0, 221)
 
@@ -89,7 +90,13 @@ def fit_beta_binomial(k: np.ndarray, ak: np.ndarray, bk: np.ndarray, tk: np.ndar
 
 
 def shrunk_rates(groups: DataFrame, key: str, n_col: str = "n", total_col: str = "total") -> DataFrame:
-    """Raw and shrunk shares per group, with the fitted prior (a, b) on every row."""
+    """Raw and shrunk shares per group, with the fitted prior (a, b) on every row.
+
+    The per-group table is read twice (fit, then shares), so it is pinned once
+    with a reliable checkpoint instead of recomputing its whole lineage.
+    """
+    ensure_checkpoint_dir(groups.sparkSession)
+    groups = groups.checkpoint(eager=True)
     summary = depth_counts(groups, n_col, total_col).orderBy("k").collect()
     k = np.array([r["k"] for r in summary], dtype=float)
     ak = np.array([r["a_k"] for r in summary], dtype=float)
@@ -103,7 +110,9 @@ def shrunk_rates(groups: DataFrame, key: str, n_col: str = "n", total_col: str =
         proportion(n_col, total_col).alias("raw_share"),
     )
     if fit is None:
-        pooled = F.sum("n").over(_whole()) / F.sum("total").over(_whole())
+        # One row per group: the window spans a table the number of groups bounds.
+        whole = Window.partitionBy()
+        pooled = F.sum("n").over(whole) / F.sum("total").over(whole)
         return base.select(
             "*", pooled.cast("double").alias("shrunk_share"), F.lit(None).cast("double").alias("a"), F.lit(None).cast("double").alias("b")
         )
@@ -111,8 +120,3 @@ def shrunk_rates(groups: DataFrame, key: str, n_col: str = "n", total_col: str =
     shrunk = (F.col("n") + F.lit(a)) / (F.col("total") + F.lit(a + b))
     return base.select("*", shrunk.alias("shrunk_share"), F.lit(a).alias("a"), F.lit(b).alias("b"))
 
-
-def _whole():
-    from pyspark.sql import Window
-
-    return Window.partitionBy()
