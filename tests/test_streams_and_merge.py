@@ -3,6 +3,8 @@
 import os
 import tempfile
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from inspectra import schema as S
@@ -34,8 +36,9 @@ def _link_all(paths, folder):
                 os.link(os.path.join(p, f), os.path.join(folder, f"{os.path.basename(p)}-{f}"))
 
 
-def test_event_table_resumes_and_drops_redeliveries(spark):
-    data_dir = sf_dir("sf0.01")
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_event_table_resumes_and_drops_redeliveries(spark, folder):
+    data_dir = sf_dir(folder)
     _, paths = _landing(spark, data_dir, 4)
     source = tempfile.mkdtemp(prefix="feed-source-")
     root = tempfile.mkdtemp(prefix="feed-events-")
@@ -52,8 +55,9 @@ def test_event_table_resumes_and_drops_redeliveries(spark):
     assert got == want
 
 
-def test_state_table_ignores_arrival_order(spark):
-    data_dir = sf_dir("sf0.01")
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_state_table_ignores_arrival_order(spark, folder):
+    data_dir = sf_dir(folder)
     _, paths = _landing(spark, data_dir, 3)
     source = tempfile.mkdtemp(prefix="feed-source-")
     table = feed_stream.FeedStateTable(spark, tempfile.mkdtemp(prefix="feed-state-"))
@@ -88,8 +92,9 @@ def test_daily_counts_do_not_depend_on_batching(spark):
     assert counted + late == parsed
 
 
-def test_merge_is_idempotent_and_resumable(spark):
-    data_dir = sf_dir("sf0.01")
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_merge_is_idempotent_and_resumable(spark, folder):
+    data_dir = sf_dir(folder)
     target = cleaning.cleaned_violations(read_export(spark, data_dir))
     events = read_feed(spark, data_dir)
     once = spark_rows(feed.apply_feed(target, events))
