@@ -36,18 +36,25 @@ from inspectra.streaming import feed_stream
 
 
 def cleaned_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned violations as one lazy plan from the raw Parquet export.
+    """The cleaned violations every analysis reads: the stored cleaned stage, typed.
 
-    Equal, as a multiset of rows, to the stored cleaned-violations stage; the
-    CSV round trip is lossless (see ``stage_csv_round_trip``).
+    Both cleaning stages are written once per session and source folder (see
+    ``pipeline.stored_stages``); every analysis then starts from the stored
+    rows, so the de-duplicating shuffle of the first cleaning runs once, not
+    once per analysis.
     """
+    stages = pipeline.stored_stages(spark, data_dir)
+    return pipeline.read_cleaned(spark, stages.cleaned_violations)
+
+
+def derived_cleaned_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same rows as one lazy plan from the raw Parquet export, without storing a stage."""
     return cleaning.cleaned_violations(read_export(spark, data_dir))
 
 
 def stored_cleaned_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned violations read back from their stored CSV stage with the declared schema."""
-    stages = pipeline.stored_stages(spark, data_dir)
-    return pipeline.read_cleaned(spark, stages.cleaned_violations)
+    return cleaned_violations(spark, data_dir)
 
 
 # ---- landing, profiling and cleaning ---------------------------------------------------------
@@ -110,7 +117,8 @@ def score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stage_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    path = csv_io.write_with_header(cleaned_violations(spark, data_dir), fresh_path(spark, "round_trip"))
+    """Write the cleaned violations, derived from the raw export, as CSV and read them back typed."""
+    path = csv_io.write_with_header(derived_cleaned_violations(spark, data_dir), fresh_path(spark, "round_trip"))
     return pipeline.read_cleaned(spark, path)
 
 
@@ -165,6 +173,7 @@ def _outcome(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.outcome_table(cleaned_violations(spark, data_dir))
 
 
+
 def worsened_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return rates.overall_rate(_outcome(spark, data_dir), "worsened")
 
@@ -275,8 +284,7 @@ def critical_share_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def worsened_by_cuisine(spark: SparkSession, data_dir: str) -> DataFrame:
-    export = read_export(spark, data_dir)
-    return analyses.worsened_by_cuisine(cleaning.cleaned_violations(export), export)
+    return analyses.worsened_by_cuisine(cleaned_violations(spark, data_dir), read_export(spark, data_dir))
 
 
 def cohort_by_first_year(spark: SparkSession, data_dir: str) -> DataFrame:

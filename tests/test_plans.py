@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from inspectra.operators import history, rates
 from inspectra.plans import jobs
 from oracle import sf_dir
 
@@ -15,7 +16,7 @@ def _plan(df) -> str:
 def test_outcome_table_shuffles_once_per_stage_and_never_joins(spark):
     stored = jobs.outcome_table(spark, sf_dir("sf0.001"))
     assert len(re.findall(r"Exchange", _plan(stored))) == 1, _plan(stored)
-    from_raw = jobs.repeat_counts(spark, sf_dir("sf0.001"))
+    from_raw = history.repeat_counts(jobs.derived_cleaned_violations(spark, sf_dir("sf0.001")))
     assert len(re.findall(r"Exchange", _plan(from_raw))) == 2, _plan(from_raw)
     for df in (stored, from_raw):
         plan = df._jdf.queryExecution().sparkPlan().toString()
@@ -32,8 +33,14 @@ def test_no_python_udfs(spark, name):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
+def test_analyses_of_the_stored_stage_shuffle_once(spark):
+    for name in ("repeat_counts", "inspections", "score_change", "matching_violations"):
+        df = getattr(jobs, name)(spark, sf_dir("sf0.001"))
+        assert len(re.findall(r"Exchange", _plan(df))) == 1, name
+
+
 def test_scan_prunes_columns(spark):
-    plan = _plan(jobs.worsened_rate(spark, sf_dir("sf0.001")))
+    plan = _plan(rates.overall_rate(history.outcome_table(jobs.derived_cleaned_violations(spark, sf_dir("sf0.001"))), "worsened"))
     schemas = re.findall(r"FileScan parquet [^\[]*\[([^\]]*)\]", plan)
     assert schemas
     for cols in schemas:
