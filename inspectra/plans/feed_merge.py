@@ -4,7 +4,10 @@ Layout under ``root`` (all Parquet, written by Spark jobs):
 
 * ``data/v<version>-<token>/`` the whole table as of one version;
 * ``applied/`` one row per processed event: event_id, row key and version;
-* ``commits/`` one row per committed version and its data folder.
+* ``commits/`` one row per committed version, its data folder and format.
+
+Version 0 can adopt an existing cleaned-violations CSV folder in place, so
+starting a merged table does not copy the whole table.
 
 A merge writes the new version's data, then its applied events, then its
 commit row. Readers only trust versions listed in ``commits/``, so a run that
@@ -24,10 +27,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from inspectra import schema as S
+from inspectra.sources import csv_io
 from inspectra.operators.feed import KEY, deciding_events, merge_decided, standardize_events
 
 _COMMITS_SCHEMA = T.StructType(
-    [T.StructField("version", T.LongType(), False), T.StructField("data_path", T.StringType(), False)]
+    [
+        T.StructField("version", T.LongType(), False),
+        T.StructField("data_path", T.StringType(), False),
+        T.StructField("data_format", T.StringType(), False),
+    ]
 )
 
 
@@ -42,15 +50,15 @@ class FeedMergedTable:
         except AnalysisException:
             return None
 
-    def _latest(self) -> tuple[int, str] | None:
+    def _latest(self) -> tuple[int, str, str] | None:
         commits = self._read("commits")
         if commits is None:
             return None
-        row = commits.orderBy(F.col("version").desc()).select("version", "data_path").first()
-        return (row["version"], row["data_path"]) if row else None
+        row = commits.orderBy(F.col("version").desc()).select("version", "data_path", "data_format").first()
+        return (row["version"], row["data_path"], row["data_format"]) if row else None
 
-    def _commit(self, version: int, data_path: str) -> None:
-        row = self.spark.createDataFrame([(version, data_path)], _COMMITS_SCHEMA)
+    def _commit(self, version: int, data_path: str, data_format: str = "parquet") -> None:
+        row = self.spark.createDataFrame([(version, data_path, data_format)], _COMMITS_SCHEMA)
         row.coalesce(1).write.mode("append").parquet(f"{self.root}/commits")
 
     def _write_version(self, table: DataFrame, version: int) -> str:
@@ -65,10 +73,22 @@ class FeedMergedTable:
         self._commit(0, self._write_version(table, 0))
         return 0
 
-    def current(self, latest: tuple[int, str] | None = None) -> DataFrame:
+    def adopt_csv(self, path: str) -> int:
+        """Use a stored cleaned-violations CSV folder (with header) as version 0, without copying it.
+
+        The folder is only read; later versions are written under ``root``.
+        """
+        if self._latest() is not None:
+            raise FileExistsError(f"{self.root} already holds a table")
+        self._commit(0, path, "csv")
+        return 0
+
+    def current(self, latest: tuple[int, str, str] | None = None) -> DataFrame:
         latest = latest or self._latest()
         if latest is None:
             raise FileNotFoundError(f"{self.root} holds no committed table")
+        if latest[2] == "csv":
+            return csv_io.read_csv(self.spark, latest[1], S.CLEANED_SCHEMA, header=True)
         return self.spark.read.schema(S.CLEANED_SCHEMA).parquet(latest[1])
 
     def applied_events(self, commits: DataFrame | None = None) -> DataFrame:

@@ -386,9 +386,9 @@ def feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def apply_feed_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep a merged copy of the cleaned violations and apply the whole feed to it."""
+    """Start a merged table from the stored cleaned stage (no copy) and apply the whole feed to it."""
     table = FeedMergedTable(spark, fresh_path(spark, "merged_violations"))
-    table.initialize(cleaned_violations(spark, data_dir))
+    table.adopt_csv(pipeline.stored_stages(spark, data_dir).cleaned_violations)
     table.apply(read_feed(spark, data_dir))
     return table.current()
 
