@@ -9,16 +9,19 @@ so restarts neither lose nor double-count events, and the final tables do
 not depend on arrival order or on how the stream is cut into batches.
 
 Within a batch every step is a DataFrame aggregation; no state is kept on the
-driver, and no batch is collected.
+driver, and no batch is collected. Ledgers are partitioned by micro-batch and
+can be compacted into snapshots, so reading them stays bounded.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from inspectra import schema as S
 from inspectra.functions.expressions import parse_us_date, upper_text
@@ -74,6 +77,69 @@ def _read_ledger(spark: SparkSession, path: str, schema) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
+class Ledger:
+    """An append-only Parquet ledger, partitioned by micro-batch, with compacted snapshots.
+
+    ``resolve`` turns ledger rows into the table they stand for (earliest
+    arrival per event, largest event per key, ...); applying it to its own
+    output changes nothing. ``compact`` stores the resolved rows of every batch
+    so far as a snapshot and logs the last batch it covers; reads then take the
+    snapshot plus only the newer batch partitions, so read time stays bounded
+    however long the stream runs. Nothing is deleted.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, resolve: Callable[[DataFrame], DataFrame]):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+        self.resolve = resolve
+        self.batches = f"{self.root}/batches"
+        self.snapshot_log = f"{self.root}/snapshot_log"
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        rows.select(*self.schema.fieldNames(), F.lit(batch_id).cast("long").alias("batch_id")).write.mode(
+            "append"
+        ).partitionBy("batch_id").parquet(self.batches)
+
+    def _latest_snapshot(self) -> tuple[int, str] | None:
+        log = _read_ledger(self.spark, self.snapshot_log, "covered long, path string")
+        row = log.orderBy(F.col("covered").desc()).first()
+        return (row["covered"], row["path"]) if row else None
+
+    def _batch_rows(self) -> DataFrame:
+        schema = T.StructType([*self.schema.fields, T.StructField("batch_id", T.LongType(), True)])
+        return _read_ledger(self.spark, self.batches, schema)
+
+    def rows(self) -> DataFrame:
+        """Ledger rows not yet folded into a snapshot, plus the latest snapshot."""
+        batches = self._batch_rows()
+        latest = self._latest_snapshot()
+        if latest is None:
+            return batches.drop("batch_id")
+        newer = batches.where(F.col("batch_id") > latest[0]).drop("batch_id")
+        return self.spark.read.schema(self.schema).parquet(latest[1]).unionByName(newer)
+
+    def view(self) -> DataFrame:
+        return self.resolve(self.rows())
+
+    def compact(self) -> None:
+        """Store the resolved rows so far as a new snapshot and log the last batch it covers."""
+        covered = self._batch_rows().agg(F.max("batch_id")).first()[0]
+        latest = self._latest_snapshot()
+        if covered is None or (latest is not None and latest[0] >= covered):
+            return
+        batches = self._batch_rows().where(F.col("batch_id") <= covered)
+        if latest is None:
+            rows = batches.drop("batch_id")
+        else:
+            newer = batches.where(F.col("batch_id") > latest[0]).drop("batch_id")
+            rows = self.spark.read.schema(self.schema).parquet(latest[1]).unionByName(newer)
+        path = f"{self.root}/snapshots/upto-{covered:010d}-{uuid.uuid4().hex[:8]}"
+        self.resolve(rows).select(*self.schema.fieldNames()).write.mode("errorifexists").parquet(path)
+        entry = self.spark.createDataFrame([(covered, path)], "covered long, path string")
+        entry.coalesce(1).write.mode("append").parquet(self.snapshot_log)
+
+
 # ---- distinct events -------------------------------------------------------------------------
 
 
@@ -83,19 +149,22 @@ class FeedEventTable:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.ledger = f"{self.root}/events"
+        self.ledger = Ledger(spark, f"{self.root}/events", S.FEED_SCHEMA, earliest_arrivals)
         self.checkpoint = f"{self.root}/_checkpoints/events"
 
     def _append(self, batch: DataFrame, batch_id: int) -> None:
-        earliest_arrivals(batch).write.mode("append").parquet(self.ledger)
+        self.ledger.append(earliest_arrivals(batch), batch_id)
 
     def ingest(self, source: str, max_files_per_trigger: int | None = None) -> None:
         stream = read_feed_stream(self.spark, source, max_files_per_trigger)
-        run_to_end(stream, self._append, self.checkpoint, f"feed_events_{abs(hash(self.root)) % 10**8}")
+        run_to_end(stream, self._append, self.checkpoint, f"feed_events_{uuid.uuid4().hex[:8]}")
+
+    def compact(self) -> None:
+        self.ledger.compact()
 
     def events(self) -> DataFrame:
         """One row per event_id with its columns unchanged and its earliest ``received_at``."""
-        return earliest_arrivals(_read_ledger(self.spark, self.ledger, S.FEED_SCHEMA)).select(*S.FEED_COLUMNS)
+        return self.ledger.view().select(*S.FEED_COLUMNS)
 
 
 def daily_counts(events: DataFrame, late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:
@@ -138,39 +207,49 @@ def hourly_arrivals(events: DataFrame) -> DataFrame:
 _STATE_PAYLOAD = ("event_id", "op", "boro", "critical_flag", "score")
 
 
+_STATE_SCHEMA = T.StructType(
+    [
+        T.StructField("camis", T.StringType(), True),
+        T.StructField("inspection_date", T.StringType(), True),
+        T.StructField("violation_code", T.StringType(), True),
+        T.StructField("event_id", T.LongType(), True),
+        T.StructField("op", T.StringType(), True),
+        T.StructField("boro", T.StringType(), True),
+        T.StructField("critical_flag", T.StringType(), True),
+        T.StructField("score", T.StringType(), True),
+    ]
+)
+
+
+def decide_by_key(events: DataFrame) -> DataFrame:
+    """Per row key (camis, inspection date text, code), the event with the largest event_id."""
+    per_key = events.groupBy(*STATE_KEY).agg(F.max_by(F.struct(*_STATE_PAYLOAD), "event_id").alias("e"))
+    return per_key.select(*STATE_KEY, *[F.col(f"e.{c}").alias(c) for c in _STATE_PAYLOAD])
+
+
 class FeedStateTable:
     """Latest event per row key (camis, inspection date text, code), kept up to date by a stream."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.ledger = f"{self.root}/state"
+        self.ledger = Ledger(spark, f"{self.root}/state", _STATE_SCHEMA, decide_by_key)
         self.checkpoint = f"{self.root}/_checkpoints/state"
 
-    @staticmethod
-    def _decide(events: DataFrame) -> DataFrame:
-        per_key = events.groupBy(*STATE_KEY).agg(
-            F.max_by(F.struct(*_STATE_PAYLOAD), "event_id").alias("e")
-        )
-        return per_key.select(*STATE_KEY, *[F.col(f"e.{c}").alias(c) for c in _STATE_PAYLOAD])
-
     def _append(self, batch: DataFrame, batch_id: int) -> None:
-        self._decide(batch).write.mode("append").parquet(self.ledger)
+        self.ledger.append(decide_by_key(batch), batch_id)
 
     def ingest(self, source: str, max_files_per_trigger: int | None = None) -> None:
         stream = read_feed_stream(self.spark, source, max_files_per_trigger)
-        run_to_end(stream, self._append, self.checkpoint, f"feed_state_{abs(hash(self.root)) % 10**8}")
+        run_to_end(stream, self._append, self.checkpoint, f"feed_state_{uuid.uuid4().hex[:8]}")
+
+    def compact(self) -> None:
+        self.ledger.compact()
 
     def state(self) -> DataFrame:
         """Keys whose deciding event is an upsert, with that event's values as stored."""
-        schema = (
-            "camis string, inspection_date string, violation_code string, event_id bigint, op string,"
-            " boro string, critical_flag string, score string"
-        )
-        decided = self._decide(_read_ledger(self.spark, self.ledger, schema))
-        return decided.where(F.col("op") == "upsert").select(
-            *STATE_KEY, "event_id", "boro", "critical_flag", "score"
-        )
+        decided = self.ledger.view()
+        return decided.where(F.col("op") == "upsert").select(*STATE_KEY, "event_id", "boro", "critical_flag", "score")
 
 
 # ---- repeat alerts ---------------------------------------------------------------------------
@@ -209,7 +288,7 @@ class RepeatAlertLog:
 
     def run(self, source: str, max_files_per_trigger: int | None = None) -> None:
         stream = read_feed_stream(self.spark, source, max_files_per_trigger)
-        run_to_end(stream, self._append, self.checkpoint, f"repeat_alerts_{abs(hash(self.root)) % 10**8}")
+        run_to_end(stream, self._append, self.checkpoint, f"repeat_alerts_{uuid.uuid4().hex[:8]}")
 
     def alerts(self) -> DataFrame:
         return _read_ledger(self.spark, self.ledger, self._SCHEMA)

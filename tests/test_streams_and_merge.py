@@ -46,10 +46,15 @@ def test_event_table_resumes_and_drops_redeliveries(spark, folder):
     _link_all(paths[:2], source)
     table.ingest(source, max_files_per_trigger=1)
     partial = table.events().count()
+    table.compact()
+    assert table.events().count() == partial
     _link_all(paths[2:], source)
     table.ingest(source, max_files_per_trigger=1)
     table.ingest(source)
     got = spark_rows(table.events())
+    table.compact()
+    table.compact()
+    assert spark_rows(table.events()) == got
     want = duck_rows(duck(data_dir), feed_sql.STREAM_FEED_INGEST_SQL)
     assert partial < sum(want.values())
     assert got == want
@@ -61,7 +66,10 @@ def test_state_table_ignores_arrival_order(spark, folder):
     _, paths = _landing(spark, data_dir, 3)
     source = tempfile.mkdtemp(prefix="feed-source-")
     table = feed_stream.FeedStateTable(spark, tempfile.mkdtemp(prefix="feed-state-"))
-    _link_all(list(reversed(paths)), source)
+    _link_all(list(reversed(paths))[:1], source)
+    table.ingest(source, max_files_per_trigger=1)
+    table.compact()
+    _link_all(list(reversed(paths))[1:], source)
     table.ingest(source, max_files_per_trigger=1)
     assert spark_rows(table.state()) == duck_rows(duck(data_dir), feed_sql.STREAM_FEED_STATE_SQL)
 
