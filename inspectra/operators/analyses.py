@@ -16,6 +16,9 @@ from inspectra.operators import history
 from inspectra.operators.cleaning import dated
 from inspectra.schema import CRITICAL, GEO_COLUMNS, UNINSPECTED_DATE
 
+# Letter grades of an inspection, best first.
+LETTER_GRADES = ("A", "B", "C")
+
 
 def conflicting_scores(violations: DataFrame) -> DataFrame:
     """Inspections whose rows carry two or more distinct non-null scores."""
@@ -171,10 +174,14 @@ def code_frequency_by_borough(violations: DataFrame, fill_value: str = "N/A") ->
 def grade_transitions(export: DataFrame) -> DataFrame:
     """Counts of moves between letter grades at consecutive graded inspections of one establishment."""
     g = upper_text("grade")
+    # Letters map to their rank so the per-visit minimum is a hash aggregation.
+    letters = F.array(*[F.lit(x) for x in LETTER_GRADES])
+    rank = F.array_position(letters, g)
     graded = (
-        export.where(_real_date().isNotNull() & g.isin("A", "B", "C"))
+        export.where(_real_date().isNotNull() & g.isin(*LETTER_GRADES))
         .groupBy("camis", _real_date().alias("d"))
-        .agg(F.min(g).alias("grade"))
+        .agg(F.min(rank).alias("grade_rank"))
+        .select("camis", "d", F.element_at(letters, F.col("grade_rank").cast("int")).alias("grade"))
     )
     w = Window.partitionBy("camis").orderBy("d")
     pairs = graded.select(F.col("grade").alias("from_grade"), F.lead("grade").over(w).alias("to_grade"))
