@@ -22,12 +22,15 @@ LETTER_GRADES = ("A", "B", "C")
 
 def conflicting_scores(violations: DataFrame) -> DataFrame:
     """Inspections whose rows carry two or more distinct non-null scores."""
-    per_score = dated(violations).groupBy("camis", "inspection_date", "score").agg(F.count(F.lit(1)).alias("c"))
-    per_visit = per_score.groupBy("camis", "inspection_date").agg(
-        F.min("score").alias("min_score"),
-        F.max("score").alias("max_score"),
-        F.count("score").alias("n_scores"),
-        F.sum("c").alias("n_rows"),
+    facts = history.inspection_facts(violations)
+    scores = F.filter(F.transform("entries", lambda e: e["score"]), lambda x: x.isNotNull())
+    per_visit = facts.select(
+        "camis",
+        "inspection_date",
+        F.array_min(scores).alias("min_score"),
+        F.array_max(scores).alias("max_score"),
+        F.size(F.array_distinct(scores)).cast("long").alias("n_scores"),
+        "n_rows",
     )
     return per_visit.where(F.col("n_scores") >= 2)
 
@@ -36,7 +39,7 @@ def moved_establishments(violations: DataFrame) -> DataFrame:
     """Establishments whose inspections show two or more geographies (null equal to null)."""
     facts = history.inspection_facts(violations)
     per_camis = facts.groupBy("camis").agg(
-        F.count_distinct(F.struct(*GEO_COLUMNS)).alias("n_geos"),
+        F.size(F.collect_set(F.struct(*GEO_COLUMNS))).cast("long").alias("n_geos"),
         F.min("inspection_date").alias("first_date"),
         F.max("inspection_date").alias("last_date"),
     )

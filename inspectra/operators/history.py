@@ -10,13 +10,14 @@ Plan shape, chosen for skewed data (one establishment can hold a large share
 of all rows, with many identical rows per visit):
 
 1. The first cleaning removes exact copies with a grouping whose partial
-   step runs map-side, so copies collapse before they are shuffled. What is
-   left of any establishment is bounded by its distinct visits and codes,
-   which the calendar and the code list bound, not the data volume.
-2. Repartition by establishment once. Everything after it, counting
-   distinct rows, the per-inspection grouping, the per-establishment windows
-   and the per-geography outcome grouping, reuses this partitioning: no
-   further exchange and no join.
+   step runs map-side, so copies collapse before they are shuffled.
+2. Rows are shuffled by visit, (establishment, date): a hot establishment
+   spreads over its visits. Counting distinct rows and collapsing each visit
+   to one row of facts reuse this partitioning.
+3. Only the visit-level facts, one row per inspection, are shuffled by
+   establishment. The per-establishment windows and the per-geography
+   outcome grouping reuse that partitioning; a window partition holds one
+   establishment's inspections, which the calendar bounds. No join is needed.
 
 Lists that the outputs must show with repeats (flags, first codes) are kept
 as (value, count) entries inside the plan and expanded only for output.
@@ -36,16 +37,17 @@ _REP_FIELDS = ("score", "borough", "council_district", "census_tract")
 
 
 def code_groups(violations: DataFrame) -> DataFrame:
-    """Dated cleaned rows, partitioned by establishment and counted per distinct row.
+    """Dated cleaned rows, partitioned by visit and counted per distinct row.
 
-    Cleaned violations hold no exact raw copies (the first cleaning removed
-    them), so an establishment's rows are bounded by its distinct visits and
-    codes, not by the data volume, and the rows can move to their
-    establishment's partition directly. The count then runs inside those
-    partitions as a code-generated hash aggregation, with no second shuffle.
+    Rows move to their visit's partition, (camis, inspection_date), so even an
+    establishment holding a large share of all rows spreads over its visits.
+    Cleaned violations hold no exact raw copies, so a visit's rows are bounded
+    by its distinct codes. The count then runs inside those partitions as a
+    code-generated hash aggregation, with no second shuffle.
     """
     keys = ("camis", "inspection_date", "violation_code", "critical_flag", *_REP_FIELDS)
-    return dated(violations).repartition("camis").groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    by_visit = dated(violations).repartition("camis", "inspection_date")
+    return by_visit.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
 
 
 def inspection_facts(violations: DataFrame) -> DataFrame:

@@ -13,11 +13,18 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_outcome_table_shuffles_once_per_stage_and_never_joins(spark):
+def _exchanges(df) -> list[str]:
+    return re.findall(r"Exchange (hashpartitioning\([^)]*\))", _plan(df))
+
+
+def test_outcome_table_shuffles_rows_by_visit_and_visits_by_establishment(spark):
     stored = jobs.outcome_table(spark, sf_dir("sf0.001"))
-    assert len(re.findall(r"Exchange", _plan(stored))) == 1, _plan(stored)
+    parts = _exchanges(stored)
+    assert len(parts) == 2, _plan(stored)
+    assert any("inspection_date" in p for p in parts)
+    assert any("inspection_date" not in p and "camis" in p for p in parts)
     from_raw = history.repeat_counts(jobs.derived_cleaned_violations(spark, sf_dir("sf0.001")))
-    assert len(re.findall(r"Exchange", _plan(from_raw))) == 2, _plan(from_raw)
+    assert len(_exchanges(from_raw)) == 3, _plan(from_raw)
     for df in (stored, from_raw):
         plan = df._jdf.queryExecution().sparkPlan().toString()
         assert "Join" not in plan
@@ -33,8 +40,8 @@ def test_no_python_udfs(spark, name):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
-def test_analyses_of_the_stored_stage_shuffle_once(spark):
-    for name in ("repeat_counts", "inspections", "score_change", "matching_violations"):
+def test_visit_level_jobs_shuffle_once(spark):
+    for name in ("inspections", "conflicting_scores"):
         df = getattr(jobs, name)(spark, sf_dir("sf0.001"))
         assert len(re.findall(r"Exchange", _plan(df))) == 1, name
 
