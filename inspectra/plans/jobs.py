@@ -61,35 +61,43 @@ def stored_cleaned_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw export landed unchanged as a 27-column text table."""
     target = ingest.land_export(read_export(spark, data_dir), fresh_path(spark, "landed_export"))
     return ingest.read_landed(spark, target)
 
 
 def export_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of raw rows."""
     return profiling.row_count(read_export(spark, data_dir))
 
 
 def duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct raw row with how often it occurs, largest first."""
     return profiling.duplicate_rows(read_export(spark, data_dir))
 
 
 def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frequency of every value (null included) of the eight working columns."""
     return profiling.value_counts(read_export(spark, data_dir))
 
 
 def top_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 most frequent values of each working column."""
     return profiling.top_values(profiling.value_counts(read_export(spark, data_dir)))
 
 
 def null_score_by_flag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows without a score per critical flag as stored."""
     return profiling.null_score_by_flag(read_export(spark, data_dir))
 
 
 def profile_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All profile sections in one table: rows, repeated-row groups, top values, missing scores."""
     return profiling.profile(read_export(spark, data_dir))
 
 
 def row_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Space-joined text row keys that stand for more than one distinct raw row."""
     return profiling.row_key_collisions(read_export(spark, data_dir))
 
 
@@ -113,6 +121,7 @@ def score_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per score with running counts."""
     return stats.score_histogram(cleaned_violations(spark, data_dir))
 
 
@@ -126,10 +135,12 @@ def stage_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def inspections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per establishment and date with representative score, geography and flags."""
     return history.inspections(cleaned_violations(spark, data_dir))
 
 
 def critical_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All inspections of establishments whose first inspection was critical."""
     return history.critical_cohort(cleaned_violations(spark, data_dir))
 
 
@@ -139,30 +150,37 @@ def outcome_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First score, mean inspection score and their difference per establishment and geography."""
     return history.score_change(cleaned_violations(spark, data_dir))
 
 
 def first_critical_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Codes cited as critical at each cohort establishment's first inspection."""
     return history.first_critical_codes(cleaned_violations(spark, data_dir))
 
 
 def matching_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cohort rows citing a first critical code on a day with a critical row."""
     return history.matching_violations(cleaned_violations(spark, data_dir))
 
 
 def repeat_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeats of the first critical violations per establishment and geography."""
     return history.repeat_counts(cleaned_violations(spark, data_dir))
 
 
 def repeat_counts_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeats counted only as later critical citations."""
     return history.repeat_counts_strict(cleaned_violations(spark, data_dir))
 
 
 def repeat_offenders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Establishments and geographies with at least one repeat."""
     return history.repeat_offenders(cleaned_violations(spark, data_dir))
 
 
 def repeat_interval_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days from the first inspection to the first later critical repeat."""
     return history.repeat_intervals(cleaned_violations(spark, data_dir))
 
 
@@ -175,42 +193,52 @@ def _outcome(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def worsened_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of outcome rows whose mean score ended above the first score."""
     return rates.overall_rate(_outcome(spark, data_dir), "worsened")
 
 
 def worsened_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Worsened share per borough with at least one worsened row."""
     return rates.rate_by(_outcome(spark, data_dir), "worsened", "borough")
 
 
 def worsened_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Worsened share per council district with at least one worsened row."""
     return rates.rate_by(_outcome(spark, data_dir), "worsened", "council_district")
 
 
 def worsened_by_tract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Worsened share per census tract number with at least one worsened row."""
     return rates.rate_by(_outcome(spark, data_dir), "worsened", "census_tract")
 
 
 def repeat_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of outcome rows that repeated a first critical violation."""
     return rates.overall_rate(_outcome(spark, data_dir), "repeated")
 
 
 def repeat_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeat share per borough with at least one repeated row."""
     return rates.rate_by(_outcome(spark, data_dir), "repeated", "borough")
 
 
 def repeat_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeat share per council district with at least one repeated row."""
     return rates.rate_by(_outcome(spark, data_dir), "repeated", "council_district")
 
 
 def repeat_by_tract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeat share per census tract number with at least one repeated row."""
     return rates.rate_by(_outcome(spark, data_dir), "repeated", "census_tract")
 
 
 def rate_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """20 lowest and highest districts and tracts for both outcomes."""
     return rates.rate_rankings(_outcome(spark, data_dir))
 
 
 def rates_keep_empty(spark: SparkSession, data_dir: str, min_total: int = 1) -> DataFrame:
+    """Shares per geography with empty and null groups kept."""
     return rates.rates_long(
         _outcome(spark, data_dir),
         levels=("borough", "council_district", "census_tract"),
@@ -220,6 +248,7 @@ def rates_keep_empty(spark: SparkSession, data_dir: str, min_total: int = 1) ->
 
 
 def tract_rates_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shares per tract within its borough."""
     return rates.tract_rates_by_borough(_outcome(spark, data_dir))
 
 
@@ -229,6 +258,7 @@ def all_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shrunk_tract_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tract shares shrunk toward the overall share by a fitted beta-binomial prior."""
     tracts = rates_keep_empty(spark, data_dir).where(
         (F.col("outcome") == "worsened") & (F.col("geo_level") == "census_tract") & F.col("geo_value").isNotNull()
     )
@@ -240,70 +270,87 @@ def shrunk_tract_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def conflicting_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inspections whose rows carry different scores."""
     return analyses.conflicting_scores(cleaned_violations(spark, data_dir))
 
 
 def moved_establishments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Establishments seen at more than one geography."""
     return analyses.moved_establishments(cleaned_violations(spark, data_dir))
 
 
 def monthly_inspection_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inspections, establishments, mean score and critical inspections per borough and month."""
     return analyses.monthly_inspection_counts(cleaned_violations(spark, data_dir))
 
 
 def inspection_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inspections and spacing in days per establishment."""
     return analyses.inspection_gaps(cleaned_violations(spark, data_dir))
 
 
 def latest_inspection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Most recent inspection per establishment."""
     return analyses.latest_inspection(cleaned_violations(spark, data_dir))
 
 
 def score_slope(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least-squares score trend per establishment, points per year."""
     return analyses.score_slope(cleaned_violations(spark, data_dir))
 
 
 def grade_distribution_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of graded inspections at each grade per borough."""
     return analyses.grade_distribution_by_borough(read_export(spark, data_dir))
 
 
 def cuisine_score_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean inspection score per cuisine and year."""
     return analyses.cuisine_score_trend(read_export(spark, data_dir))
 
 
 def code_frequency_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and inspections citing each code per borough."""
     return analyses.code_frequency_by_borough(cleaned_violations(spark, data_dir))
 
 
 def grade_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Moves between grades at consecutive graded inspections."""
     return analyses.grade_transitions(read_export(spark, data_dir))
 
 
 def critical_share_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of critical inspections per inspection type."""
     return analyses.critical_share_by_type(read_export(spark, data_dir))
 
 
 def worsened_by_cuisine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shares per establishment cuisine."""
     return analyses.worsened_by_cuisine(cleaned_violations(spark, data_dir), read_export(spark, data_dir))
 
 
 def cohort_by_first_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shares by year of the first inspection."""
     return analyses.cohort_by_first_year(cleaned_violations(spark, data_dir))
 
 
 def repeat_code_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per code, cohort establishments first cited with it and cited again."""
     return analyses.repeat_code_shares(cleaned_violations(spark, data_dir))
 
 
 def sorted_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned violations numbered in reading order."""
     return ordering.sorted_history(cleaned_violations(spark, data_dir))
 
 
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 20 cleaned violations in reading order."""
     return ordering.preview_rows(cleaned_violations(spark, data_dir))
 
 
 def assign_row_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned violations with a unique, stable 64-bit id."""
     return cleaning.with_row_ids(cleaned_violations(spark, data_dir))
 
 
@@ -311,30 +358,37 @@ def assign_row_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows breaking each of eight format rules."""
     return quality.rule_counts(read_export(spark, data_dir), read_violation_codes(spark, data_dir))
 
 
 def export_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export rows that break a format rule, with the rules they break."""
     return quality.quarantine(read_export(spark, data_dir), read_violation_codes(spark, data_dir))
 
 
 def grade_band_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Letter grades that contradict the score band."""
     return quality.grade_band_mismatch(read_export(spark, data_dir))
 
 
 def bad_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Date texts that survive cleaning but give no date."""
     return quality.bad_dates(cleaning.clean_export(read_export(spark, data_dir)))
 
 
 def duplicates_after_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Identical cleaned rows that fill or case folding made equal."""
     return quality.duplicates_after_fill(cleaned_violations(spark, data_dir))
 
 
 def unknown_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned codes missing from the code list."""
     return quality.unknown_codes(cleaned_violations(spark, data_dir), read_violation_codes(spark, data_dir))
 
 
 def flag_code_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw flags that disagree with the code list."""
     return quality.flag_code_mismatch(read_export(spark, data_dir), read_violation_codes(spark, data_dir))
 
 
@@ -370,10 +424,12 @@ def parse_export_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quarantined lines with the reason."""
     return csv_lines.malformed_lines(read_csv_lines(spark, data_dir))
 
 
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Establishments added, removed or present in both snapshots, with row counts."""
     before = csv_lines.parse_records(read_csv_lines(spark, data_dir))
     return feed.snapshot_diff(before, read_export(spark, data_dir))
 
@@ -382,6 +438,7 @@ def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed events per operation and lateness bucket."""
     return feed.feed_lateness(read_feed(spark, data_dir))
 
 
@@ -398,12 +455,14 @@ def _feed_source(data_dir: str) -> str:
 
 
 def stream_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct feed events at their earliest arrival, from a stream."""
     events = feed_stream.FeedEventTable(spark, fresh_path(spark, "feed_events"))
     events.ingest(_feed_source(data_dir))
     return events.events()
 
 
 def stream_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upserts and deletes per borough and inspection day, too-late events left out."""
     events = feed_stream.FeedEventTable(spark, fresh_path(spark, "feed_events"))
     events.ingest(_feed_source(data_dir))
     return feed_stream.daily_counts(events.events())
@@ -417,18 +476,21 @@ def late_feed_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_hourly_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events and deletes per arrival hour."""
     events = feed_stream.FeedEventTable(spark, fresh_path(spark, "feed_events"))
     events.ingest(_feed_source(data_dir))
     return feed_stream.hourly_arrivals(events.events())
 
 
 def stream_feed_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest state of every row key from the stream."""
     state = feed_stream.FeedStateTable(spark, fresh_path(spark, "feed_state"))
     state.ingest(_feed_source(data_dir))
     return state.state()
 
 
 def stream_repeat_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed events that cite a cohort establishment's first critical code again."""
     first_codes = history.first_critical_codes(cleaned_violations(spark, data_dir))
     log = feed_stream.RepeatAlertLog(spark, fresh_path(spark, "repeat_alerts"), first_codes)
     log.run(_feed_source(data_dir))
@@ -439,24 +501,30 @@ def stream_repeat_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score quantiles within 1% rank error."""
     return sketches.approx_score_quantiles(cleaned_violations(spark, data_dir))
 
 
 def approx_distinct_establishments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct establishments per borough."""
     return sketches.approx_distinct_establishments(cleaned_violations(spark, data_dir))
 
 
 def approx_top_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Codes on at least 1% of cleaned rows with their counts."""
     return sketches.approx_top_codes(cleaned_violations(spark, data_dir))
 
 
 def same_site_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Establishments linked through shared phones or addresses."""
     return linkage.same_site_groups(read_export(spark, data_dir))
 
 
 def worsen_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability that a cohort establishment worsens, from first-inspection features."""
     return models.worsen_classifier(cleaned_violations(spark, data_dir))
 
 
 def score_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted score of each establishment's next inspection."""
     return models.score_forecast(cleaned_violations(spark, data_dir))
