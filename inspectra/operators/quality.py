@@ -60,6 +60,28 @@ def quarantine(export: DataFrame, codes: DataFrame) -> DataFrame:
     return joined.select(*export.columns, broken.alias("broken_rules")).where(F.size("broken_rules") > 0)
 
 
+RULES = (
+    "camis_format",
+    "boro_value",
+    "date_format",
+    "date_future",
+    "score_format",
+    "flag_value",
+    "code_unknown",
+    "geo_missing",
+)
+
+
+def counts_from_quarantine(quarantined: DataFrame) -> DataFrame:
+    """Rows breaking each rule, from a quarantine table; every rule is listed, zero included."""
+    per_rule = quarantined.select(F.explode("broken_rules").alias("rule")).groupBy("rule").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    zeros = F.array(*[F.struct(F.lit(r).alias("rule"), F.lit(0).cast("long").alias("n")) for r in RULES])
+    listed = per_rule.sparkSession.range(1).select(F.explode(zeros).alias("z")).select("z.rule", "z.n")
+    return listed.unionByName(per_rule).groupBy("rule").agg(F.sum("n").cast("long").alias("n"))
+
+
 def expected_grade(score: Column) -> Column:
     out = None
     for letter, lo, hi in GRADE_BANDS:

@@ -358,8 +358,16 @@ def assign_row_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows breaking each of eight format rules."""
-    return quality.rule_counts(read_export(spark, data_dir), read_violation_codes(spark, data_dir))
+    """Rows breaking each of eight format rules; the failing rows are stored as a quarantine.
+
+    The export is scanned once to store the quarantine (each failing row with
+    the rules it breaks); the counts are then taken from that smaller table.
+    """
+    path = fresh_path(spark, "export_quarantine")
+    quality.quarantine(read_export(spark, data_dir), read_violation_codes(spark, data_dir)).write.mode(
+        "errorifexists"
+    ).parquet(path)
+    return quality.counts_from_quarantine(spark.read.parquet(path))
 
 
 def export_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -81,3 +81,15 @@ def test_malformed_lines_are_quarantined(spark):
     assert recs[8]["camis"] == "q, with comma" and recs[8]["dba"] == 'doubled "q"'
     assert recs[2]["location"] == "x"
     assert csv_lines.header_problems(df).count() == 1
+
+
+def test_rule_counts_agree_with_the_quarantine(spark):
+    from inspectra.operators import quality
+    from inspectra.sources.tables import read_violation_codes
+
+    data_dir = sf_dir("odd")
+    export, codes = read_export(spark, data_dir), read_violation_codes(spark, data_dir)
+    direct = {r["rule"]: r["n"] for r in quality.rule_counts(export, codes).collect()}
+    via = {r["rule"]: r["n"] for r in quality.counts_from_quarantine(quality.quarantine(export, codes)).collect()}
+    assert direct == via
+    assert set(direct) == set(quality.RULES)
