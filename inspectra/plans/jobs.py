@@ -470,9 +470,15 @@ def stream_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upserts and deletes per borough and inspection day, too-late events left out."""
-    events = feed_stream.FeedEventTable(spark, fresh_path(spark, "feed_events"))
+    """Upserts and deletes per borough and inspection day from the feed stream, too-late events left out.
+
+    The events left out as too late are stored beside the stream's ledger as
+    a report (``late_events``).
+    """
+    root = fresh_path(spark, "feed_events")
+    events = feed_stream.FeedEventTable(spark, root)
     events.ingest(_feed_source(data_dir))
+    feed_stream.late_events(events.events()).write.mode("errorifexists").parquet(f"{root}/late_events")
     return feed_stream.daily_counts(events.events())
 
 
