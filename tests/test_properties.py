@@ -93,3 +93,59 @@ def test_rule_counts_agree_with_the_quarantine(spark):
     via = {r["rule"]: r["n"] for r in quality.counts_from_quarantine(quality.quarantine(export, codes)).collect()}
     assert direct == via
     assert set(direct) == set(quality.RULES)
+
+
+_date_texts = st.one_of(
+    st.builds(
+        lambda m, d, y: f"{m:02d}/{d:02d}/{y:04d}",
+        st.integers(0, 13),
+        st.integers(0, 32),
+        st.integers(1, 9999),
+    ),
+    st.builds(lambda m, d, y: f"{m}/{d}/{y}", st.integers(1, 12), st.integers(1, 9), st.integers(1990, 2030)),
+    st.text(alphabet="0123456789/- ", max_size=12),
+)
+
+
+def _python_date(text):
+    import datetime as dt
+    import re
+
+    if text is None or not re.fullmatch(r"[0-9]{2}/[0-9]{2}/[0-9]{4}", text):
+        return None
+    m, d, y = int(text[:2]), int(text[3:5]), int(text[6:])
+    try:
+        return dt.date(y, m, d)
+    except ValueError:
+        return None
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(_date_texts, min_size=1, max_size=40))
+def test_date_parsing_matches_the_calendar(spark, texts):
+    from inspectra.functions.expressions import parse_us_date
+
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r[0] for r in df.select(parse_us_date("t")).collect()]
+    assert got == [_python_date(t) for t in texts]
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.one_of(st.none(), st.text(alphabet="0123456789-. na/", max_size=12)), min_size=1, max_size=40))
+def test_integer_parsing(spark, texts):
+    import re
+
+    from inspectra.functions.expressions import parse_int_text
+
+    def expected(t):
+        if t is None:
+            return None
+        s = t.strip(" ")
+        if not re.fullmatch(r"-?[0-9]+", s):
+            return None
+        v = int(s)
+        return v if -(2**31) <= v < 2**31 else None
+
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r[0] for r in df.select(parse_int_text("t")).collect()]
+    assert got == [expected(t) for t in texts]
