@@ -244,25 +244,45 @@ def cohort_by_first_year(violations: DataFrame) -> DataFrame:
     return _shares(detail, ["first_year"])
 
 
-def repeat_code_shares(violations: DataFrame) -> DataFrame:
-    """Per code: cohort establishments first cited with it as critical, and those cited critically again later."""
+def _cited_and_again(violations: DataFrame) -> DataFrame:
+    """(camis, violation_code, again) for every distinct first critical code of a cohort establishment."""
     hist = history.cohort_histories(violations)
     cited = hist.where(F.col("inspection_date") == F.col("first_date")).select(
-        "camis", F.explode("first_set").alias("violation_code")
+        "camis", F.explode("first_set").alias("violation_code"), F.lit(False).alias("again")
     )
     later = hist.where(F.col("inspection_date") > F.col("first_date")).select(
         "camis",
         "first_set",
         F.explode(F.filter("entries", lambda e: e["critical_flag"] == F.lit(CRITICAL))).alias("e"),
     )
-    again = (
-        later.where(F.array_contains("first_set", F.col("e.violation_code")))
-        .select("camis", F.col("e.violation_code").alias("violation_code"))
-        .distinct()
-        .withColumn("again", F.lit(True))
+    again = later.where(F.array_contains("first_set", F.col("e.violation_code"))).select(
+        "camis", F.col("e.violation_code").alias("violation_code"), F.lit(True).alias("again")
     )
-    flagged = cited.join(again, ["camis", "violation_code"], "left")
-    per_code = flagged.groupBy("violation_code").agg(
-        F.count(F.lit(1)).alias("cited"), F.count_if(F.coalesce("again", F.lit(False))).alias("again")
+    # Both sides come from the establishment-partitioned history, so the grouping needs no join.
+    return cited.unionByName(again).groupBy("camis", "violation_code").agg(
+        F.min(F.when(~F.col("again"), F.lit(1))).isNotNull().alias("is_cited"), F.max("again").alias("again")
+    ).where("is_cited").drop("is_cited")
+
+
+def repeat_code_shares(violations: DataFrame) -> DataFrame:
+    """Per code: cohort establishments first cited with it as critical, and those cited critically again later."""
+    per_code = _cited_and_again(violations).groupBy("violation_code").agg(
+        F.count(F.lit(1)).alias("cited"), F.count_if("again").alias("again")
     )
     return per_code.select("violation_code", "cited", "again", proportion("again", "cited").alias("share"))
+
+
+def repeat_category_shares(violations: DataFrame, codes: DataFrame) -> DataFrame:
+    """Per code-list category: cohort establishments first cited critically with a code of it,
+    and those cited critically again later with such a code.
+
+    The code list is small and fixed, so the planner broadcasts it by size.
+    """
+    with_category = _cited_and_again(violations).join(
+        codes.select("violation_code", "category"), "violation_code", "left"
+    )
+    per_camis = with_category.groupBy("category", "camis").agg(F.max("again").alias("again"))
+    per_category = per_camis.groupBy("category").agg(
+        F.count(F.lit(1)).alias("cited"), F.count_if("again").alias("again")
+    )
+    return per_category.select("category", "cited", "again", proportion("again", "cited").alias("share"))

@@ -188,3 +188,23 @@ SELECT ci.violation_code, count(*) AS cited, count(a.camis) AS again,
 FROM cited ci LEFT JOIN again a ON a.camis = ci.camis AND a.violation_code = ci.violation_code
 GROUP BY ci.violation_code"""
 )
+
+REPEAT_CATEGORY_SHARES_SQL = (
+    HISTORY_CTES
+    + """,
+cited AS (SELECT DISTINCT camis, violation_code FROM first_rows),
+again AS (
+  SELECT DISTINCT d.camis, d.violation_code FROM d JOIN cohort c ON c.camis = d.camis
+  WHERE d.inspection_date > c.first_date AND d.critical_flag = 'CRITICAL'
+),
+flagged AS (
+  SELECT v.category, ci.camis, bool_or(a.camis IS NOT NULL) AS again
+  FROM cited ci
+  LEFT JOIN again a ON a.camis = ci.camis AND a.violation_code = ci.violation_code
+  LEFT JOIN violation_codes v ON v.violation_code = ci.violation_code
+  GROUP BY v.category, ci.camis
+)
+SELECT category, count(*) AS cited, count(*) FILTER (WHERE again) AS again,
+       (count(*) FILTER (WHERE again))::DOUBLE / count(*) AS share
+FROM flagged GROUP BY category"""
+)

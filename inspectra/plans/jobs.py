@@ -339,6 +339,11 @@ def repeat_code_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     return analyses.repeat_code_shares(cleaned_violations(spark, data_dir))
 
 
+def repeat_category_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per code-list category, cohort establishments first cited critically with it and cited again later."""
+    return analyses.repeat_category_shares(cleaned_violations(spark, data_dir), read_violation_codes(spark, data_dir))
+
+
 def sorted_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned violations numbered in reading order."""
     return ordering.sorted_history(cleaned_violations(spark, data_dir))

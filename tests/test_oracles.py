@@ -86,6 +86,7 @@ CASES = {
     "export_quarantine": quality_sql.EXPORT_QUARANTINE_SQL,
     "late_feed_events": feed_sql.LATE_FEED_EVENTS_SQL,
     "repeat_interval_days": history_sql.REPEAT_INTERVAL_DAYS_SQL,
+    "repeat_category_shares": analyses_sql.REPEAT_CATEGORY_SHARES_SQL,
 }
 
 
