@@ -1,8 +1,8 @@
 """Worsened and repeat shares of the outcome table, overall and per geography.
 
 Every rate is flagged outcome rows over outcome rows. The per-geography
-tables leave out null keys and groups without a flagged row, as the study
-does; :func:`rates_long` with ``keep_empty=True`` keeps them. All levels are
+tables leave out null keys and groups without a flagged row, since a
+ranking of shares has no use for them; :func:`rates_long` with ``keep_empty=True`` keeps them. All levels are
 computed in one aggregation over a stacked copy of the outcome table: the
 partial aggregation collapses the stack map-side, so one shuffle serves
 every level.

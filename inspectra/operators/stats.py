@@ -1,8 +1,8 @@
 """Score statistics over violation rows.
 
 Everything is computed from a score histogram (one row per distinct score),
-built with a map-side partial aggregation. Exact median, the study's
-lower-rank median, mode, mean and both deviations then come from that small
+built with a map-side partial aggregation. Exact median, the lower-rank
+median (zero-based position floor(n/2) - 1), mode, mean and both deviations then come from that small
 table, so no task ever holds the raw column and nothing is collected.
 """
 
