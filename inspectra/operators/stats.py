@@ -1,9 +1,10 @@
 """Score statistics over violation rows.
 
 Everything is computed from a score histogram (one row per distinct score),
-built with a map-side partial aggregation. Exact median, the lower-rank
-median (zero-based position floor(n/2) - 1), mode, mean and both deviations then come from that small
-table, so no task ever holds the raw column and nothing is collected.
+built with a map-side partial aggregation. The exact median, the lower-rank
+median (zero-based position floor(n/2) - 1), the mode, the mean and both
+deviations then come from that small table, so no task ever holds the raw
+column and nothing is collected.
 """
 
 from __future__ import annotations
@@ -32,8 +33,9 @@ def score_summary(df: DataFrame, score_col: str = "score") -> DataFrame:
     """n, mean, median, lower-rank median, mode, population and leading-digit deviations.
 
     ``median_lower_rank`` is the value at zero-based position ``floor(n/2) - 1``
-    of the sorted scores (null for n < 2). ``stddev_leading_digit`` measures
-    each non-negative score's first digit against the true mean.
+    of the sorted scores (null for n < 2). ``stddev_leading_digit`` is the
+    older first-digit variant: each non-negative score's first digit measured
+    against the true mean.
     """
     hist = (
         df.where(F.col(score_col).isNotNull())
