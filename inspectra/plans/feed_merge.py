@@ -3,7 +3,8 @@
 Layout under ``root`` (all Parquet, written by Spark jobs):
 
 * ``data/v<version>-<token>/`` the whole table as of one version;
-* ``applied/`` one row per processed event: event_id, row key and version;
+* ``applied/`` one row per processed event: event_id, row key, version and
+  the data folder of the attempt that processed it;
 * ``commits/`` one row per committed version, its data folder and format.
 
 Version 0 can adopt an existing cleaned-violations CSV folder in place, so
@@ -96,9 +97,13 @@ class FeedMergedTable:
         applied = self._read("applied")
         commits = commits if commits is not None else self._read("commits")
         if applied is None or commits is None:
-            schema = "event_id bigint, camis string, inspection_date date, violation_code string, version bigint"
+            schema = (
+                "event_id bigint, camis string, inspection_date date, violation_code string, version bigint,"
+                " data_path string"
+            )
             return self.spark.createDataFrame([], schema)
-        return applied.join(commits.select("version"), "version", "left_semi")
+        # Rows of an attempt that never committed carry a data folder no commit names.
+        return applied.join(commits.select("version", "data_path"), ["version", "data_path"], "left_semi")
 
     def apply(self, feed: DataFrame) -> int:
         """Merge the feed's not yet applied events into a new version and commit it."""
@@ -120,8 +125,8 @@ class FeedMergedTable:
             .select(*[decided[c] for c in decided.columns])
         )
         data_path = self._write_version(merge_decided(self.current(latest), newer), version)
-        fresh.select("event_id", *KEY, F.lit(version).cast("long").alias("version")).distinct().write.mode(
-            "append"
-        ).parquet(f"{self.root}/applied")
+        fresh.select(
+            "event_id", *KEY, F.lit(version).cast("long").alias("version"), F.lit(data_path).alias("data_path")
+        ).distinct().write.mode("append").parquet(f"{self.root}/applied")
         self._commit(version, data_path)
         return version

@@ -137,3 +137,54 @@ def test_merge_ignores_an_older_event_arriving_late(spark):
     table.apply(older)
     rows = table.current().collect()
     assert len(rows) == 1 and rows[0]["score"] == 30
+
+
+class _FailingOnce:
+    """Raises the first time it is called for one chosen batch, then lets everything through."""
+
+    def __init__(self, handler, fail_batch):
+        self.handler = handler
+        self.fail_batch = fail_batch
+        self.failed = False
+
+    def __call__(self, batch, batch_id):
+        self.handler(batch, batch_id)
+        if batch_id == self.fail_batch and not self.failed:
+            self.failed = True
+            raise RuntimeError("simulated crash after the batch was written")
+
+
+def test_event_table_survives_a_crash_mid_stream(spark):
+    data_dir = sf_dir("sf0.01")
+    _, paths = _landing(spark, data_dir, 3)
+    source = tempfile.mkdtemp(prefix="feed-source-")
+    _link_all(paths, source)
+    table = feed_stream.FeedEventTable(spark, tempfile.mkdtemp(prefix="feed-events-"))
+    table._append = _FailingOnce(table._append, fail_batch=1)
+    with pytest.raises(Exception):
+        table.ingest(source, max_files_per_trigger=1)
+    table.ingest(source, max_files_per_trigger=1)
+    assert spark_rows(table.events()) == duck_rows(duck(data_dir), feed_sql.STREAM_FEED_INGEST_SQL)
+
+
+def test_merge_survives_a_crash_before_commit(spark):
+    data_dir = sf_dir("sf0.01")
+    target = cleaning.cleaned_violations(read_export(spark, data_dir))
+    events = read_feed(spark, data_dir)
+    table = FeedMergedTable(spark, tempfile.mkdtemp(prefix="merged-") + "/t")
+    table.initialize(target)
+    commit = table._commit
+
+    def crash(version, path, data_format="parquet"):
+        raise RuntimeError("simulated crash before the commit")
+
+    table._commit = crash
+    with pytest.raises(RuntimeError):
+        table.apply(events)
+    table._commit = commit
+    assert spark_rows(table.current()) == spark_rows(target)
+    assert table.applied_events().count() == 0
+    table.apply(events.limit(0))
+    assert table.applied_events().count() == 0
+    table.apply(events)
+    assert spark_rows(table.current()) == duck_rows(duck(data_dir), feed_sql.APPLY_FEED_MERGE_SQL)
