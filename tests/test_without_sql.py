@@ -182,3 +182,14 @@ def test_ingest_keeps_every_row(spark):
     landed = jobs.ingest_export(spark, data_dir)
     raw = read_export(spark, data_dir)
     assert landed.exceptAll(raw).count() == 0 and raw.exceptAll(landed).count() == 0
+
+
+def test_landing_a_csv_export_keeps_every_value(spark):
+    from inspectra.sources import ingest
+
+    export = read_export(spark, sf_dir("sf0.001"))
+    headers = [c.upper().replace("_", " ") for c in S.EXPORT_COLUMNS]
+    folder = tempfile.mkdtemp(prefix="csv-export-")
+    csv_io.write_with_header(export.toDF(*headers), os.path.join(folder, "export"))
+    landed = ingest.read_landed(spark, ingest.land_csv_export(spark, os.path.join(folder, "export"), os.path.join(folder, "landed")))
+    assert landed.exceptAll(export).count() == 0 and export.exceptAll(landed).count() == 0
