@@ -20,9 +20,15 @@ def row_count(df: DataFrame) -> DataFrame:
 
 
 def duplicate_rows(df: DataFrame) -> DataFrame:
-    """Occurrences of every distinct whole row (null equal to null), largest first."""
+    """Occurrences of every distinct whole row (null equal to null), largest first.
+
+    Nearly every row occurs once, so the count alone would send almost all rows
+    to one range of the sort; a hash of the row breaks those ties and lets the
+    range partitioner spread them evenly.
+    """
     cols = df.columns
-    return df.groupBy(*cols).agg(F.count(F.lit(1)).alias("n")).orderBy(F.col("n").desc())
+    counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
+    return counted.orderBy(F.col("n").desc(), F.xxhash64(*cols))
 
 
 def value_counts(df: DataFrame, cols: tuple[str, ...] = S.STAGE1_COLUMNS) -> DataFrame:
