@@ -5,14 +5,15 @@ Small tracts give extreme shares. Each tract's worsened count ``n`` out of
 fitted by maximum likelihood and every share is replaced by its posterior
 mean ``(n + a) / (total + a + b)``.
 
-The log-likelihood only needs, for each depth k, how many groups have
-``n > k``, ``total - n > k`` and ``total > k``:
+The log-likelihood only depends on how many groups share each (total, n)
+pair:
 
-    LL(a, b) = sum_k A_k log(a + k) + B_k log(b + k) - T_k log(a + b + k)
+    LL(a, b) = sum over pairs of count * [lnG(n + a) - lnG(a) + lnG(total - n + b) - lnG(b)
+                                          - lnG(total + a + b) + lnG(a + b)]
 
-Spark computes these counts with one distributed aggregation; the result has
-one row per depth, bounded by the largest group, not by the data. Only that
-summary reaches the driver, where the two-parameter fit runs with numpy.
+Spark counts the pairs with one distributed aggregation; the result has at
+most one row per group, whatever the data volume. Only that summary reaches
+the Spark driver, where the two-parameter fit runs with numpy.
 """
 
 from __future__ import annotations
@@ -28,23 +29,50 @@ from inspectra.session import ensure_checkpoint_dir
 
 _LOG10_S_GRID = np.linspace(-3.0, 8.0, 221)
 
-
-def depth_counts(groups: DataFrame, n_col: str = "n", total_col: str = "total") -> DataFrame:
-    """Per depth k: groups with n > k, with total - n > k and with total > k."""
-    depths = groups.select(
-        F.col(n_col).alias("n"),
-        F.col(total_col).alias("t"),
-        F.explode(F.sequence(F.lit(0).cast("long"), F.col(total_col).cast("long") - 1)).alias("k"),
-    )
-    return depths.groupBy("k").agg(
-        F.count_if(F.col("k") < F.col("n")).alias("a_k"),
-        F.count_if(F.col("k") < F.col("t") - F.col("n")).alias("b_k"),
-        F.count(F.lit(1)).alias("t_k"),
+# Lanczos approximation of the gamma function, g = 7 with nine coefficients.
+_LANCZOS_G = 7.0
+_LANCZOS = np.array(
+    [
+        0.99999999999980993,
+        676.5203681218851,
+        -1259.1392167224028,
+        771.32342877765313,
+        -176.61502916214059,
+        12.507343278686905,
+        -0.13857109526572012,
+        9.9843695780195716e-6,
+        1.5056327351493116e-7,
+    ]
+)
+
+
+def log_gamma(x: np.ndarray) -> np.ndarray:
+    """Natural log of the gamma function for positive arrays (reflection below one half)."""
+    x = np.asarray(x, dtype=float)
+    small = x < 0.5
+    z = np.where(small, 1.0 - x, x) - 1.0
+    series = _LANCZOS[0] + sum(_LANCZOS[i] / (z + i) for i in range(1, len(_LANCZOS)))
+    t = z + _LANCZOS_G + 0.5
+    big = 0.5 * math.log(2.0 * math.pi) + (z + 0.5) * np.log(t) - t + np.log(series)
+    reflected = np.log(math.pi / np.abs(np.sin(math.pi * x))) - big
+    return np.where(small, reflected, big)
+
+
+def pair_counts(groups: DataFrame, n_col: str = "n", total_col: str = "total") -> DataFrame:
+    """Number of groups per distinct (total, n) pair."""
+    return groups.groupBy(F.col(total_col).alias("t"), F.col(n_col).alias("n")).agg(F.count(F.lit(1)).alias("c"))
+
+
+def _log_likelihood(a: float, b: float, t: np.ndarray, n: np.ndarray, c: np.ndarray) -> float:
+    terms = (
+        log_gamma(n + a)
+        - log_gamma(np.full_like(n, a))
+        + log_gamma(t - n + b)
+        - log_gamma(np.full_like(n, b))
+        - log_gamma(t + a + b)
+        + log_gamma(np.full_like(n, a + b))
     )
-
-
-def _log_likelihood(a: float, b: float, k: np.ndarray, ak: np.ndarray, bk: np.ndarray, tk: np.ndarray) -> float:
-    return float(np.dot(ak, np.log(a + k)) + np.dot(bk, np.log(b + k)) - np.dot(tk, np.log(a + b + k)))
+    return float(np.dot(c, terms))
 
 
 def _golden_max(f, lo: float, hi: float, iters: int = 80) -> tuple[float, float]:
@@ -64,15 +92,26 @@ def _golden_max(f, lo: float, hi: float, iters: int = 80) -> tuple[float, float]
     return x, f(x)
 
 
-def fit_beta_binomial(k: np.ndarray, ak: np.ndarray, bk: np.ndarray, tk: np.ndarray) -> tuple[float, float] | None:
-    """Maximum-likelihood (a, b); None when the likelihood keeps rising as a + b grows without bound."""
-    if ak.sum() == 0 or bk.sum() == 0:
+def fit_beta_binomial(t: np.ndarray, n: np.ndarray, c: np.ndarray) -> tuple[float, float] | None:
+    """Maximum-likelihood (a, b) from (total, n, count) pairs.
+
+    None when the likelihood keeps rising as a + b grows without bound, or
+    when no group has a hit or no group has a miss.
+    """
+    if np.dot(c, n) == 0 or np.dot(c, t - n) == 0:
         return None
+    p = np.dot(c, n) / np.dot(c, t)
+    # Tarone's score for overdispersion at a + b = infinity: not positive means
+    # the likelihood rises toward the binomial limit.
+    tarone = np.dot(c, (n - t * p) ** 2) / (p * (1.0 - p)) - np.dot(c, t)
+    if tarone <= 0:
+        return None
+    binomial_limit = float(np.dot(c, n * math.log(p) + (t - n) * math.log(1.0 - p)))
 
     def best_mu(s: float) -> tuple[float, float]:
         def ll_logit(z: float) -> float:
             mu = 1.0 / (1.0 + math.exp(-z))
-            return _log_likelihood(mu * s, (1.0 - mu) * s, k, ak, bk, tk)
+            return _log_likelihood(mu * s, (1.0 - mu) * s, t, n, c)
 
         z, ll = _golden_max(ll_logit, -30.0, 30.0)
         return 1.0 / (1.0 + math.exp(-z)), ll
@@ -85,7 +124,9 @@ def fit_beta_binomial(k: np.ndarray, ak: np.ndarray, bk: np.ndarray, tk: np.ndar
     hi = _LOG10_S_GRID[min(i + 1, len(_LOG10_S_GRID) - 1)]
     x, _ = _golden_max(lambda v: best_mu(10.0**v)[1], lo, hi)
     s = 10.0**x
-    mu, _ = best_mu(s)
+    mu, best = best_mu(s)
+    if best <= binomial_limit + 1e-9 * abs(binomial_limit):
+        return None
     return mu * s, (1.0 - mu) * s
 
 
@@ -97,12 +138,11 @@ def shrunk_rates(groups: DataFrame, key: str, n_col: str = "n", total_col: str =
     """
     ensure_checkpoint_dir(groups.sparkSession)
     groups = groups.checkpoint(eager=True)
-    summary = depth_counts(groups, n_col, total_col).orderBy("k").collect()
-    k = np.array([r["k"] for r in summary], dtype=float)
-    ak = np.array([r["a_k"] for r in summary], dtype=float)
-    bk = np.array([r["b_k"] for r in summary], dtype=float)
-    tk = np.array([r["t_k"] for r in summary], dtype=float)
-    fit = fit_beta_binomial(k, ak, bk, tk) if len(k) else None
+    summary = pair_counts(groups, n_col, total_col).where(F.col("t") > 0).collect()
+    t = np.array([r["t"] for r in summary], dtype=float)
+    n = np.array([r["n"] for r in summary], dtype=float)
+    c = np.array([r["c"] for r in summary], dtype=float)
+    fit = fit_beta_binomial(t, n, c) if len(t) else None
     base = groups.select(
         F.col(key),
         F.col(total_col).cast("long").alias("total"),

@@ -193,3 +193,13 @@ def test_landing_a_csv_export_keeps_every_value(spark):
     csv_io.write_with_header(export.toDF(*headers), os.path.join(folder, "export"))
     landed = ingest.read_landed(spark, ingest.land_csv_export(spark, os.path.join(folder, "export"), os.path.join(folder, "landed")))
     assert landed.exceptAll(export).count() == 0 and export.exceptAll(landed).count() == 0
+
+
+def test_beta_binomial_underdispersed_is_unbounded(spark):
+    # Made-up tracts whose counts sit as close to the pooled share as whole numbers allow.
+    rows = [(f"t{i}", t, round(0.25 * t)) for i, t in enumerate(range(4, 60))]
+    df = spark.createDataFrame(rows, "tract string, total long, n long")
+    out = shrinkage.shrunk_rates(df, "tract").collect()
+    pooled = sum(r[2] for r in rows) / sum(r[1] for r in rows)
+    assert all(r["a"] is None and r["b"] is None for r in out)
+    assert all(r["shrunk_share"] == pytest.approx(pooled) for r in out)
