@@ -112,9 +112,12 @@ def test_merge_is_idempotent_and_resumable(spark, folder):
     table.initialize(target)
     early = events.where(F.pmod(F.col("event_id"), F.lit(2)) == 0)
     table.apply(early)
+    table.compact()
     table.apply(events)
     table.apply(events)
     assert spark_rows(table.current()) == once
+    table.compact()
+    assert spark_rows(table.current()) == once
     applied = table.applied_events()
     assert applied.select("event_id").distinct().count() == events.select("event_id").distinct().count()
 
@@ -175,7 +178,7 @@ def test_merge_survives_a_crash_before_commit(spark):
     table.initialize(target)
     commit = table._commit
 
-    def crash(version, path, data_format="parquet"):
+    def crash(version, kind, path, data_format="parquet"):
         raise RuntimeError("simulated crash before the commit")
 
     table._commit = crash
