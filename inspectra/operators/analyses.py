@@ -61,7 +61,8 @@ def inspection_gaps(violations: DataFrame) -> DataFrame:
     """Per establishment: inspections, first and last date, mean and largest gap in days."""
     facts = history.inspection_facts(violations)
     w = Window.partitionBy("camis").orderBy("inspection_date")
-    gaps = facts.select("camis", "inspection_date", F.date_diff("inspection_date", F.lag("inspection_date").over(w)).alias("gap"))
+    gap = F.date_diff("inspection_date", F.lag("inspection_date").over(w))
+    gaps = facts.select("camis", "inspection_date", gap.alias("gap"))
     per_camis = gaps.groupBy("camis").agg(
         F.count(F.lit(1)).alias("n_inspections"),
         F.min("inspection_date").alias("first_date"),
@@ -140,7 +141,9 @@ def cuisine_score_trend(export: DataFrame) -> DataFrame:
     t = F.trim(F.col("score"))
     rows = export.where(
         ~F.col("inspection_date").eqNullSafe(UNINSPECTED_DATE) & _real_date().isNotNull() & digits_only(t)
-    ).select("camis", _real_date().alias("d"), t.try_cast("long").alias("s"), F.col("cuisine_description").alias("cuisine"))
+    ).select(
+        "camis", _real_date().alias("d"), t.try_cast("long").alias("s"), F.col("cuisine_description").alias("cuisine")
+    )
     visits = rows.groupBy("camis", "d").agg(
         F.min("s").alias("score"), F.collect_set(F.struct("cuisine")).alias("cuisines")
     )
@@ -188,7 +191,8 @@ def grade_transitions(export: DataFrame) -> DataFrame:
     )
     w = Window.partitionBy("camis").orderBy("d")
     pairs = graded.select(F.col("grade").alias("from_grade"), F.lead("grade").over(w).alias("to_grade"))
-    return pairs.where(F.col("to_grade").isNotNull()).groupBy("from_grade", "to_grade").agg(F.count(F.lit(1)).alias("n"))
+    moves = pairs.where(F.col("to_grade").isNotNull())
+    return moves.groupBy("from_grade", "to_grade").agg(F.count(F.lit(1)).alias("n"))
 
 
 def critical_share_by_type(export: DataFrame) -> DataFrame:
@@ -200,7 +204,8 @@ def critical_share_by_type(export: DataFrame) -> DataFrame:
     per_type = visits.groupBy("inspection_type").agg(
         F.count(F.lit(1)).alias("n_inspections"), F.count_if("critical").alias("n_critical")
     )
-    return per_type.select("inspection_type", "n_inspections", "n_critical", proportion("n_critical", "n_inspections").alias("share"))
+    share = proportion("n_critical", "n_inspections")
+    return per_type.select("inspection_type", "n_inspections", "n_critical", share.alias("share"))
 
 
 def establishment_cuisine(export: DataFrame) -> DataFrame:

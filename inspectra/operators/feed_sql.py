@@ -22,7 +22,9 @@ FEED_LATENESS_SQL = (
     + EVENTS_CTE
     + f""",
 l AS (
-  SELECT op, CAST(CAST(timezone('UTC', received_at) AS DATE) - {_GOOD_DATE.format(c="trim(inspection_date)")} AS INTEGER) AS lag
+  SELECT op,
+         CAST(CAST(timezone('UTC', received_at) AS DATE) - {_GOOD_DATE.format(c="trim(inspection_date)")} AS INTEGER)
+           AS lag
   FROM events
 )
 SELECT op,

@@ -107,9 +107,10 @@ def _next_features(violations: DataFrame) -> DataFrame:
         F.avg("score").alias("prev_mean"),
         F.count(F.lit(1)).cast("double").alias("prev_count"),
     )
+    by_date = Window.partitionBy("camis").orderBy("inspection_date")
     with_gap = facts.select(
         "camis",
-        F.date_diff("inspection_date", F.lag("inspection_date").over(Window.partitionBy("camis").orderBy("inspection_date"))).alias("gap"),
+        F.date_diff("inspection_date", F.lag("inspection_date").over(by_date)).alias("gap"),
     )
     typical_gap = with_gap.groupBy("camis").agg(F.avg("gap").alias("mean_gap"))
     joined = per_camis.join(typical_gap, "camis", "left")

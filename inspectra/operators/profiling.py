@@ -64,7 +64,9 @@ def profile(df: DataFrame, cols: tuple[str, ...] = S.STAGE1_COLUMNS, k: int = 20
     rows = counts.where(F.col("column_name") == cols[0]).agg(F.sum("n").alias("n"))
     none = F.lit(None).cast("string")
     sections = [
-        rows.select(F.lit("rows").alias("section"), none.alias("column_name"), none.alias("value"), F.col("n").cast("long")),
+        rows.select(
+            F.lit("rows").alias("section"), none.alias("column_name"), none.alias("value"), F.col("n").cast("long")
+        ),
         duplicate_group_count(df).select(
             F.lit("duplicate_groups").alias("section"), none.alias("column_name"), none.alias("value"), "n"
         ),

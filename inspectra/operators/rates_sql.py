@@ -77,7 +77,8 @@ eligible AS (
 ),
 ranked AS (
   SELECT outcome, geo_level, 'lowest' AS direction,
-         CAST(row_number() OVER (PARTITION BY outcome, geo_level ORDER BY proportion ASC, geo_value ASC) AS INTEGER) AS rank,
+         CAST(row_number() OVER (PARTITION BY outcome, geo_level ORDER BY proportion ASC, geo_value ASC)
+              AS INTEGER) AS rank,
          geo_value, total, n, proportion FROM eligible
   UNION ALL
   SELECT outcome, geo_level, 'highest',

@@ -154,7 +154,10 @@ def shrunk_rates(groups: DataFrame, key: str, n_col: str = "n", total_col: str =
         whole = Window.partitionBy()
         pooled = F.sum("n").over(whole) / F.sum("total").over(whole)
         return base.select(
-            "*", pooled.cast("double").alias("shrunk_share"), F.lit(None).cast("double").alias("a"), F.lit(None).cast("double").alias("b")
+            "*",
+            pooled.cast("double").alias("shrunk_share"),
+            F.lit(None).cast("double").alias("a"),
+            F.lit(None).cast("double").alias("b"),
         )
     a, b = fit
     shrunk = (F.col("n") + F.lit(a)) / (F.col("total") + F.lit(a + b))

@@ -31,7 +31,8 @@ kinds AS (
 
 def _field(i: int) -> str:
     raw = f"fields[{i + 1}]"
-    unq = f"CASE WHEN starts_with({raw}, '\"') THEN replace(substr({raw}, 2, length({raw}) - 2), '\"\"', '\"') ELSE {raw} END"
+    inner = f"replace(substr({raw}, 2, length({raw}) - 2), '\"\"', '\"')"
+    unq = f"CASE WHEN starts_with({raw}, '\"') THEN {inner} ELSE {raw} END"
     return f"nullif({unq}, '')"
 
 
@@ -44,7 +45,9 @@ PARSE_EXPORT_CSV_SQL = (
 )
 
 CSV_MALFORMED_LINES_SQL = (
-    "WITH" + LINES_CTE + "\nSELECT file_name, line_number, line, kind AS reason FROM kinds WHERE kind IN ('quoting', 'field_count')"
+    "WITH"
+    + LINES_CTE
+    + "\nSELECT file_name, line_number, line, kind AS reason FROM kinds WHERE kind IN ('quoting', 'field_count')"
 )
 
 SNAPSHOT_DIFF_SQL = (

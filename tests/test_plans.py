@@ -47,7 +47,8 @@ def test_visit_level_jobs_shuffle_once(spark):
 
 
 def test_scan_prunes_columns(spark):
-    plan = _plan(rates.overall_rate(history.outcome_table(jobs.derived_cleaned_violations(spark, sf_dir("sf0.001"))), "worsened"))
+    outcome = history.outcome_table(jobs.derived_cleaned_violations(spark, sf_dir("sf0.001")))
+    plan = _plan(rates.overall_rate(outcome, "worsened"))
     schemas = re.findall(r"FileScan parquet [^\[]*\[([^\]]*)\]", plan)
     assert schemas
     for cols in schemas:

@@ -111,7 +111,8 @@ def test_beta_binomial_fit_on_overdispersed_groups(spark):
     totals = rng.integers(1, 40, size=300)
     p = rng.beta(2.0, 6.0, size=300)
     ns = rng.binomial(totals, p)
-    df = spark.createDataFrame([(f"t{i}", int(t), int(n)) for i, (t, n) in enumerate(zip(totals, ns))], "tract string, total long, n long")
+    rows = [(f"t{i}", int(t), int(n)) for i, (t, n) in enumerate(zip(totals, ns))]
+    df = spark.createDataFrame(rows, "tract string, total long, n long")
     out = shrinkage.shrunk_rates(df, "tract").collect()
     a, b = out[0]["a"], out[0]["b"]
     assert a is not None and 0.5 < a < 8 and 1.5 < b < 25
@@ -125,7 +126,8 @@ def test_beta_binomial_without_overdispersion_pools(spark):
     rng = np.random.default_rng(3)
     totals = rng.integers(5, 40, size=200)
     ns = rng.binomial(totals, 0.3)
-    df = spark.createDataFrame([(f"t{i}", int(t), int(n)) for i, (t, n) in enumerate(zip(totals, ns))], "tract string, total long, n long")
+    rows = [(f"t{i}", int(t), int(n)) for i, (t, n) in enumerate(zip(totals, ns))]
+    df = spark.createDataFrame(rows, "tract string, total long, n long")
     out = shrinkage.shrunk_rates(df, "tract").collect()
     pooled = ns.sum() / totals.sum()
     if out[0]["a"] is None:
@@ -191,7 +193,8 @@ def test_landing_a_csv_export_keeps_every_value(spark):
     headers = [c.upper().replace("_", " ") for c in S.EXPORT_COLUMNS]
     folder = tempfile.mkdtemp(prefix="csv-export-")
     csv_io.write_with_header(export.toDF(*headers), os.path.join(folder, "export"))
-    landed = ingest.read_landed(spark, ingest.land_csv_export(spark, os.path.join(folder, "export"), os.path.join(folder, "landed")))
+    target = ingest.land_csv_export(spark, os.path.join(folder, "export"), os.path.join(folder, "landed"))
+    landed = ingest.read_landed(spark, target)
     assert landed.exceptAll(export).count() == 0 and export.exceptAll(landed).count() == 0
 
 
