@@ -95,13 +95,19 @@ def test_site_groups_follow_chains(spark):
     assert out["00000005"] == ("00000005", 1)
 
 
-def test_site_groups_match_union_find(spark):
-    export = read_export(spark, sf_dir("sf0.01"))
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_site_groups_match_union_find(spark, folder):
+    export = read_export(spark, sf_dir(folder))
     pairs = [(r[0], r[1]) for r in linkage.site_links(export).collect()]
     expected = _components(pairs)
-    got = {r["camis"]: r["group_id"] for r in linkage.same_site_groups(export).collect()}
+    out = linkage.same_site_groups(export).collect()
+    got = {r["camis"]: r["group_id"] for r in out}
     for camis, root in expected.items():
         assert got[camis] == root
+    sizes_got = {r["camis"]: r["group_size"] for r in out}
+    members = Counter(got.values())
+    assert all(sizes_got[c] == members[g] for c, g in got.items())
+    assert set(got) == {r[0] for r in export.where("camis is not null").select("camis").distinct().collect()}
     sizes = Counter(expected.values())
     assert any(v > 1 for v in sizes.values())
 
