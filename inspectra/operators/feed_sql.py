@@ -60,7 +60,8 @@ p AS (
          {_GOOD_DATE.format(c="trim(inspection_date)")} AS inspection_date
   FROM events
 )
-SELECT event_id, received_at, op, borough, inspection_date, true AS too_late
+SELECT event_id, received_at, op, borough, inspection_date, true AS too_late,
+       CAST(CAST(timezone('UTC', received_at) AS DATE) - inspection_date AS INTEGER) AS lag_days
 FROM p
 WHERE inspection_date IS NOT NULL
   AND epoch_us(received_at) > (CAST(inspection_date - DATE '1970-01-01' AS BIGINT) + 31) * 86400000000"""

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from inspectra import schema as S
-from inspectra.functions.expressions import parse_us_date, upper_text
+from inspectra.functions.expressions import parse_us_date, upper_text, utc_date
 from inspectra.operators.feed import earliest_arrivals
 
 STATE_KEY = ("camis", "inspection_date", "violation_code")
@@ -177,8 +177,12 @@ def daily_counts(events: DataFrame, late_after_days: int = LATE_AFTER_DAYS) -> D
 
 
 def late_events(events: DataFrame, late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:
-    """The events left out of the daily counts as too late, with how late they were."""
-    return _with_lateness(events, late_after_days).where(F.col("too_late"))
+    """The events left out of the daily counts as too late, with how late they were.
+
+    ``lag_days`` counts calendar days from the inspection day to the UTC date of arrival.
+    """
+    late = _with_lateness(events, late_after_days).where(F.col("too_late"))
+    return late.withColumn("lag_days", F.date_diff(utc_date("received_at"), F.col("inspection_date")))
 
 
 def _with_lateness(events: DataFrame, late_after_days: int) -> DataFrame:
