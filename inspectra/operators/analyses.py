@@ -177,24 +177,39 @@ def code_frequency_by_borough(violations: DataFrame, fill_value: str = "N/A") ->
     )
 
 
-def grade_transitions(export: DataFrame) -> DataFrame:
-    """Counts of moves between letter grades at consecutive graded inspections of one establishment."""
+def graded_inspections(export: DataFrame) -> DataFrame:
+    """(camis, date, grade) per inspection with a real date and an A, B or C grade (the best if several)."""
     g = upper_text("grade")
     # Letters map to their rank so the per-visit minimum is a hash aggregation.
     letters = F.array(*[F.lit(x) for x in LETTER_GRADES])
     rank = F.array_position(letters, g)
-    graded = (
+    return (
         export.where(_real_date().isNotNull() & g.isin(*LETTER_GRADES))
         .groupBy("camis", _real_date().alias("d"))
         .agg(F.min(rank).alias("grade_rank"))
         .select("camis", "d", F.element_at(letters, F.col("grade_rank").cast("int")).alias("grade"))
     )
+
+
+def grade_transitions(export: DataFrame) -> DataFrame:
+    """Counts of moves between letter grades at consecutive graded inspections of one establishment."""
+    graded = graded_inspections(export)
     w = Window.partitionBy("camis").orderBy("d")
     pairs = graded.select(F.col("grade").alias("from_grade"), F.lead("grade").over(w).alias("to_grade"))
     moves = pairs.where(F.col("to_grade").isNotNull())
     return moves.groupBy("from_grade", "to_grade").agg(F.count(F.lit(1)).alias("n"))
 
 
+def grade_cohort_rates(violations: DataFrame, export: DataFrame) -> DataFrame:
+    """Worsened and repeat shares of outcome rows by the grade of the establishment's first graded inspection.
+
+    Establishments never graded form the null group.
+    """
+    first_grade = graded_inspections(export).groupBy("camis").agg(F.min_by("grade", "d").alias("first_grade"))
+    outcome = history.outcome_table(violations).join(first_grade, "camis", "left")
+    return _shares(outcome, ["first_grade"])
+
+
 def critical_share_by_type(export: DataFrame) -> DataFrame:
     """Share of inspections with a critical row, per inspection type as stored."""
     rows = export.where(F.col("inspection_date").isNotNull() & (F.col("inspection_date") != UNINSPECTED_DATE))

@@ -208,3 +208,22 @@ SELECT category, count(*) AS cited, count(*) FILTER (WHERE again) AS again,
        (count(*) FILTER (WHERE again))::DOUBLE / count(*) AS share
 FROM flagged GROUP BY category"""
 )
+
+GRADE_COHORT_RATES_SQL = (
+    HISTORY_CTES
+    + f""",
+gv AS (
+  SELECT camis, {_GOOD_DATE.format(c="inspection_date")} AS d, min(upper(nullif(trim(grade), ''))) AS grade
+  FROM inspection_export
+  WHERE upper(nullif(trim(grade), '')) IN ('A', 'B', 'C')
+  GROUP BY camis, d
+),
+fg AS (
+  SELECT camis, grade AS first_grade FROM (
+    SELECT *, row_number() OVER (PARTITION BY camis ORDER BY d) AS rn FROM gv WHERE d IS NOT NULL) x
+  WHERE rn = 1
+)
+SELECT fg.first_grade, {_SHARES}
+FROM outcome_flags o LEFT JOIN fg ON fg.camis = o.camis
+GROUP BY fg.first_grade"""
+)

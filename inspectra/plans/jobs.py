@@ -329,6 +329,11 @@ def worsened_by_cuisine(spark: SparkSession, data_dir: str) -> DataFrame:
     return analyses.worsened_by_cuisine(cleaned_violations(spark, data_dir), read_export(spark, data_dir))
 
 
+def grade_cohort_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Worsened and repeat shares by the grade of each establishment's first graded inspection."""
+    return analyses.grade_cohort_rates(cleaned_violations(spark, data_dir), read_export(spark, data_dir))
+
+
 def cohort_by_first_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shares by year of the first inspection."""
     return analyses.cohort_by_first_year(cleaned_violations(spark, data_dir))

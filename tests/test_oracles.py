@@ -87,6 +87,7 @@ CASES = {
     "late_feed_events": feed_sql.LATE_FEED_EVENTS_SQL,
     "repeat_interval_days": history_sql.REPEAT_INTERVAL_DAYS_SQL,
     "repeat_category_shares": analyses_sql.REPEAT_CATEGORY_SHARES_SQL,
+    "grade_cohort_rates": analyses_sql.GRADE_COHORT_RATES_SQL,
 }
 
 
