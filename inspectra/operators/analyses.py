@@ -235,6 +235,24 @@ def establishment_cuisine(export: DataFrame) -> DataFrame:
     )
 
 
+def first_inspection_type_rates(violations: DataFrame, export: DataFrame) -> DataFrame:
+    """Worsened and repeat shares of outcome rows by the type of the establishment's first inspection.
+
+    The type is read from the raw rows of the first inspection day (dates
+    parsed as in the cleaning); when they disagree, the smallest text wins,
+    and an inspection without a type forms the null group.
+    """
+    day = parse_us_date(F.trim(F.col("inspection_date")))
+    visit_types = (
+        export.where(day.isNotNull())
+        .groupBy("camis", day.alias("first_date"))
+        .agg(F.min("inspection_type").alias("first_inspection_type"))
+    )
+    detail = history.outcome_detail(violations)
+    with_type = detail.join(visit_types, ["camis", "first_date"], "left")
+    return _shares(with_type, ["first_inspection_type"])
+
+
 def _shares(df: DataFrame, keys: list[str]) -> DataFrame:
     agg = df.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("total"),

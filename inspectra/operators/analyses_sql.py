@@ -227,3 +227,17 @@ SELECT fg.first_grade, {_SHARES}
 FROM outcome_flags o LEFT JOIN fg ON fg.camis = o.camis
 GROUP BY fg.first_grade"""
 )
+
+FIRST_INSPECTION_TYPE_RATES_SQL = (
+    HISTORY_CTES
+    + f""",
+vt AS (
+  SELECT camis, {_GOOD_DATE.format(c="trim(inspection_date)")} AS d, min(inspection_type) AS first_inspection_type
+  FROM inspection_export GROUP BY ALL
+)
+SELECT vt.first_inspection_type, {_SHARES}
+FROM outcome_flags o
+JOIN cohort c ON c.camis = o.camis
+LEFT JOIN vt ON vt.camis = o.camis AND vt.d = c.first_date
+GROUP BY vt.first_inspection_type"""
+)

@@ -334,6 +334,11 @@ def grade_cohort_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return analyses.grade_cohort_rates(cleaned_violations(spark, data_dir), read_export(spark, data_dir))
 
 
+def inspection_type_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Worsened and repeat shares by the type of each cohort establishment's first inspection."""
+    return analyses.first_inspection_type_rates(cleaned_violations(spark, data_dir), read_export(spark, data_dir))
+
+
 def cohort_by_first_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shares by year of the first inspection."""
     return analyses.cohort_by_first_year(cleaned_violations(spark, data_dir))

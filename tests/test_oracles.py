@@ -88,6 +88,7 @@ CASES = {
     "repeat_interval_days": history_sql.REPEAT_INTERVAL_DAYS_SQL,
     "repeat_category_shares": analyses_sql.REPEAT_CATEGORY_SHARES_SQL,
     "grade_cohort_rates": analyses_sql.GRADE_COHORT_RATES_SQL,
+    "inspection_type_outcomes": analyses_sql.FIRST_INSPECTION_TYPE_RATES_SQL,
 }
 
 
