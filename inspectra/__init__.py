@@ -1,0 +1 @@
+"""Inspection-records analytics on Spark: cleaning, histories, cohort rates, quality, feeds and streams."""

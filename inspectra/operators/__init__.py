@@ -1,0 +1 @@
+"""DataFrame operators: cleaning, histories, rates, statistics, profiling, quality and analyses."""
