@@ -212,3 +212,18 @@ def test_beta_binomial_underdispersed_is_unbounded(spark):
     pooled = sum(r[2] for r in rows) / sum(r[1] for r in rows)
     assert all(r["a"] is None and r["b"] is None for r in out)
     assert all(r["shrunk_share"] == pytest.approx(pooled) for r in out)
+
+
+def test_sketches_on_rows_with_nulls_and_repeats(spark):
+    odd = cleaning.cleaned_violations(read_export(spark, sf_dir("odd")))
+    scores = sorted(r[0] for r in odd.where("score is not null").select("score").collect())
+    n = len(scores)
+    for r in sketches.approx_score_quantiles(odd).collect():
+        first = scores.index(r["score"]) + 1
+        last = n - scores[::-1].index(r["score"])
+        target = r["q"] * n
+        assert abs(min(max(target, first), last) - target) <= 0.01 * n
+    exact = {r[0]: r[1] for r in odd.groupBy("borough").agg(F.count_distinct("camis")).collect()}
+    approx = {r[0]: r[1] for r in sketches.approx_distinct_establishments(odd).collect()}
+    assert set(exact) == set(approx)
+    assert all(abs(approx[k] - v) <= 0.05 * v for k, v in exact.items())
