@@ -8,9 +8,9 @@ sizes give a joint likelihood of the similarity; pairs that surely lie below the
 threshold are dropped, all others are compared on their full sets.
 
 Documents with the same set count as one. Within a bucket every set is first
-compared with one other set, its hub, which joins most copies of a group in a few
-rounds. Only sets of a bucket that are still in different components then meet
-each other, so a group of many copies never lists all its pairs, and no link
+compared with one other set, its hub. New hubs follow until a round adds under one
+percent of the links, which joins most copies of a group in a few rounds. Only sets of a bucket
+that are still in different components then meet each other, so a group of many copies never lists all its pairs, and no link
 between two components is left out.
 """
 
@@ -37,14 +37,12 @@ class NearDuplicateSettings:
     """Documents are linked at ``percent`` similarity of sets of ``words``-word shingles.
 
     bands of rows registers: at 80 % the chance that a pair shares no band is 3 in a million.
-    hub_rounds: rounds in which every set meets one other set of each component it may belong to.
     """
 
     words: int = 5
     percent: int = 80
     bands: int = 32
     rows: int = 5
-    hub_rounds: int = 3
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -108,15 +106,16 @@ class SetSketch:
         return np.clip(np.floor(1 - np.log(times) / np.log(_BASE)), 0, 65_535).astype("<u2")
 
 
-def _not_below(a: np.ndarray, b: np.ndarray, n_a: int, n_b: int, similarity: float) -> bool:
-    """Whether the registers leave it possible that two sets of these sizes are this similar.
+def possible_links(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray, similarity: float) -> np.ndarray:
+    """Whether the registers (a row per pair) leave it possible that sets of these sizes are this similar.
 
     Compares the likelihood at ``similarity`` or more with the highest one; a true
     link is refused with a chance near one in a million.
     """
-    more, less = int((a > b).sum()), int((a < b).sum())
-    u, v = n_a / (n_a + n_b), n_b / (n_a + n_b)
-    grid = np.linspace(0, min(u / v, v / u), 101)[:-1]
+    more, less = (a > b).sum(1)[:, None], (a < b).sum(1)[:, None]
+    u = (n_a / (n_a + n_b))[:, None]
+    v = 1 - u
+    grid = np.linspace(0.3, 0.999, 36)[None, :] * np.minimum(u / v, v / u)
     step = (_BASE - 1) / _BASE
 
     def share(x: np.ndarray) -> np.ndarray:
@@ -124,9 +123,9 @@ def _not_below(a: np.ndarray, b: np.ndarray, n_a: int, n_b: int, similarity: flo
 
     p_more, p_less = share(u - v * grid), share(v - u * grid)
     p_same = np.clip(1 - p_more - p_less, 1e-9, 1)
-    likelihood = more * np.log(p_more) + less * np.log(p_less) + (len(a) - more - less) * np.log(p_same)
-    high = likelihood[grid >= similarity - 0.02]
-    return not len(high) or high.max() >= likelihood.max() - 12
+    likelihood = more * np.log(p_more) + less * np.log(p_less) + (a.shape[1] - more - less) * np.log(p_same)
+    high = np.where(grid >= similarity - 0.03, likelihood, -np.inf).max(1)
+    return high >= likelihood.max(1) - 12
 
 
 def sketch_documents(docs: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
@@ -182,16 +181,15 @@ def _links(pairs: DataFrame, sets: DataFrame, settings: NearDuplicateSettings) -
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
-            for n_a, n_b, r_a, r_b, a, b in zip(*(batch.column(i) for i in range(2, 8))):
-                n_a, n_b = n_a.as_py(), n_b.as_py()
-                registers = [np.frombuffer(r.as_buffer(), "<u2") for r in (r_a, r_b)]
-                linked = _not_below(*registers, n_a, n_b, settings.percent / 100)
-                if linked:
-                    common = len(np.intersect1d(items(a), items(b), assume_unique=True))
-                    linked = 100 * common >= settings.percent * (n_a + n_b - common)
-                keep.append(linked)
-            yield pa.RecordBatch.from_arrays(batch.columns[:2], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
+            if not batch.num_rows:
+                continue
+            n_a, n_b = (batch.column(i).to_numpy() for i in (2, 3))
+            r_a, r_b = (np.frombuffer(b"".join(batch.column(i).to_pylist()), "<u2").reshape(len(n_a), -1) for i in (4, 5))
+            linked = possible_links(r_a, r_b, n_a, n_b, settings.percent / 100)
+            for i in np.flatnonzero(linked).tolist():
+                common = len(np.intersect1d(items(batch.column(6)[i]), items(batch.column(7)[i]), assume_unique=True))
+                linked[i] = 100 * common >= settings.percent * (n_a[i] + n_b[i] - common)
+            yield pa.RecordBatch.from_arrays(batch.columns[:2], ["a", "b"]).filter(pa.array(linked))
 
     return both.mapInArrow(verify, "a long, b long")
 
@@ -210,23 +208,29 @@ def _groups(docs: DataFrame, sketched: DataFrame, settings: NearDuplicateSetting
 
     links = None
     roots = docs.sparkSession.createDataFrame([], "node long, root long")
-    for step in range(settings.hub_rounds + 1):
+    step, total, more = 0, 0, True
+    while more is not None:
         labelled = buckets.join(roots, buckets["s"] == roots["node"], "left").select("key", "s", F.coalesce("root", "s").alias("root"))
         mixed = labelled.groupBy("key").agg(
             F.min_by(F.struct("s", "root"), F.xxhash64("s", F.lit(step))).alias("hub"),
             (F.min("root") != F.max("root")).alias("open"),
         )
         labelled = labelled.join(mixed.where("open"), "key")
-        if step < settings.hub_rounds:
-            met = labelled.where("root != hub.root").groupBy("s", F.col("hub.s").alias("hub")).count()
-            pairs = met.groupBy("s").agg(F.max_by("hub", F.struct("count", "hub")).alias("b")).select(F.col("s").alias("a"), "b")
+        if more:
+            met = labelled.where("root != hub.root").groupBy(F.col("s").alias("a"), F.col("hub.s").alias("b")).count()
+            pairs = met.select("a", "b")
+            if not step:  # most copies need but one hub: the one they share most bands with
+                pairs = met.groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b"))
         else:
             other = labelled.select("key", F.col("s").alias("b"), F.col("root").alias("root_b"))
             pairs = labelled.join(other, "key").where("root < root_b").select(F.col("s").alias("a"), "b").distinct()
         found = stored(_links(pairs, sets, settings), "links")
-        if not found.isEmpty():
+        new = found.count()
+        if new:
             links = found if links is None else links.union(found)
             roots = stored(components(links), "roots")
+            total += new
+        step, more = step + 1, (100 * new > total if more else None)
     return roots
 
 
