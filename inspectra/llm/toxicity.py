@@ -1,6 +1,6 @@
 """Toxicity scores by weak supervision.
 
-Word stems that occur almost only in texts labelled toxic form a lexicon, next to
+Word stems that occur far more often in texts labelled toxic form a lexicon, next to
 a few common insults. The lexicon is split into many voters; pattern voters look at
 how often and how densely it is hit. A generative model estimates from all
 documents how often each voter fires in toxic and in other texts and how voters
@@ -29,16 +29,18 @@ from inspectra.llm.tables import read_table, stored
 #: Common insults, which vote even where there are no labels.
 INSULTS = ["clown", "disgusting", "idiot", "loser", "moron", "pathetic", "scum", "stupid", "trash", "worthless"]
 _STEM_LENGTHS = (4, 5, 6, 7)
+_DECISIVE = 0.8  # share of a stem's texts from which on one hit says much
 _WORD = re.compile(r"\w+")
 
 
 @dataclass(frozen=True)
 class ToxicitySettings:
-    """min_texts: labelled toxic texts a stem needs; min_share: share of its texts that must be toxic;
-    max_stems: size of the lexicon; voters: parts it is split into; threshold: least score called toxic."""
+    """min_share: share of a stem's texts that must be toxic; min_excess: standard deviations by which their
+    number must exceed what chance gives; max_stems: size of the lexicon; voters: parts it is split into;
+    threshold: least score called toxic."""
 
-    min_texts: int = 6
-    min_share: float = 0.85
+    min_share: float = 0.3
+    min_excess: float = 7.0
     max_stems: int = 5000
     voters: int = 8
     threshold: float = 0.7
@@ -47,39 +49,42 @@ class ToxicitySettings:
 class Lexicon:
     """Finds the stems in a text, remembering about ``limit`` words."""
 
-    def __init__(self, stems: list[str], voters: int, limit: int = 900_000):
-        self._voter = {s: crc32(s.encode()) % voters for s in stems}
+    def __init__(self, stems: dict[str, float], voters: int, limit: int = 900_000):
+        self._share = stems
         self._voters, self._limit = voters, limit
-        self._known: dict[str, str | None] = {}
+        self._known: dict[str, tuple[int, bool] | None] = {}
 
-    def _stem(self, stretch: str) -> str | None:
-        for word in _WORD.findall(stretch):
-            for stem in (word, *(word[:n] for n in _STEM_LENGTHS)):
-                if stem in self._voter:
-                    return stem
-        return None
+    def _hit(self, stretch: str) -> tuple[int, bool] | None:
+        """Voter of the clearest stem of a word, and whether that stem is decisive."""
+        words = _WORD.findall(stretch)
+        stems = {s for w in words for s in (w, *(w[:n] for n in _STEM_LENGTHS)) if s in self._share}
+        if not stems:
+            return None
+        stem = max(stems, key=lambda s: (self._share[s], s))
+        return crc32(stem.encode()) % self._voters, self._share[stem] >= _DECISIVE
 
     def votes(self, text: str) -> int:
-        """Bits of the voters that fire, then the number of hits and of different stems, up to 15 each."""
+        """Bits of the voters that fire, then the number of decisive and of other hits, up to 15 each."""
         known = self._known
         if len(known) > self._limit:
             known.clear()
         words = text.lower().split()
-        known.update((w, self._stem(w)) for w in set(words).difference(known))
-        hits = [s for s in map(known.__getitem__, words) if s]
+        known.update((w, self._hit(w)) for w in set(words).difference(known))
+        hits = list(filter(None, map(known.__getitem__, words)))
         bits = 0
-        for stem in set(hits):
-            bits |= 1 << self._voter[stem]
+        for voter in {v for v, decisive in hits if decisive}:
+            bits |= 1 << voter
+        decisive = sum(d for _, d in hits)
         dense = 100 * len(hits) >= len(words) > 0
-        return (bits | dense << self._voters) << 8 | min(len(hits), 15) << 4 | min(len(set(hits)), 15)
+        return (bits | dense << self._voters) << 8 | min(decisive, 15) << 4 | min(len(hits) - decisive, 15)
 
 
 def _features(votes: np.ndarray, voters: int) -> tuple[np.ndarray, np.ndarray]:
     """Binary votes, and the classifier's features, of each combination."""
-    hits, stems = votes >> 4 & 15, votes & 15
+    clear, weak = votes >> 4 & 15, votes & 15
     bits = (votes[:, None] >> 8 >> np.arange(voters + 1) & 1).astype(float)
-    patterns = np.stack([hits >= 1, hits >= 2, hits >= 4, stems >= 2, stems >= 3], 1).astype(float)
-    return np.hstack([bits, patterns]), np.hstack([bits, patterns, np.log1p(np.stack([hits, stems], 1))])
+    patterns = np.stack([clear >= 1, clear >= 2, weak >= 2, weak >= 3, weak >= 5], 1).astype(float)
+    return np.hstack([bits, patterns]), np.hstack([bits, patterns, np.log1p(np.stack([clear, weak], 1))])
 
 
 def label_model(votes: np.ndarray, count: np.ndarray, start: np.ndarray, steps: int = 10) -> np.ndarray:
@@ -114,8 +119,11 @@ def fit_linear(features: np.ndarray, label: np.ndarray, count: np.ndarray, penal
     return weights
 
 
-def learn_stems(labelled: DataFrame, settings: ToxicitySettings) -> list[str]:
-    """Stems that tell toxic texts (columns text, toxic) from others; equal texts count once."""
+def learn_stems(labelled: DataFrame, settings: ToxicitySettings) -> dict[str, float]:
+    """Stems that tell toxic texts (columns text, toxic) from others, with the share of their texts that is toxic.
+
+    Equal texts count once.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: tuple[Counter[str], Counter[str]] = Counter(), Counter()
@@ -138,8 +146,12 @@ def learn_stems(labelled: DataFrame, settings: ToxicitySettings) -> list[str]:
     texts = labelled.where("text is not null").dropDuplicates(["text"])
     counted = texts.select("text", F.col("toxic").cast("int")).mapInArrow(count, "stem string, toxic long, other long")
     sums = counted.groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
-    clear = (F.col("toxic") >= settings.min_texts) & (F.col("toxic") >= settings.min_share * (F.col("toxic") + F.col("other")))
-    return [r[0] for r in sums.where(clear).orderBy(F.desc("toxic"), "stem").limit(settings.max_stems).collect()]
+    rate = texts.agg(F.avg("toxic")).first()[0] or 0.5
+    texts_with = F.col("toxic") + F.col("other")
+    excess = (F.col("toxic") - rate * texts_with) / F.sqrt(rate * (1 - rate) * texts_with)
+    clear = (excess >= settings.min_excess) & (F.col("toxic") >= settings.min_share * texts_with)
+    best = sums.where(clear).orderBy(F.desc("toxic"), "stem").limit(settings.max_stems)
+    return {r.stem: r.toxic / (r.toxic + r.other) for r in best.collect()}
 
 
 def score_documents(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings = ToxicitySettings()) -> DataFrame:
@@ -153,7 +165,7 @@ def score_documents(docs: DataFrame, labels: DataFrame, settings: ToxicitySettin
     known = labels.where("toxic in (0, 1)").groupBy(F.col("doc_id").alias("_id")).agg(F.max("toxic").alias("toxic"))
     narrow = docs.select(F.col("doc_id").cast("long").alias("doc_id"), held_out.alias("held_out"), "text")
     learned = narrow.where("not held_out").join(known, F.col("doc_id") == F.col("_id"))
-    stems = sorted({*INSULTS, *learn_stems(learned, settings)})
+    stems = dict.fromkeys(INSULTS, 1.0) | learn_stems(learned, settings)
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lexicon = Lexicon(stems, settings.voters)
@@ -170,7 +182,7 @@ def score_documents(docs: DataFrame, labels: DataFrame, settings: ToxicitySettin
     if not len(votes):
         return voted.select("doc_id", "held_out", F.lit(0.0).alias("score"), F.lit(0).alias("predicted"))
     binary, features = _features(votes, settings.voters)
-    guess = np.where((votes >> 4 & 15) >= 2, 0.9, 0.05)
+    guess = np.where((votes >> 4 & 15) >= 1, 0.9, 0.05)
     start = (table["toxic"].to_numpy(float) + 2 * guess) / (table["labelled"].to_numpy(float) + 2)
     weights = fit_linear(features, label_model(binary, count, start), count)
 
