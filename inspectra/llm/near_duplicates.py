@@ -252,6 +252,23 @@ def group_documents(docs: DataFrame, settings: NearDuplicateSettings = NearDupli
     )
 
 
+def keep_one_per_group(docs: DataFrame, settings: NearDuplicateSettings = NearDuplicateSettings()) -> DataFrame:
+    """The rows of ``docs`` without near copies: of each group the row with the least doc_id stays.
+
+    Rows without words are no copies and all stay.
+    """
+    narrow = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
+    sketched = stored(sketch_documents(narrow, settings).drop("text"), "sketches")
+    roots = _groups(docs, sketched, settings)
+    rows = sketched.where("_set is not null").select("doc_id", "_set").join(roots, F.col("_set") == F.col("node"), "left")
+    by_group = rows.groupBy(F.coalesce("root", "_set")).agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_set")).alias("first"))
+    first = by_group.select(F.col("first.doc_id").alias("_id"), F.col("first._set").alias("_first"))
+    whole = sketch_documents(docs, settings)
+    on = (whole["_set"] == first["_first"]) & whole["doc_id"].eqNullSafe(first["_id"])
+    chosen = whole.join(first, on, "left_semi").dropDuplicates(["_set"])
+    return chosen.union(whole.where("_set is null")).select(*docs.columns)
+
+
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of the table ``documents`` on two-word shingles."""
     return group_documents(read_table(spark, folder, "documents"), NearDuplicateSettings(words=2))
