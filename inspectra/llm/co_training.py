@@ -69,7 +69,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, settings: CoTrainingSettin
     """
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(True)).alias("held_out")
     known = labels.where("quality in (0, 1)").groupBy(F.col("doc_id").alias("_id")).agg(F.min("quality").cast("double").alias("label"))
-    stats = text_statistics(docs, docs["doc_id"], docs["lang"], docs["source"])
+    stats = stored(text_statistics(docs, docs["doc_id"], docs["lang"], docs["source"]), "statistics")
     sides = {"content": CONTENT, "metadata": METADATA}
     values = stats.select("doc_id", held_out, *(F.coalesce(F.expr(x), F.lit(0.0)).alias(n) for s in sides.values() for n, x in s.items()))
     joined = values.join(known, (F.col("doc_id") == F.col("_id")) & ~F.col("held_out"), "left").drop("_id")
