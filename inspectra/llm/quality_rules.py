@@ -218,10 +218,11 @@ def document_verdicts(docs: DataFrame, settings: OutlierSettings = OutlierSettin
 
 def keep_good(docs: DataFrame, settings: OutlierSettings = OutlierSettings()) -> DataFrame:
     """The rows of ``docs`` that pass, with all their columns."""
-    stats = stored(text_statistics(docs, F.col("lang"), F.col("source")))
-    model = fit_outliers(stats, settings)
-    whole = text_statistics(docs, F.struct(*(docs[c] for c in docs.columns)).alias("doc"), F.col("lang"), F.col("source"))
-    return judge(whole, model, settings).where("kept").select("doc.*")
+    doc = F.struct(*(docs[c] for c in docs.columns)).alias("doc")
+    # Stored with the rows: a filter pushed below the statistics would compute them again for every word.
+    stats = stored(text_statistics(docs, doc, F.col("lang"), F.col("source")), "statistics")
+    model = fit_outliers(stats.drop("doc"), settings)
+    return judge(stats, model, settings).where("kept").select("doc.*")
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
