@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_US_DATE_SHAPE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
-_INTEGER_SHAPE = r"^-?[0-9]+$"
-_DIGITS_ONLY = r"^[0-9]+$"
+_US_DATE_SHAPE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"
+_INTEGER_SHAPE = r"^-?[0-9]+\z"
+_DIGITS_ONLY = r"^[0-9]+\z"
 
 
 def col(c: str | Column) -> Column:

@@ -7,8 +7,10 @@ with pointer jumping, all as DataFrame joins and aggregations:
 
 1. each key takes the least label of its establishments;
 2. each establishment takes the least label of its keys (and its own);
-3. each label is replaced by the label of the establishment it names, which
-   halves chain lengths every round.
+3. the establishment that an old label names takes the least new label of all
+   that carried it, so a whole group moves at once;
+4. each label is replaced by the label of the establishment it names, which
+   keeps the rounds few even along chains.
 
 The loop runs until no label changes; each round is pinned with a reliable
 checkpoint so lineage stays short and a lost executor recomputes one round.
@@ -49,6 +51,10 @@ def connected_groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
         stepped = labels.join(via_keys, "camis", "left").select(
             "camis", F.col("label").alias("old"), F.least("label", F.coalesce("via", "label")).alias("label")
         )
+        hooks = stepped.groupBy(F.col("old").alias("camis")).agg(F.min("label").alias("hook"))
+        stepped = stepped.join(hooks, "camis", "left").select(
+            "camis", "old", F.least("label", F.coalesce("hook", "label")).alias("label")
+        )
         parent = stepped.select(F.col("camis").alias("label"), F.col("label").alias("grand"))
         jumped = stepped.join(parent, "label", "left").select(
             "camis", "old", F.least("label", F.coalesce("grand", "label")).alias("label")

@@ -61,7 +61,7 @@ def duplicate_group_count(df: DataFrame) -> DataFrame:
 def profile(df: DataFrame, cols: tuple[str, ...] = S.STAGE1_COLUMNS, k: int = 20) -> DataFrame:
     """All profile sections as (section, column_name, value, n)."""
     counts = value_counts(df, cols)
-    rows = counts.where(F.col("column_name") == cols[0]).agg(F.sum("n").alias("n"))
+    rows = counts.where(F.col("column_name") == cols[0]).agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"))
     none = F.lit(None).cast("string")
     sections = [
         rows.select(

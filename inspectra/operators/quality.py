@@ -31,7 +31,7 @@ def rule_columns(export: DataFrame, codes: DataFrame) -> tuple[DataFrame, dict[s
     good_date = parse_us_date(F.col("inspection_date"))
     record = parse_us_date(F.col("record_date"))
     rules = {
-        "camis_format": F.coalesce(~F.col("camis").rlike(r"^[0-9]{8}$"), F.lit(True)),
+        "camis_format": F.coalesce(~F.col("camis").rlike(r"^[0-9]{8}\z"), F.lit(True)),
         "boro_value": F.coalesce(~F.col("boro").isin(*BOROUGHS), F.lit(True)),
         "date_format": good_date.isNull(),
         "date_future": F.coalesce(good_date > record, F.lit(False)),
@@ -93,7 +93,7 @@ def expected_grade(score: Column) -> Column:
 def grade_band_mismatch(export: DataFrame) -> DataFrame:
     """Rows whose letter grade contradicts the score band, counted per (grade, expected grade)."""
     t = F.trim(F.col("score"))
-    rows = export.where(F.col("grade").isin("A", "B", "C") & t.rlike(r"^[0-9]+$")).select(
+    rows = export.where(F.col("grade").isin("A", "B", "C") & t.rlike(r"^[0-9]+\z")).select(
         "grade", expected_grade(t.try_cast("long")).alias("expected_grade")
     )
     return (

@@ -11,13 +11,15 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from inspectra import schema as S
 from inspectra.operators import cleaning, history, rates
 from inspectra.session import fresh_path
 from inspectra.sources import csv_io
-from inspectra.sources.tables import read_export
+from inspectra.sources.tables import read_export, table_path
 
 
 @dataclass(frozen=True)
@@ -58,12 +60,27 @@ def run_all_rates(spark: SparkSession, export: DataFrame, root: str) -> DataFram
     return rates.rates_long(outcome)
 
 
-_STORED: dict[tuple[str, str], Stages] = {}
+_STORED: dict[tuple[str, str], tuple[tuple, Stages]] = {}
+
+
+def _files_state(spark: SparkSession, path: str) -> tuple | None:
+    """Number, size and a digest of names and times of the files under ``path``; None if it does not exist."""
+    try:
+        files = spark.read.format("binaryFile").load(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+    digest = F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))
+    return tuple(files.agg(F.count(F.lit(1)), F.sum("length"), digest).first())
 
 
 def stored_stages(spark: SparkSession, data_dir: str) -> Stages:
-    """The stages of ``data_dir``'s export, written once per application and reused."""
+    """The stages of ``data_dir``'s export, reused until the export's files change or a stage is gone."""
     key = (spark.sparkContext.applicationId, data_dir.rstrip("/"))
-    if key not in _STORED:
-        _STORED[key] = write_stages(spark, read_export(spark, data_dir), fresh_path(spark, "stages"))
-    return _STORED[key]
+    state = _files_state(spark, table_path(data_dir, "inspection_export"))
+    known, stages = _STORED.get(key, (None, None))
+    if known != state or stages is None or _files_state(spark, stages.cleaned_violations) is None:
+        stages = write_stages(spark, read_export(spark, data_dir), fresh_path(spark, "stages"))
+        _STORED[key] = (state, stages)
+    return stages
