@@ -26,6 +26,7 @@ from inspectra.llm.tables import read_table, stored
 
 _FIELD = re.compile(r"\S*\d\S*")
 _LEADING = 3
+_SLOTS = 16  # copies of one text meet its dropped lines in this many groups
 
 
 @dataclass(frozen=True)
@@ -89,9 +90,12 @@ def recurring_lines(docs: DataFrame, settings: TemplateSettings = TemplateSettin
 
 def _with_drops(docs: DataFrame, settings: TemplateSettings) -> DataFrame:
     """The rows as ``doc``, with ``drop``, the numbers of the lines to drop, and ``clean``, the text without them."""
-    drops = recurring_lines(docs, settings)
-    rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("doc"), F.xxhash64(docs["text"]).alias("_key"))
-    found = rows.join(drops, (rows["_key"] == drops["text_key"]) & F.col("doc.text").isNotNull(), "left")
+    slots = F.explode(F.sequence(F.lit(0), F.lit(_SLOTS - 1))).alias("slot")
+    drops = recurring_lines(docs, settings).select("text_key", "lines", slots)
+    doc = F.struct(*(docs[c] for c in docs.columns)).alias("doc")
+    rows = docs.select(doc, F.xxhash64(docs["text"]).alias("_key"), (F.spark_partition_id() % _SLOTS).alias("_slot"))
+    on = (rows["_key"] == drops["text_key"]) & (rows["_slot"] == drops["slot"]) & F.col("doc.text").isNotNull()
+    found = rows.join(drops, on, "left")
     kept = F.filter(F.split("doc.text", "\n"), lambda x, i: ~F.array_contains("lines", i))
     clean = F.when(F.col("lines").isNull(), F.col("doc.text")).otherwise(F.array_join(kept, "\n"))
     return found.select("doc", F.col("lines").alias("drop"), clean.alias("clean"))
