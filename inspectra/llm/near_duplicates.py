@@ -21,6 +21,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -30,6 +31,7 @@ from inspectra.llm.tables import read_table, stored
 
 _BASE = 1.001  # ratio of neighbouring register values
 _HASH_BYTES = 5  # of each shingle, kept to compare full sets
+_ITEMS_AT_ONCE = 1 << 18  # shingles of the pairs that are compared together
 
 
 @dataclass(frozen=True)
@@ -164,6 +166,23 @@ def _sets(docs: DataFrame, wanted: DataFrame, settings: NearDuplicateSettings) -
     return rows.mapInArrow(build, "s long, n long, r binary, items binary").dropDuplicates(["s"])
 
 
+def common_items(a: pa.Array, b: pa.Array) -> np.ndarray:
+    """How many shingles the sets a[i] and b[i] share, for every i.
+
+    Each shingle carries the number of its pair in the upper bits, so one sort brings all shared ones together.
+    """
+
+    def numbered(sets: pa.Array) -> np.ndarray:
+        raw = np.frombuffer(b"".join(sets.to_pylist()), np.uint8).reshape(-1, _HASH_BYTES)
+        wide = np.zeros((len(raw), 8), np.uint8)
+        wide[:, :_HASH_BYTES] = raw
+        sizes = pc.binary_length(sets).to_numpy() // _HASH_BYTES
+        return wide.view("<i8").ravel() | np.repeat(np.arange(len(sets)) << 8 * _HASH_BYTES, sizes)
+
+    both = np.sort(np.concatenate([numbered(a), numbered(b)]))
+    return np.bincount(both[1:][both[1:] == both[:-1]] >> 8 * _HASH_BYTES, minlength=len(a))
+
+
 def _links(pairs: DataFrame, sets: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
     """The ``pairs`` (a, b) whose full sets are similar enough."""
     first, second = (sets.select(*(F.col(c).alias(f"{c}_{x}") for c in sets.columns)) for x in "ab")
@@ -175,10 +194,6 @@ def _links(pairs: DataFrame, sets: DataFrame, settings: NearDuplicateSettings) -
         .select("a", "b", "n_a", "n_b", "r_a", "r_b", "items_a", "items_b")
     )
 
-    def items(x: pa.Scalar) -> np.ndarray:
-        raw = np.frombuffer(x.as_buffer(), np.uint8).reshape(-1, _HASH_BYTES)
-        return np.pad(raw, ((0, 0), (0, 8 - _HASH_BYTES))).view(np.int64).ravel()
-
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not batch.num_rows:
@@ -186,9 +201,11 @@ def _links(pairs: DataFrame, sets: DataFrame, settings: NearDuplicateSettings) -
             n_a, n_b = (batch.column(i).to_numpy() for i in (2, 3))
             r_a, r_b = (np.frombuffer(b"".join(batch.column(i).to_pylist()), "<u2").reshape(len(n_a), -1) for i in (4, 5))
             linked = possible_links(r_a, r_b, n_a, n_b, settings.percent / 100)
-            for i in np.flatnonzero(linked).tolist():
-                common = len(np.intersect1d(items(batch.column(6)[i]), items(batch.column(7)[i]), assume_unique=True))
-                linked[i] = 100 * common >= settings.percent * (n_a[i] + n_b[i] - common)
+            left = np.flatnonzero(linked)
+            parts = np.cumsum(n_a[left] + n_b[left]) // _ITEMS_AT_ONCE
+            for some in np.split(left, np.flatnonzero(np.diff(parts)) + 1):
+                common = common_items(batch.column(6).take(pa.array(some)), batch.column(7).take(pa.array(some)))
+                linked[some] = 100 * common >= settings.percent * (n_a[some] + n_b[some] - common)
             yield pa.RecordBatch.from_arrays(batch.columns[:2], ["a", "b"]).filter(pa.array(linked))
 
     return both.mapInArrow(verify, "a long, b long")
