@@ -8,7 +8,7 @@ decides, whatever the arrival order.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from inspectra import schema as S
@@ -65,15 +65,15 @@ def standardize_events(feed: DataFrame) -> DataFrame:
     )
 
 
-def deciding_events(events: DataFrame) -> DataFrame:
-    """Per row key, the usable standardised event with the largest event_id.
+def is_usable() -> Column:
+    """False for standardised upserts that lack a date, district or tract."""
+    complete = F.col("inspection_date").isNotNull() & F.col("council_district").isNotNull() & F.col("census_tract").isNotNull()
+    return ~F.col("op").eqNullSafe("upsert") | complete
 
-    Upserts that lack a date, district or tract are dropped first.
-    """
-    unusable = (F.col("op") == "upsert") & (
-        F.col("inspection_date").isNull() | F.col("council_district").isNull() | F.col("census_tract").isNull()
-    )
-    usable = events.where(~unusable)
+
+def deciding_events(events: DataFrame) -> DataFrame:
+    """Per row key, the usable standardised event with the largest event_id."""
+    usable = events.where(is_usable())
     payload = [c for c in usable.columns if c not in KEY]
     per_key = usable.groupBy(*KEY).agg(F.max_by(F.struct(*payload), "event_id").alias("e"))
     return per_key.select(*KEY, *[F.col(f"e.{c}").alias(c) for c in payload])
@@ -103,6 +103,31 @@ def apply_feed(target: DataFrame, feed: DataFrame) -> DataFrame:
     return merge_decided(target, deciding_events(standardize_events(feed)))
 
 
+def applied_versions(feed: DataFrame) -> DataFrame:
+    """Applied, superseded and rejected events of a table that is merged once per UTC day of arrival.
+
+    Within a day only the usable event with the largest event_id of a row key is
+    applied, and only if no earlier day brought a larger one. Events are counted per
+    key and day first, so a key with very many events never fills one task.
+    """
+    events = standardize_events(earliest_arrivals(feed)).withColumn("arrival_date", utc_date("received_at"))
+    per_day = events.groupBy(*KEY, "arrival_date").agg(
+        F.max(F.when(is_usable(), F.col("event_id"))).alias("last_id"),
+        F.count_if(is_usable()).alias("n_usable"),
+        F.count_if(~is_usable()).alias("n_rejected"),
+    )
+    before = Window.partitionBy(*KEY).orderBy("arrival_date").rowsBetween(Window.unboundedPreceding, -1)
+    is_last = F.col("last_id") > F.coalesce(F.max("last_id").over(before), F.col("last_id") - 1)
+    applied = per_day.withColumn("n_applied", F.coalesce(is_last.cast("long"), F.lit(0)))
+    by_version = applied.groupBy("arrival_date").agg(
+        F.sum("n_applied").alias("n_applied"),
+        F.sum(F.col("n_usable") - F.col("n_applied")).alias("n_superseded"),
+        F.sum("n_rejected").alias("n_rejected"),
+    )
+    version = F.row_number().over(Window.orderBy("arrival_date")).alias("version")  # one row per day
+    return by_version.select(version, "arrival_date", "n_applied", "n_superseded", "n_rejected")
+
+
 def snapshot_diff(before: DataFrame, after: DataFrame) -> DataFrame:
     """Per establishment: rows in the earlier and the later snapshot, and whether it was added or removed.
 

@@ -99,11 +99,7 @@ WHERE e.inspection_date > c.first_date
   AND EXISTS (SELECT 1 FROM first_rows fr WHERE fr.camis = e.camis AND fr.violation_code = e.violation_code)"""
 )
 
-APPLY_FEED_MERGE_SQL = (
-    CLEANED_CTES
-    + f""",
-ev AS (
-  SELECT event_id, op,
+_STANDARD_EVENT = f"""  SELECT event_id, received_at, op,
          nullif(trim(camis), '') AS camis,
          upper(nullif(trim(boro), '')) AS borough,
          CASE WHEN regexp_full_match(trim(coalesce(score, '0')), '-?[0-9]+')
@@ -112,7 +108,13 @@ ev AS (
          upper(nullif(trim(critical_flag), '')) AS critical_flag,
          nullif(trim(council_district), '') AS council_district,
          nullif(trim(census_tract), '') AS census_tract,
-         {_GOOD_DATE.format(c="trim(inspection_date)")} AS inspection_date
+         {_GOOD_DATE.format(c="trim(inspection_date)")} AS inspection_date"""
+
+APPLY_FEED_MERGE_SQL = (
+    CLEANED_CTES
+    + f""",
+ev AS (
+{_STANDARD_EVENT}
   FROM export_feed
 ),
 usable AS (
@@ -136,3 +138,28 @@ UNION ALL
 SELECT camis, borough, score, violation_code, critical_flag, council_district, census_tract, inspection_date
 FROM decided WHERE op = 'upsert'"""
 )
+
+FEED_APPLIED_VERSIONS_SQL = f"""
+WITH ev AS (
+{_STANDARD_EVENT}
+  FROM export_feed
+  QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY received_at) = 1
+),
+judged AS (
+  SELECT *, CAST(received_at AT TIME ZONE 'UTC' AS DATE) AS arrival_date,
+         op IS DISTINCT FROM 'upsert'
+           OR (inspection_date IS NOT NULL AND council_district IS NOT NULL AND census_tract IS NOT NULL) AS usable
+  FROM ev
+),
+latest AS (
+  SELECT *, max(CASE WHEN usable THEN event_id END) OVER (
+           PARTITION BY camis, inspection_date, violation_code ORDER BY arrival_date
+           RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS last_id
+  FROM judged
+)
+SELECT CAST(row_number() OVER (ORDER BY arrival_date) AS INTEGER) AS version, arrival_date,
+       count(*) FILTER (usable AND event_id = last_id) AS n_applied,
+       count(*) FILTER (usable AND event_id < last_id) AS n_superseded,
+       count(*) FILTER (NOT usable) AS n_rejected
+FROM latest
+GROUP BY arrival_date"""

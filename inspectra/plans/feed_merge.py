@@ -11,8 +11,8 @@ Layout under ``root`` (all Parquet, written by Spark jobs):
 
 * ``data/v<version>-<token>/`` a base;
 * ``deltas/v<version>-<token>/`` the deciding events of one merge;
-* ``applied/`` one row per processed event: event_id, row key, version and
-  the folder of the attempt that processed it;
+* ``applied/`` one row per processed event: event_id, row key, whether it was
+  usable, version and the folder of the attempt that processed it;
 * ``commits/`` one row per committed version: kind (base or delta), folder
   and format.
 
@@ -23,8 +23,8 @@ A merge writes its delta, then its applied events, then its commit row.
 Readers only trust versions listed in ``commits/``, and applied events only
 count when their attempt's folder was committed, so a run that stops half-way
 leaves nothing visible and the next run redoes it in a new folder. Events
-already applied are never applied again, and an event older than one already
-applied to its key is ignored, so arrival order and redeliveries do not
+already applied are never applied again, and an event older than a usable one
+already applied to its key is ignored, so arrival order and redeliveries do not
 change the table.
 """
 
@@ -39,7 +39,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from inspectra import schema as S
-from inspectra.operators.feed import KEY, deciding_events, merge_decided, standardize_events
+from inspectra.operators.feed import KEY, deciding_events, is_usable, merge_decided, standardize_events
 from inspectra.sources import csv_io
 
 _COMMITS_SCHEMA = T.StructType(
@@ -61,7 +61,8 @@ _DELTA_SCHEMA = T.StructType(
 )
 
 _APPLIED_SCHEMA = (
-    "event_id bigint, camis string, inspection_date date, violation_code string, version bigint, data_path string"
+    "event_id bigint, camis string, inspection_date date, violation_code string, usable boolean, "
+    "version bigint, data_path string"
 )
 
 
@@ -83,8 +84,10 @@ class FeedMergedTable:
     def _read(self, name: str) -> DataFrame | None:
         try:
             return self.spark.read.parquet(f"{self.root}/{name}")
-        except AnalysisException:
-            return None
+        except AnalysisException as error:
+            if error.getCondition() == "PATH_NOT_FOUND":
+                return None
+            raise
 
     def _versions(self) -> list[Version]:
         """Committed versions in order (one small row each)."""
@@ -163,7 +166,7 @@ class FeedMergedTable:
         version = versions[-1].number + 1
         done = self.applied_events()
         fresh = standardize_events(feed).join(done.select("event_id"), "event_id", "left_anti")
-        last_applied = done.groupBy(*KEY).agg(F.max("event_id").alias("_applied_id"))
+        last_applied = done.where("usable").groupBy(*KEY).agg(F.max("event_id").alias("_applied_id"))
         decided = deciding_events(fresh)
         cond = None
         for k in KEY:
@@ -177,7 +180,7 @@ class FeedMergedTable:
         path = self._new_path("deltas", version)
         newer.write.mode("errorifexists").parquet(path)
         fresh.select(
-            "event_id", *KEY, F.lit(version).cast("long").alias("version"), F.lit(path).alias("data_path")
+            "event_id", *KEY, is_usable().alias("usable"), F.lit(version).cast("long").alias("version"), F.lit(path).alias("data_path")
         ).distinct().write.mode("append").parquet(f"{self.root}/applied")
         self._commit(version, "delta", path)
         return version

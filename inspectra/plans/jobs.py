@@ -466,13 +466,19 @@ def feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def apply_feed_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Start a merged table from the stored cleaned stage (no copy) and apply the whole feed to it."""
+    """Start a merged table from the stored cleaned stage, apply the whole feed to it and store the result."""
     table = FeedMergedTable(spark, fresh_path(spark, "merged_violations"))
     table.adopt_csv(pipeline.stored_stages(spark, data_dir).cleaned_violations)
     table.apply(read_feed(spark, data_dir))
+    table.compact()
     return table.current()
 
 
+def feed_applied_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events applied, superseded and rejected by each daily merge of the feed."""
+    return feed.applied_versions(read_feed(spark, data_dir))
+
+
 def _feed_source(data_dir: str) -> str:
     return table_path(data_dir, "export_feed")
 
@@ -520,8 +526,10 @@ def stream_feed_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_repeat_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed events that cite a cohort establishment's first critical code again."""
-    first_codes = history.first_critical_codes(cleaned_violations(spark, data_dir))
-    log = feed_stream.RepeatAlertLog(spark, fresh_path(spark, "repeat_alerts"), first_codes)
+    root = fresh_path(spark, "repeat_alerts")
+    codes = history.first_critical_codes(cleaned_violations(spark, data_dir))
+    codes.write.parquet(f"{root}-codes")  # every micro-batch reads them
+    log = feed_stream.RepeatAlertLog(spark, root, spark.read.parquet(f"{root}-codes"))
     log.run(_feed_source(data_dir))
     return log.alerts()
 

@@ -142,6 +142,29 @@ def test_merge_ignores_an_older_event_arriving_late(spark):
     assert len(rows) == 1 and rows[0]["score"] == 30
 
 
+def test_an_unusable_event_never_blocks_an_older_one(spark):
+    # Made up for the test: event 20 lacks its district, so event 15 decides in any order of arrival.
+    def event(number, district, score):
+        row = (number, None, "upsert", "1", None, "Bronx", "05/01/2024", None, "04L", "Critical", score, district, "000100")
+        return spark.createDataFrame([row], S.FEED_SCHEMA)
+
+    for order in ([event(20, None, "40"), event(15, "01", "30")], [event(15, "01", "30"), event(20, None, "40")]):
+        table = FeedMergedTable(spark, tempfile.mkdtemp(prefix="merged-") + "/t")
+        table.initialize(spark.createDataFrame([], S.CLEANED_SCHEMA))
+        for one in order:
+            table.apply(one)
+        assert [r["score"] for r in table.current().collect()] == [30]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_applied_versions_count_every_event_once(spark, folder):
+    data_dir = sf_dir(folder)
+    events = read_feed(spark, data_dir)
+    got = spark_rows(feed.applied_versions(events))
+    assert got == duck_rows(duck(data_dir), feed_sql.FEED_APPLIED_VERSIONS_SQL)
+    assert sum(sum(r[2:]) for r in got.elements()) == events.select("event_id").distinct().count()
+
+
 class _FailingOnce:
     """Raises the first time it is called for one chosen batch, then lets everything through."""
 
