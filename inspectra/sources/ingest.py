@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from inspectra import schema as S
+from inspectra.sources import csv_io
 
 
 def land_export(export: DataFrame, target: str) -> str:
@@ -24,13 +26,14 @@ def read_landed(spark: SparkSession, target: str) -> DataFrame:
 
 
 def land_csv_export(spark: SparkSession, source: str, target: str) -> str:
-    """Land an export that arrives as CSV files with a header, keeping all text as is."""
-    raw = (
-        spark.read.option("header", "true")
-        .option("escape", '"')
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
-        .schema(S.EXPORT_SCHEMA)
-        .csv(source)
-    )
-    return land_export(raw, target)
+    """Land an export that arrives as CSV files with a header, keeping all text as is.
+
+    Headers may be written as ``INSPECTION DATE`` or ``inspection_date``. Fails if they
+    do not name the export's columns in order, or differ between files.
+    """
+    names = spark.read.option("header", "true").csv(source).columns
+    if [n.strip().lower().replace(" ", "_") for n in names] != list(S.EXPORT_COLUMNS):
+        raise ValueError(f"{source} does not have the export's columns: {names}")
+    schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
+    raw = csv_io.read_csv(spark, source, schema, header=True, check_names=True)
+    return land_export(raw.toDF(*S.EXPORT_COLUMNS), target)

@@ -174,13 +174,13 @@ def test_row_ids_are_unique_and_stable(spark, violations):
 
 
 def test_csv_sinks_keep_text_and_refuse_overwrite(spark):
-    # Made up for the test: leading zeros, quotes, commas, Unicode and padding.
-    rows = [("00012", ' "Big" Deli, Inc ', None, "Ż", "0", "", "007", "000100")]
+    # Made up for the test: leading zeros, quotes, commas, Unicode, a line break, empty text and padding.
+    rows = [("00012", ' "Big" Deli,\nInc ', None, "Ż", "0", "", "007", "000100")]
     df = spark.createDataFrame(rows, S.STAGE1_SCHEMA)
     path = os.path.join(tempfile.mkdtemp(prefix="csv-"), "stage")
     csv_io.write_headerless(df, path)
     back = csv_io.read_csv(spark, path, S.STAGE1_SCHEMA, header=False).collect()[0]
-    assert back[:5] == rows[0][:5] and back[6:] == rows[0][6:]
+    assert tuple(back) == rows[0]
     with pytest.raises(Exception):
         csv_io.write_headerless(df, path)
 
@@ -202,6 +202,9 @@ def test_landing_a_csv_export_keeps_every_value(spark):
     target = ingest.land_csv_export(spark, os.path.join(folder, "export"), os.path.join(folder, "landed"))
     landed = ingest.read_landed(spark, target)
     assert landed.exceptAll(export).count() == 0 and export.exceptAll(landed).count() == 0
+    csv_io.write_with_header(export.toDF(*reversed(headers)), os.path.join(folder, "misnamed"))
+    with pytest.raises(ValueError):
+        ingest.land_csv_export(spark, os.path.join(folder, "misnamed"), os.path.join(folder, "refused"))
 
 
 def test_beta_binomial_underdispersed_is_unbounded(spark):
