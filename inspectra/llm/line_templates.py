@@ -7,8 +7,9 @@ lines one third after the leading words may vary as well, which finds "Posted by
 is boilerplate, and its lines are dropped.
 
 Copies of a document repeat all its lines, which says nothing about a single line.
-Each document therefore counts for its family, named by one of its lines that
-copies share. A template must recur across families, and not mostly within a few.
+Texts that share half of their passages of 16 bytes or more are therefore joined to one
+family, and a template must recur across families. However many copies a family
+has, it counts once.
 """
 
 from __future__ import annotations
@@ -17,15 +18,21 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from inspectra.llm.components import components
+from inspectra.llm.near_duplicates import SetSketch
 from inspectra.llm.tables import read_table, stored
 
+_DIGIT = re.compile(r"\d")
 _FIELD = re.compile(r"\S*\d\S*")
 _LEADING = 3
+_SAMPLE = 128  # passages of a text that its sketch is made from
+_BANDS, _ROWS = 24, 4  # registers of a text's sketch; texts that agree on a whole band are compared
 _SLOTS = 16  # copies of one text meet its dropped lines in this many groups
 
 
@@ -39,7 +46,7 @@ class TemplateSettings:
 
 def line_templates(line: str) -> list[str]:
     """Templates that the line belongs to: with its fields masked, and with a varying third after the leading words."""
-    words = _FIELD.sub("*", line).split()
+    words = (_FIELD.sub("*", line) if _DIGIT.search(line) else line).split()
     n = len(words)
     found = [" ".join(words)]
     if n >= 9:
@@ -53,38 +60,72 @@ def _hash(text: str) -> int:
     return xxhash.xxh3_64_intdigest(text.encode()) - (1 << 63)
 
 
+def _passages(text: str) -> np.ndarray:
+    """Hashes of the text's passages of 16 bytes: the least ones, so that copies give the same."""
+    raw = text.encode().ljust(16)
+    halves = np.ndarray(len(raw) - 7, "<u8", raw, strides=(1,))
+    hashes = halves[:-8] * np.uint64(0x9E3779B97F4A7C15) + halves[8:] * np.uint64(0xC2B2AE3D27D4EB4F)
+    found = np.sort((hashes >> np.uint64(32)).astype(np.uint32))
+    least = found[np.flatnonzero(np.diff(found, prepend=~found[:1]))[:_SAMPLE]].astype(np.uint64)
+    return (least + np.uint64(1)) * np.uint64(0xD6E8FEB86659FD93)
+
+
 def _parsed(docs: DataFrame, settings: TemplateSettings) -> DataFrame:
-    """text_key, line number, template keys and family of every line that may be dropped."""
+    """text_key, line number and template keys of every line that may be dropped; a text's first one has its sketch."""
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        registers = SetSketch(_BANDS * _ROWS)
         for batch in batches:
-            text_keys, numbers, templates, families = [], [], [], []
-            for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                lines = [(i, line_templates(x)) for i, x in enumerate(text.as_py().split("\n"))]
+            text_keys, numbers, templates, sketches = [], [], [], []
+            for key, value in zip(batch.column(0).to_pylist(), batch.column(1)):
+                text = value.as_py()
+                lines = [(i, line_templates(x)) for i, x in enumerate(text.split("\n"))]
                 used = [(i, [*map(_hash, t)]) for i, t in lines if t[0].count(" ") >= settings.min_words - 1]
-                family = min((t[0] for _, t in used), default=0)
-                seen: set[int] = set()
-                for i, keys in used:
-                    text_keys.append(key)
-                    numbers.append(i)
-                    templates.append(keys)
-                    families.append(family if keys[0] not in seen else None)  # a document counts once
-                    seen.add(keys[0])
+                if used:
+                    text_keys += [key] * len(used)
+                    numbers += [i for i, _ in used]
+                    templates += [keys for _, keys in used]
+                    sketches += [registers(_passages(text)).tobytes(), *[None] * (len(used) - 1)]
             arrays = [pa.array(text_keys, pa.int64()), pa.array(numbers, pa.int32())]
-            arrays += [pa.array(templates, pa.list_(pa.int64())), pa.array(families, pa.int64())]
-            yield pa.RecordBatch.from_arrays(arrays, ["text_key", "line", "templates", "family"])
+            arrays += [pa.array(templates, pa.list_(pa.int64())), pa.array(sketches, pa.binary())]
+            yield pa.RecordBatch.from_arrays(arrays, ["text_key", "line", "templates", "sketch"])
 
     texts = docs.where("text is not null").select(F.xxhash64("text").alias("text_key"), "text")
-    return texts.mapInArrow(parse, "text_key long, line int, templates array<long>, family long")
+    return texts.mapInArrow(parse, "text_key long, line int, templates array<long>, sketch binary")
+
+
+def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pairs (a, b) whose sketches agree on half of the registers or more."""
+    for batch in batches:
+        a, b = (np.frombuffer(b"".join(batch.column(i).to_pylist()), "<u2").reshape(-1, _BANDS * _ROWS) for i in (2, 3))
+        yield pa.RecordBatch.from_arrays(batch.columns[:2], ["a", "b"]).filter(pa.array((a == b).mean(1) >= 0.5))
+
+
+def _families(parsed: DataFrame) -> DataFrame:
+    """``node``, the key of every text that has near copies, and ``root``, the name of its family.
+
+    Texts that agree on a band are compared with one of them, so a large family never lists all its pairs.
+    """
+    texts = stored(parsed.where("sketch is not null").select("text_key", "sketch").dropDuplicates(["text_key"]), "sketches")
+    width = 2 * _ROWS
+    bands = [F.xxhash64(F.lit(i), F.substring("sketch", i * width + 1, width)) for i in range(_BANDS)]
+    spread = texts.select(F.col("text_key").alias("a"), F.explode(F.array(*bands)).alias("band"))
+    hubs = spread.groupBy("band").agg(F.min("a").alias("b"), F.count("*").alias("n")).where("n > 1").select("band", "b")
+    pairs = spread.join(hubs, "band").where("a != b").select("a", "b").distinct()
+    first, second = (texts.select(F.col("text_key").alias(f"key_{x}"), F.col("sketch").alias(f"sketch_{x}")) for x in "ab")
+    both = pairs.join(first, pairs["a"] == first["key_a"]).join(second, F.col("b") == second["key_b"])
+    return components(both.select("a", "b", "sketch_a", "sketch_b").mapInArrow(_alike, "a long, b long"))
 
 
 def recurring_lines(docs: DataFrame, settings: TemplateSettings = TemplateSettings()) -> DataFrame:
     """text_key and ``lines``, the numbers (from 0) of the lines to drop, of every text that has some."""
     parsed = stored(_parsed(docs, settings), "lines")
-    spread = parsed.select("text_key", "line", F.explode("templates").alias("template"), "family")
-    by_family = spread.where("family is not null").groupBy("template", "family").agg(F.count("*").alias("n"))
-    sizes = by_family.groupBy("template").agg(F.count("*").alias("families"), F.sum("n").alias("n"))
-    recurring = stored(sizes.where((F.col("families") >= settings.min_families) & (F.expr("2 * families >= n"))).select("template"))
+    families = _families(parsed)
+    spread = parsed.select("text_key", "line", F.explode("templates").alias("template"))
+    held = spread.select("template", "text_key").distinct()
+    named = held.join(families, held["text_key"] == families["node"], "left")
+    spans = named.select("template", F.coalesce("root", "text_key").alias("family")).distinct().groupBy("template").count()
+    recurring = stored(spans.where(F.col("count") >= settings.min_families).select("template"))
     return spread.join(recurring, "template").groupBy("text_key").agg(F.collect_set("line").alias("lines"))
 
 

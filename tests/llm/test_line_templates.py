@@ -43,3 +43,25 @@ def test_boilerplate_goes_and_copies_stay(spark):
         assert r.text == text
         assert r.n_chars in (None, len(text or ""))
     assert line_templates.drop_recurring_lines(docs.limit(0)).count() == 0
+
+
+def _kept(spark, texts, line):
+    """How many of the documents still hold the line."""
+    docs = spark.createDataFrame([(i, t, len(t), "x") for i, t in enumerate(texts)], SCHEMA)
+    return sum(line in r.text.split("\n") for r in line_templates.drop_recurring_lines(docs).collect())
+
+
+def _lines(rng, k, words=12):
+    """Made-up lines of random words."""
+    return [" ".join("".join(rng.choices("abcdefghij", k=rng.randint(3, 9))) for _ in range(words)) for _ in range(k)]
+
+
+def test_a_large_group_of_copies_does_not_shield_boilerplate(spark):
+    rng = random.Random(7)
+    notice = "All rights are reserved by the owners"
+    own = ["\n".join([*_lines(rng, 5), notice]) for _ in range(12)]
+    copied = _lines(rng, 7)
+    near = ["\n".join([*copied[:i % 7], *_lines(rng, 1), *copied[i % 7 + 1:], notice]) for i in range(40)]
+    texts = [*own, *["\n".join([*copied, notice])] * 60, *near]
+    assert _kept(spark, texts, notice) == 0
+    assert _kept(spark, texts, copied[0]) == 60 + sum(i % 7 != 0 for i in range(40))
