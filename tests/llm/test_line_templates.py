@@ -65,3 +65,12 @@ def test_a_large_group_of_copies_does_not_shield_boilerplate(spark):
     texts = [*own, *["\n".join([*copied, notice])] * 60, *near]
     assert _kept(spark, texts, notice) == 0
     assert _kept(spark, texts, copied[0]) == 60 + sum(i % 7 != 0 for i in range(40))
+
+
+def test_no_boilerplate_line_names_the_family_of_its_documents(spark):
+    rng = random.Random(8)
+    notices = _lines(rng, 8, words=6)
+    texts = ["\n".join([*_lines(rng, 1, words=30), notice]) for notice in notices for _ in range(10)]
+    docs = spark.createDataFrame([(i, t, len(t), "x") for i, t in enumerate(texts)], SCHEMA)
+    clean = {r.doc_id: r.text for r in line_templates.drop_recurring_lines(docs).collect()}
+    assert clean == {i: t.split("\n")[0] for i, t in enumerate(texts)}
