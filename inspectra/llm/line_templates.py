@@ -9,7 +9,8 @@ is boilerplate, and its lines are dropped.
 Copies of a document repeat all its lines, which says nothing about a single line.
 Texts that share half of their passages of 16 bytes or more are therefore joined to one
 family, and a template must recur across families. However many copies a family
-has, it counts once.
+has, it counts once. Short lines may meet by chance in a few documents; a whole
+passage does not, so two families are enough for it.
 """
 
 from __future__ import annotations
@@ -38,10 +39,15 @@ _SLOTS = 16  # copies of one text meet its dropped lines in this many groups
 
 @dataclass(frozen=True)
 class TemplateSettings:
-    """min_words: shorter lines are never dropped; min_families: families that make a template recur."""
+    """min_words: shorter lines are never dropped.
+
+    min_families: families that make a template recur; for lines of passage_words or more, passage_families do.
+    """
 
     min_words: int = 3
     min_families: int = 5
+    passage_words: int = 50
+    passage_families: int = 2
 
 
 def line_templates(line: str) -> list[str]:
@@ -71,27 +77,32 @@ def _passages(text: str) -> np.ndarray:
 
 
 def _parsed(docs: DataFrame, settings: TemplateSettings) -> DataFrame:
-    """text_key, line number and template keys of every line that may be dropped; a text's first one has its sketch."""
+    """text_key, line number, template keys and needed families of every line that may be dropped.
+
+    The first line of each text has the text's sketch.
+    """
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         registers = SetSketch(_BANDS * _ROWS)
         for batch in batches:
-            text_keys, numbers, templates, sketches = [], [], [], []
+            text_keys, numbers, templates, needed, sketches = [], [], [], [], []
             for key, value in zip(batch.column(0).to_pylist(), batch.column(1)):
                 text = value.as_py()
                 lines = [(i, line_templates(x)) for i, x in enumerate(text.split("\n"))]
-                used = [(i, [*map(_hash, t)]) for i, t in lines if t[0].count(" ") >= settings.min_words - 1]
+                sized = [(i, t, t[0].count(" ") + 1) for i, t in lines if t[0]]
+                used = [(i, [*map(_hash, t)], n) for i, t, n in sized if n >= settings.min_words]
                 if used:
                     text_keys += [key] * len(used)
-                    numbers += [i for i, _ in used]
-                    templates += [keys for _, keys in used]
+                    numbers += [i for i, _, _ in used]
+                    templates += [keys for _, keys, _ in used]
+                    needed += [settings.passage_families if n >= settings.passage_words else settings.min_families for *_, n in used]
                     sketches += [registers(_passages(text)).tobytes(), *[None] * (len(used) - 1)]
             arrays = [pa.array(text_keys, pa.int64()), pa.array(numbers, pa.int32())]
-            arrays += [pa.array(templates, pa.list_(pa.int64())), pa.array(sketches, pa.binary())]
-            yield pa.RecordBatch.from_arrays(arrays, ["text_key", "line", "templates", "sketch"])
+            arrays += [pa.array(templates, pa.list_(pa.int64())), pa.array(needed, pa.int32()), pa.array(sketches, pa.binary())]
+            yield pa.RecordBatch.from_arrays(arrays, ["text_key", "line", "templates", "needed", "sketch"])
 
     texts = docs.where("text is not null").select(F.xxhash64("text").alias("text_key"), "text")
-    return texts.mapInArrow(parse, "text_key long, line int, templates array<long>, sketch binary")
+    return texts.mapInArrow(parse, "text_key long, line int, templates array<long>, needed int, sketch binary")
 
 
 def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,11 +132,11 @@ def recurring_lines(docs: DataFrame, settings: TemplateSettings = TemplateSettin
     """text_key and ``lines``, the numbers (from 0) of the lines to drop, of every text that has some."""
     parsed = stored(_parsed(docs, settings), "lines")
     families = _families(parsed)
-    spread = parsed.select("text_key", "line", F.explode("templates").alias("template"))
-    held = spread.select("template", "text_key").distinct()
+    spread = parsed.select("text_key", "line", "needed", F.explode("templates").alias("template"))
+    held = spread.select("template", "needed", "text_key").distinct()
     named = held.join(families, held["text_key"] == families["node"], "left")
-    spans = named.select("template", F.coalesce("root", "text_key").alias("family")).distinct().groupBy("template").count()
-    recurring = stored(spans.where(F.col("count") >= settings.min_families).select("template"))
+    spans = named.select("template", "needed", F.coalesce("root", "text_key").alias("family")).distinct()
+    recurring = stored(spans.groupBy("template", "needed").count().where("count >= needed").select("template"))
     return spread.join(recurring, "template").groupBy("text_key").agg(F.collect_set("line").alias("lines"))
 
 

@@ -74,3 +74,15 @@ def test_no_boilerplate_line_names_the_family_of_its_documents(spark):
     docs = spark.createDataFrame([(i, t, len(t), "x") for i, t in enumerate(texts)], SCHEMA)
     clean = {r.doc_id: r.text for r in line_templates.drop_recurring_lines(docs).collect()}
     assert clean == {i: t.split("\n")[0] for i, t in enumerate(texts)}
+
+
+def test_a_whole_passage_recurs_from_two_documents_on(spark):
+    rng = random.Random(9)
+    passage, = _lines(rng, 1, words=60)
+    short, = _lines(rng, 1)
+    copied = _lines(rng, 4, words=60)
+    texts = ["\n".join([*_lines(rng, 3, words=60), passage, short]) for _ in range(2)]
+    texts += ["\n".join([*copied, *_lines(rng, 1)]) for _ in range(3)]
+    docs = spark.createDataFrame([(i, t, len(t), "x") for i, t in enumerate(texts)], SCHEMA)
+    clean = {r.doc_id: r.text for r in line_templates.drop_recurring_lines(docs).collect()}
+    assert clean == {i: t.replace(passage + "\n", "") for i, t in enumerate(texts)}
