@@ -4,7 +4,9 @@ The fixed limits reject texts that are too short or repeat themselves. All
 other texts get a vector of transformed statistics. For each language and
 source, a minimum-covariance-determinant (MCD) estimate describes the half of
 the vectors that lies closest together, which junk cannot shift. A text whose
-Mahalanobis distance from that estimate is too large is rejected.
+Mahalanobis distance from that estimate is too large is rejected. Where a language
+has too few texts for an estimate, one over all languages judges them; as word
+length depends on the language, it is taken relative to the language's median.
 
 Everything runs as DataFrame expressions. The texts are read once; the MCD
 iterations read only the stored statistics.
@@ -29,8 +31,8 @@ class OutlierSettings:
     """How outliers are found.
 
     min_group: rows that a language and source need for an estimate of their own;
-    smaller sources of a language share one, and stay unjudged if even together
-    they have fewer rows.
+    smaller sources of a language share one, and if even together they have fewer
+    rows, the estimate over all languages judges them.
     steps: concentration steps of the MCD search.
     cutoff: largest squared distance that is kept. With four statistics, 60 is far
     outside what normal variation gives (chance under 1e-11).
@@ -166,18 +168,14 @@ def _pools(stats: DataFrame, settings: OutlierSettings) -> DataFrame:
     return sizes.select("lang", "source", F.when(F.col("count") >= settings.min_group, own).otherwise(shared).alias("pool"))
 
 
-def fit_outliers(stats: DataFrame, settings: OutlierSettings = OutlierSettings()) -> DataFrame:
-    """One row per language and source with its robust estimate; ``stats`` has lang, source and the counts.
+def _robust_estimate(rows: DataFrame, settings: OutlierSettings) -> DataFrame:
+    """Robust estimate of each lang and pool, and its number of ``rows``.
 
     The search starts from medians. Each concentration step keeps the half of a
     group that is closest to the current estimate and estimates anew from it,
     which never raises the covariance determinant. A last step uses all rows
     within normal distance.
     """
-    pools = stored(_pools(stats, settings))
-    keyed = pools.withColumnsRenamed({"lang": "_lang", "source": "_source"})
-    on = stats["lang"].eqNullSafe(keyed["_lang"]) & stats["source"].eqNullSafe(keyed["_source"])
-    rows = _vectors(stats.where(~F.col("base_failed"))).join(keyed, on).select("lang", "pool", *FEATURES)
     names = list(FEATURES)
     model = rows.groupBy("lang", "pool").agg(*(F.percentile_approx(a, 0.5).alias(f"m_{a}") for a in names))
     for i, a in enumerate(names):
@@ -190,8 +188,33 @@ def fit_outliers(stats: DataFrame, settings: OutlierSettings = OutlierSettings()
         if last:
             limit = F.greatest(limit, F.lit(_INNER_CHI2))
         model = _estimate(_with_model(near.drop(*(x for x in near.columns if x[:2] in ("m_", "l_", "z_"))), half), F.col("d2") <= limit)
-    sized = _with_model(model, half).where(F.col("rows") >= settings.min_group).drop("half", "rows")
-    return stored(_with_model(pools, sized).drop("pool"))
+    return _with_model(model, half).drop("half")
+
+
+def _shared_estimate(rows: DataFrame, pools: DataFrame, settings: OutlierSettings) -> DataFrame:
+    """The ``pools`` with the estimate over all languages, moved to the word length of their own."""
+    typical = stored(rows.groupBy("lang").agg(F.percentile_approx("word_length", 0.5).alias("typical")))
+    typical = typical.withColumnRenamed("lang", "_lang")
+    moved = rows.join(F.broadcast(typical), rows["lang"].eqNullSafe(typical["_lang"]))
+    moved = moved.withColumn("word_length", F.col("word_length") - F.col("typical"))
+    everything = moved.withColumns({"lang": F.lit(None).cast("string"), "pool": F.lit(0)}).select("lang", "pool", *FEATURES)
+    model = stored(_robust_estimate(everything, settings).drop("lang", "pool", "rows"))
+    found = pools.join(typical, pools["lang"].eqNullSafe(typical["_lang"])).crossJoin(F.broadcast(model))
+    return found.withColumn("m_word_length", F.col("m_word_length") + F.col("typical")).drop("_lang", "typical")
+
+
+def fit_outliers(stats: DataFrame, settings: OutlierSettings = OutlierSettings()) -> DataFrame:
+    """One row per language and source with its robust estimate; ``stats`` has lang, source and the counts."""
+    pools = stored(_pools(stats, settings))
+    keyed = pools.withColumnsRenamed({"lang": "_lang", "source": "_source"})
+    on = stats["lang"].eqNullSafe(keyed["_lang"]) & stats["source"].eqNullSafe(keyed["_source"])
+    rows = _vectors(stats.where(~F.col("base_failed"))).join(keyed, on).select("lang", "pool", *FEATURES)
+    sized = _robust_estimate(rows, settings).where(F.col("rows") >= settings.min_group).drop("rows")
+    own = stored(_with_model(pools, sized).drop("pool"))
+    small = own.where("m_word_length is null").select("lang", "source")
+    if small.isEmpty():
+        return own
+    return stored(own.where("m_word_length is not null").unionByName(_shared_estimate(rows, small, settings)))
 
 
 def judge(stats: DataFrame, model: DataFrame, settings: OutlierSettings = OutlierSettings()) -> DataFrame:

@@ -47,6 +47,17 @@ def test_counts_and_verdicts(spark):
         assert r.kept == (not failed and not (r.doc_id < 400 and r.doc_id % 40 == 7))
 
 
+def test_a_rare_language_is_judged_too(spark):
+    """Made-up texts: the rare language has longer words, and two of its texts are full of symbols."""
+    rng = random.Random(6)
+    words = ["".join(rng.choices("pqrstuvwxyz", k=rng.randint(8, 24))) for _ in range(3000)]
+    rare = [" ".join(rng.choices(words, k=rng.randint(80, 300))) for _ in range(20)]
+    rare[3], rare[11] = (" ".join(w + "###" for w in rare[i].split()) for i in (3, 11))
+    rows = _rows()[:400] + [(2000 + i, t, "xx", "rare", 1, "x") for i, t in enumerate(rare)]
+    got = quality_rules.document_verdicts(spark.createDataFrame(rows, SCHEMA)).where("doc_id >= 2000 and not kept")
+    assert {r.doc_id for r in got.collect()} == {2003, 2011}
+
+
 def test_filter_keeps_all_columns_of_good_rows(spark):
     docs = spark.createDataFrame(_rows(), SCHEMA)
     kept = quality_rules.keep_good(docs)
