@@ -122,10 +122,10 @@ class WordReader:
 
 def _gathered(parts: Iterator[tuple[np.ndarray, ...]]) -> Iterator[list[np.ndarray]]:
     """The same columns in longer parts."""
-    waiting, n = [], 0
+    waiting, n = [], 0  # n counts single values
     for part in parts:
         waiting.append(part)
-        n += len(part[0])
+        n += len(part[0]) * len(part)
         if n >= _KEYS_AT_ONCE:
             yield [np.concatenate(c) for c in zip(*waiting)]
             waiting, n = [], 0
@@ -140,13 +140,25 @@ def _batch(names: list[str], *columns: np.ndarray) -> pa.RecordBatch:
 def _word_counts(texts: DataFrame) -> DataFrame:
     """hash, lang, word and n of every word."""
 
+    names = ["hash", "lang", "word", "n"]
+
+    def merged(parts: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        sums = pa.Table.from_batches(parts).group_by(names[:3]).aggregate([("n", "sum")])
+        return sums.rename_columns(names).to_batches()
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts: list[pa.RecordBatch] = []
         for words, languages in WordReader()(batches):
             keys, at, n = np.unique(words.hashes, return_index=True, return_counts=True)
             spans = zip(words.start[at].tolist(), words.end[at].tolist())
             found = pa.array([words.letters[a:b] for a, b in spans], pa.binary()).cast(pa.string())
             columns = [pa.array(keys.view(np.int64)), languages.take(pa.array(words.row[at])), found, pa.array(n)]
-            yield pa.RecordBatch.from_arrays(columns, ["hash", "lang", "word", "n"])
+            parts.append(pa.RecordBatch.from_arrays(columns, names))
+            if sum(len(p) for p in parts) > _KEYS_AT_ONCE // 4:
+                yield from merged(parts)
+                parts = []
+        if parts:
+            yield from merged(parts)
 
     counted = texts.mapInArrow(count, "hash long, lang string, word string, n long")
     return counted.groupBy("hash", "lang", "word").agg(F.sum("n").alias("n"))
@@ -178,6 +190,8 @@ class PhraseTrie:
         self._words = np.unique(phrases[phrases != 0])
         number = np.searchsorted(self._words, phrases) + 1  # from 1
         self._base, self._check = np.zeros(0, np.int32), np.full(_LETTERS, -1, np.int32)
+        self._claim = np.zeros(0, np.int32)  # who last wanted a place
+        self._room(2 * len(phrases))
         self.state = np.zeros(len(phrases), np.int64)
         for word in range(3):
             for shift in (_LETTER_BITS, 0):
@@ -185,33 +199,46 @@ class PhraseTrie:
                 letter = number[at, word] >> shift & _LETTERS - 1
                 step, of = np.unique(self.state[at] << _LETTER_BITS | letter, return_inverse=True)
                 self.state[at] = self._place(step >> _LETTER_BITS, step & _LETTERS - 1)[of]
-        self._room(len(self._check))
+        used = int(np.flatnonzero(self._check >= 0).max(initial=0)) + 1 + _LETTERS
+        self._base, self._check, self._claim = self._base[:used].copy(), np.pad(self._check, (0, _LETTERS), constant_values=-1)[:used], None
 
     def _room(self, size: int) -> None:
         """Makes both arrays long enough for any letter after a state below ``size``."""
-        self._check = np.pad(self._check, (0, max(0, size + _LETTERS - len(self._check))), constant_values=-1)
-        self._base = np.pad(self._base, (0, max(0, len(self._check) - len(self._base))))
+        more = max(0, size + _LETTERS - len(self._check))
+        self._check = np.pad(self._check, (0, more), constant_values=-1)
+        self._base, self._claim = (np.pad(x, (0, len(self._check) - len(x))) for x in (self._base, self._claim))
 
     def _place(self, parent: np.ndarray, letter: np.ndarray) -> np.ndarray:
         """New states for letters after states, sorted by state.
 
-        States with many letters come first, each where all its letters find room;
-        those with one letter fill the gaps.
+        States with many letters come first. All states of about the same number of
+        letters try places at random together; where two want one place, one tries
+        again. States with a single letter fill the gaps.
         """
         first = np.flatnonzero(np.diff(parent, prepend=-1))
         count = np.diff(np.append(first, len(parent)))
         base = np.zeros(len(first), np.int64)
-        begin, shifts = _LETTERS, np.arange(64)[:, None]
-        for i in np.argsort(-count, kind="stable")[: (count > 1).sum()].tolist():
-            own = letter[first[i] : first[i] + count[i]] - letter[first[i]]
-            while True:
-                self._room(begin + 64 + _LETTERS)
-                fits = (self._check[begin + shifts + own] < 0).all(1)
-                if fits.any():
-                    break
-                begin += 64
-            base[i] = begin + int(fits.argmax()) - letter[first[i]]
-            self._check[base[i] + letter[first[i]] + own] = parent[first[i]]
+        rng = np.random.default_rng(len(parent))
+        most = int(count.max(initial=0))
+        while most > 1:
+            least = max(2, most // 2)
+            open_states = np.flatnonzero((count >= least) & (count <= most))
+            while len(open_states):
+                n = count[open_states]
+                begin = np.cumsum(n) - n
+                own = letter[np.repeat(first[open_states] - begin, n) + np.arange(n.sum())]
+                chosen = rng.integers(0, len(self._check) - _LETTERS, len(open_states))
+                places = np.repeat(chosen, n) + own
+                owner = np.repeat(np.arange(len(open_states)), n)
+                self._claim[places] = owner
+                fits = np.logical_and.reduceat((self._check[places] < 0) & (self._claim[places] == owner) & (places >= _LETTERS), begin)
+                base[open_states[fits]] = chosen[fits]
+                taken = np.repeat(fits, n)
+                self._check[places[taken]] = np.repeat(parent[first[open_states]], n)[taken]
+                if 8 * fits.sum() < len(fits):
+                    self._room(len(self._check) + int(n.sum()) // 4)
+                open_states = open_states[~fits]
+            most = least - 1
         single = np.flatnonzero(count == 1)
         self._room(len(self._check) + len(single))
         gaps = np.flatnonzero(self._check[_LETTERS:] < 0)[: len(single)] + _LETTERS
@@ -297,9 +324,12 @@ def _candidates(texts: DataFrame, words: DataFrame, least: int) -> tuple[DataFra
     names = ["key", "a", "b", "c", "ab", "bc"]
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(0, np.uint64)
         for columns in _gathered(phrases(words) for words, _ in WordReader()(batches)):
-            first = np.unique(columns[0], return_index=True)[1]
-            yield _batch(names, *(c[first] for c in columns))
+            keys, first = np.unique(columns[0], return_index=True)
+            new = ~np.isin(keys, seen, assume_unique=True)
+            seen = np.concatenate([seen, keys[new]])
+            yield _batch(names, *(c[first[new]] for c in columns))
 
     found = texts.mapInArrow(collect, ", ".join(f"{c} long" for c in names)).distinct()
     return stored(found, "candidates"), pairs_at
