@@ -16,9 +16,11 @@ from inspectra.operators import (
     analyses,
     cleaning,
     feed,
+    followup,
     history,
     linkage,
     models,
+    odds,
     ordering,
     profiling,
     quality,
@@ -26,8 +28,9 @@ from inspectra.operators import (
     shrinkage,
     sketches,
     stats,
+    upkeep,
 )
-from inspectra.plans import pipeline
+from inspectra.plans import pipeline, views
 from inspectra.plans.feed_merge import FeedMergedTable
 from inspectra.session import fresh_path
 from inspectra.sources import csv_io, csv_lines, ingest
@@ -369,6 +372,45 @@ def assign_row_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.with_row_ids(cleaned_violations(spark, data_dir))
 
 
+# ---- what happens later ------------------------------------------------------------------------
+
+
+def repeat_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long cohort establishments go without repeating a first critical violation, per borough."""
+    return followup.repeat_survival(cleaned_violations(spark, data_dir))
+
+
+def site_predecessors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Establishments that took over an earlier one's site, with the critical codes both were cited for."""
+    return followup.site_predecessors(cleaned_violations(spark, data_dir), read_export(spark, data_dir))
+
+
+def repeat_odds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which traits go with a repeat, the number of inspections accounted for."""
+    return odds.repeat_odds(odds.repeat_observations(cleaned_violations(spark, data_dir), read_export(spark, data_dir)))
+
+
+def geography_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each establishment was at any time."""
+    return followup.geography_periods(cleaned_violations(spark, data_dir))
+
+
+def codes_cited_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of codes found at the same inspections."""
+    return followup.codes_cited_together(cleaned_violations(spark, data_dir))
+
+
+def recovery_by_borough_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many cohort establishments later pass an inspection, answered in SQL over the named views."""
+    views.register_views(spark, data_dir, "study_", cleaned_violations(spark, data_dir))
+    return spark.sql(views.RECOVERY_BY_BOROUGH_YEAR.format(prefix="study_"))
+
+
+def reinspection_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether scores improve from an initial inspection to its re-inspection."""
+    return followup.reinspection_change(read_export(spark, data_dir))
+
+
 # ---- quality -----------------------------------------------------------------------------------
 
 
@@ -474,6 +516,16 @@ def apply_feed_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.current()
 
 
+def merge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row keys of the cleaned violations that the feed adds, changes or removes."""
+    return upkeep.merge_changes(cleaned_violations(spark, data_dir), read_feed(spark, data_dir))
+
+
+def rates_after_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rate before and after the feed."""
+    return upkeep.rates_after_feed(cleaned_violations(spark, data_dir), read_feed(spark, data_dir))
+
+
 def feed_applied_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events applied, superseded and rejected by each daily merge of the feed."""
     return feed.applied_versions(read_feed(spark, data_dir))

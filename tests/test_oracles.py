@@ -6,6 +6,7 @@ from inspectra.operators import (
     analyses_sql,
     cleaning_sql,
     feed_sql,
+    followup_sql,
     history_sql,
     ordering_sql,
     profiling_sql,
@@ -89,6 +90,14 @@ CASES = {
     "repeat_category_shares": analyses_sql.REPEAT_CATEGORY_SHARES_SQL,
     "grade_cohort_rates": analyses_sql.GRADE_COHORT_RATES_SQL,
     "inspection_type_outcomes": analyses_sql.FIRST_INSPECTION_TYPE_RATES_SQL,
+    "repeat_survival": followup_sql.REPEAT_SURVIVAL_SQL,
+    "site_predecessors": followup_sql.SITE_PREDECESSORS_SQL,
+    "rates_after_feed": followup_sql.RATES_AFTER_FEED_SQL,
+    "merge_changes": followup_sql.MERGE_CHANGES_SQL,
+    "geography_periods": followup_sql.GEOGRAPHY_PERIODS_SQL,
+    "codes_cited_together": followup_sql.CODES_CITED_TOGETHER_SQL,
+    "recovery_by_borough_year": followup_sql.RECOVERY_BY_BOROUGH_YEAR_SQL,
+    "reinspection_change": followup_sql.REINSPECTION_CHANGE_SQL,
 }
 
 
