@@ -9,9 +9,10 @@ threshold are dropped, all others are compared on their full sets.
 
 Documents with the same set count as one. Within a bucket every set is first
 compared with one other set, its hub. New hubs follow until a round adds under one
-percent of the links, which joins most copies of a group in a few rounds. Only sets of a bucket
-that are still in different components then meet each other, so a group of many copies never lists all its pairs, and no link
-between two components is left out.
+percent of the links, which joins most copies of a group in a few rounds. Sets of a
+bucket that are still in different components are then divided by the shingles in which
+they differ from a hub: two linked sets share a good part of these. So a group of many
+copies never lists all its pairs, and no link between two components is left out.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -32,6 +33,7 @@ from inspectra.llm.tables import read_table, stored
 _BASE = 1.001  # ratio of neighbouring register values
 _HASH_BYTES = 5  # of each shingle, kept to compare full sets
 _ITEMS_AT_ONCE = 1 << 18  # shingles of the pairs that are compared together
+_FEW = 8  # sets of a group that are all compared with each other
 
 
 @dataclass(frozen=True)
@@ -166,6 +168,12 @@ def _sets(docs: DataFrame, wanted: DataFrame, settings: NearDuplicateSettings) -
     return rows.mapInArrow(build, "s long, n long, r binary, items binary").dropDuplicates(["s"])
 
 
+def _numbers(items: bytes) -> np.ndarray:
+    wide = np.zeros((len(items) // _HASH_BYTES, 8), np.uint8)
+    wide[:, :_HASH_BYTES] = np.frombuffer(items, np.uint8).reshape(-1, _HASH_BYTES)
+    return wide.view("<i8").ravel()
+
+
 def common_items(a: pa.Array, b: pa.Array) -> np.ndarray:
     """How many shingles the sets a[i] and b[i] share, for every i.
 
@@ -173,11 +181,8 @@ def common_items(a: pa.Array, b: pa.Array) -> np.ndarray:
     """
 
     def numbered(sets: pa.Array) -> np.ndarray:
-        raw = np.frombuffer(b"".join(sets.to_pylist()), np.uint8).reshape(-1, _HASH_BYTES)
-        wide = np.zeros((len(raw), 8), np.uint8)
-        wide[:, :_HASH_BYTES] = raw
         sizes = pc.binary_length(sets).to_numpy() // _HASH_BYTES
-        return wide.view("<i8").ravel() | np.repeat(np.arange(len(sets)) << 8 * _HASH_BYTES, sizes)
+        return _numbers(b"".join(sets.to_pylist())) | np.repeat(np.arange(len(sets)) << 8 * _HASH_BYTES, sizes)
 
     both = np.sort(np.concatenate([numbered(a), numbered(b)]))
     return np.bincount(both[1:][both[1:] == both[:-1]] >> 8 * _HASH_BYTES, minlength=len(a))
@@ -218,37 +223,97 @@ def _groups(docs: DataFrame, sketched: DataFrame, settings: NearDuplicateSetting
     width = 2 * settings.rows
     keys = [F.xxhash64(F.lit(i), F.substring("_registers", i * width + 1, width)) for i in range(settings.bands)]
     spread = distinct.select(F.col("_set").alias("s"), F.explode(F.array(*keys)).alias("key"))
-    shared = spread.groupBy("key").agg(F.count("*").alias("rows")).where("rows > 1").select("key")
+    shared = spread.groupBy("key").agg(F.count("*").alias("rows")).where("rows > 1")
     buckets = stored(spread.join(shared, "key"), "buckets")
     wanted = distinct.join(buckets.select(F.col("s").alias("_set")).distinct(), "_set", "left_semi")
     sets = stored(_sets(docs, wanted, settings), "sets")
 
-    links = None
-    roots = docs.sparkSession.createDataFrame([], "node long, root long")
+    # Sets in many large buckets lie at the middle of their groups and make the best hubs.
+    weight = buckets.groupBy("s").agg(F.sum("rows").alias("weight"))
+    roots = stored(weight.select("s", F.col("s").alias("root"), "weight"), "roots")
+    groups = buckets.select("key", "s")
     step, total, more = 0, 0, True
-    while more is not None:
-        labelled = buckets.join(roots, buckets["s"] == roots["node"], "left").select("key", "s", F.coalesce("root", "s").alias("root"))
-        mixed = labelled.groupBy("key").agg(
-            F.min_by(F.struct("s", "root"), F.xxhash64("s", F.lit(step))).alias("hub"),
-            (F.min("root") != F.max("root")).alias("open"),
-        )
-        labelled = labelled.join(mixed.where("open"), "key")
-        if more:
-            met = labelled.where("root != hub.root").groupBy(F.col("s").alias("a"), F.col("hub.s").alias("b")).count()
-            pairs = met.select("a", "b")
-            if not step:  # most copies need but one hub: the one they share most bands with
-                pairs = met.groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b"))
-        else:
-            other = labelled.select("key", F.col("s").alias("b"), F.col("root").alias("root_b"))
-            pairs = labelled.join(other, "key").where("root < root_b").select(F.col("s").alias("a"), "b").distinct()
-        found = stored(_links(pairs, sets, settings), "links")
-        new = found.count()
-        if new:
-            links = found if links is None else links.union(found)
-            roots = stored(components(links), "roots")
-            total += new
-        step, more = step + 1, (100 * new > total if more else None)
-    return roots
+    while more:
+        members = _open_members(groups, roots, step)
+        met = members.where("root != hub.root").groupBy(F.col("s").alias("a"), F.col("hub.s").alias("b")).count()
+        pairs = met.select("a", "b")
+        if not step:  # most copies need but one hub: the one they share most bands with
+            pairs = met.groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b"))
+        new, roots = _join_groups(_links(pairs, sets, settings), roots)
+        step, total = step + 1, total + new
+        more = 100 * new > total
+    members = stored(_open_members(groups, roots, 0), "members")
+    few = members.where(F.col("n") <= _FEW)
+    other = few.select("key", F.col("s").alias("b"), F.col("root").alias("root_b"))
+    pairs = few.join(other, "key").where("root < root_b").select(F.col("s").alias("a"), "b")
+    many = members.where(F.col("n") > _FEW)
+    to_hub = many.where("root != hub.root").select(F.col("s").alias("a"), F.col("hub.s").alias("b"))
+    roots = _join_groups(_links(pairs.union(to_hub).distinct(), sets, settings), roots)[1]
+    met = many.select("hub.s", F.col("s").alias("b")).toDF("h", "s").distinct()
+    roots = _join_groups(_links(_by_differences(met, roots, sets, settings), sets, settings), roots)[1]
+    return roots.select(F.col("s").alias("node"), "root")
+
+
+def _open_members(groups: DataFrame, roots: DataFrame, step: int) -> DataFrame:
+    """key, s, root, number n of sets and hub of the groups whose sets are not yet of one component."""
+    labelled = groups.join(roots, "s")
+    order = F.struct("weight", "s") if not step else F.xxhash64("s", F.lit(step))
+    mixed = labelled.groupBy("key").agg(
+        F.max_by(F.struct("s", "root"), order).alias("hub"),
+        F.count("*").alias("n"),
+        (F.min("root") != F.max("root")).alias("open"),
+    )
+    return labelled.join(mixed.where("open"), "key").select("key", "s", "root", "n", "hub")
+
+
+def _join_groups(links: DataFrame, roots: DataFrame) -> tuple[int, DataFrame]:
+    """Number of links, and the roots after joining the groups of both ends of each link."""
+    found = stored(links, "links")
+    n = found.count()
+    if not n:
+        return n, roots
+    ends = [roots.select(F.col("s").alias(x), F.col("root").alias(f"root_{x}")) for x in "ab"]
+    between = found.join(ends[0], "a").join(ends[1], "b").select(F.col("root_a").alias("a"), F.col("root_b").alias("b"))
+    joined = components(between).select(F.col("node").alias("root"), F.col("root").alias("least"))
+    return n, stored(roots.join(joined, "root", "left").select("s", F.coalesce("least", "root").alias("root"), "weight"), "roots")
+
+
+def _by_differences(members: DataFrame, roots: DataFrame, sets: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
+    """Pairs (a, b) among which are all links still missing between sets s that met the same hub h.
+
+    Let t be the least similarity, a a set that is not linked with its hub, and b one
+    that is linked with a. Then a shares more than t / (1 + t) of the shingles in which
+    b differs from the hub. So b asks for as many of its differences, the rarest ones, as
+    are sure to include a shared one, and every a answers for all of its own. Of two
+    linked sets of different components, one at least is not linked with the hub.
+    Few sets have the same rare differences, so few pairs are left.
+    """
+    own = roots.select("s", "root")
+    hubs = roots.select(F.col("s").alias("h"), F.col("root").alias("root_h"))
+    apart = members.join(own, "s").join(hubs, "h").select("h", "s", (F.col("root") != F.col("root_h")).alias("apart"))
+    left = apart.where("apart").select("h").distinct()
+    items = sets.select("s", "items")
+    both = apart.join(left, "h", "left_semi").join(items, "s").join(items.toDF("h", "items_h"), "h").select("h", "s", "apart", "items", "items_h")
+
+    def differ(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(0, batch.num_rows, 256):
+                part = batch.slice(i, 256)
+                found = [np.setxor1d(_numbers(a.as_py()), _numbers(b.as_py()), True) for a, b in zip(part.column(3), part.column(4))]
+                at = pa.array(np.repeat(np.arange(len(found)), [len(x) for x in found]))
+                columns = [part.column(c).take(at) for c in range(3)]
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(np.concatenate(found))], ["h", "s", "apart", "e"])
+
+    rows = both.mapInArrow(differ, "h long, s long, apart boolean, e long")
+    common = rows.withColumn("sets", F.count("*").over(Window.partitionBy("h", "e")))
+    own_rows = Window.partitionBy("h", "s")
+    size = F.count("*").over(own_rows)
+    sure = size - F.floor(size * settings.percent / (100 + settings.percent))
+    ranked = common.withColumn("asks", F.row_number().over(own_rows.orderBy("sets", "e")) <= sure)
+    shared = ranked.where("sets > 1").join(own, "s")
+    asking = shared.where("asks").select("h", "e", F.col("s").alias("b"), F.col("root").alias("root_b"))
+    answering = shared.where("apart").select("h", "e", F.col("s").alias("a"), "root")
+    return answering.join(asking, ["h", "e"]).where("root != root_b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def group_documents(docs: DataFrame, settings: NearDuplicateSettings = NearDuplicateSettings()) -> DataFrame:
@@ -274,16 +339,17 @@ def keep_one_per_group(docs: DataFrame, settings: NearDuplicateSettings = NearDu
 
     Rows without words are no copies and all stay.
     """
-    narrow = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
+    text, row_key = docs["text"], F.xxhash64("doc_id", "text")
+    narrow = docs.select(docs["doc_id"], F.xxhash64(text).alias("text_key"), row_key.alias("row_key"), text)
     sketched = stored(sketch_documents(narrow, settings).drop("text"), "sketches")
     roots = _groups(docs, sketched, settings)
-    rows = sketched.where("_set is not null").select("doc_id", "_set").join(roots, F.col("_set") == F.col("node"), "left")
-    by_group = rows.groupBy(F.coalesce("root", "_set")).agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_set")).alias("first"))
-    first = by_group.select(F.col("first.doc_id").alias("_id"), F.col("first._set").alias("_first"))
-    whole = sketch_documents(docs, settings)
-    on = (whole["_set"] == first["_first"]) & whole["doc_id"].eqNullSafe(first["_id"])
-    chosen = whole.join(first, on, "left_semi").dropDuplicates(["_set"])
-    return chosen.union(whole.where("_set is null")).select(*docs.columns)
+    rows = sketched.where("_set is not null").join(roots, F.col("_set") == F.col("node"), "left")
+    least = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("first")
+    first = rows.groupBy(F.coalesce("root", "_set")).agg(least).select(F.col("first.row_key").alias("row_key"))
+    whole = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"), row_key.alias("row_key"))
+    chosen = whole.join(first, "row_key", "left_semi").dropDuplicates(["row_key"]).select("row")
+    wordless = ~F.coalesce(F.col("row.text").rlike("[^\\x20\\x09-\\x0D]"), F.lit(False))
+    return chosen.union(whole.where(wordless).select("row")).select("row.*")
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

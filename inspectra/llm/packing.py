@@ -139,10 +139,12 @@ def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY, wit
     as empty. Only documents over the capacity are cut: all their pieces have full
     length except the first, which may be shorter. One row per piece: doc_id, piece,
     start, length, ids_crc32, and with ``with_ids`` the ids as little-endian unsigned
-    32-bit integers. ``vocabulary`` is the path of a file of ranks.
+    integers, of 16 bits if that is enough for the vocabulary and of 32 if not. ``vocabulary`` is the path of a file of ranks.
     """
     with open(vocabulary, "rb") as file:
-        content = docs.sparkSession.sparkContext.broadcast(file.read())
+        ranks = file.read()
+    id_type = "<u2" if ranks.count(b"\n") < 1 << 16 else "<u4"
+    content = docs.sparkSession.sparkContext.broadcast(ranks)
     end = END_OF_TEXT.to_bytes(4, "little")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,7 +158,8 @@ def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY, wit
                 starts = [0, *range(n % capacity or capacity, n, capacity)]
                 for piece, (a, b) in enumerate(zip(starts, [*starts[1:], n])):
                     part = ids[4 * a : 4 * b]
-                    rows.append((doc_id, piece, a, b - a, zlib.crc32(part), part if with_ids else None))
+                    kept = np.frombuffer(part, "<u4").astype(id_type).tobytes() if with_ids else None
+                    rows.append((doc_id, piece, a, b - a, zlib.crc32(part), kept))
             columns = list(zip(*rows)) or [[]] * 6
             kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()][: 5 + with_ids]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
@@ -166,10 +169,16 @@ def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY, wit
     return docs.select(docs["doc_id"].cast("long"), docs["text"]).mapInArrow(cut, schema)
 
 
+def _wide_ids(batch: pa.RecordBatch) -> pa.Array:
+    """The ids of each piece in 32 bits."""
+    sizes = zip(batch.column("ids").to_pylist(), batch.column("length").to_pylist())
+    return pa.array([ids if len(ids) == 4 * n else np.frombuffer(ids, "<u2").astype("<u4").tobytes() for ids, n in sizes], pa.binary())
+
+
 def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Adds ``sequence_id`` and ``offset`` to pieces of at most ``capacity`` tokens.
 
-    Offsets leave no gap. The pieces of one length are numbered by hash bucket, so
+    Offsets leave no gap. If the pieces carry their ids, these come out in 32 bits. The pieces of one length are numbered by hash bucket, so
     a length that many pieces share is spread over tasks. An empty table stays empty.
     """
     pieces = stored(pieces)
@@ -187,7 +196,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = places.value(batch.column("length").to_numpy(), batch.column("_rank").to_numpy())
-            own = [batch.column(c) for c in names]
+            own = [_wide_ids(batch) if c == "ids" else batch.column(c) for c in names]
             yield pa.RecordBatch.from_arrays([*own, *map(pa.array, found)], [*names, "sequence_id", "offset"])
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)

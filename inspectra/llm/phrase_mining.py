@@ -31,7 +31,8 @@ _LETTER_BITS = 11  # a word of a trie is written as two letters
 _LETTERS = 1 << _LETTER_BITS
 _BITMAP_BITS = 27
 _BITS_PER_PART = 32_768  # of the bitmaps that Spark builds
-_BYTES_AT_ONCE = 1 << 21
+_BYTES_AT_ONCE = 1 << 20
+_ROWS_OUT = 1 << 16
 _KEYS_AT_ONCE = 1 << 22
 _BREAK = re.compile(rb"[.,;:!?\x0A-\x0D]")
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -133,8 +134,10 @@ def _gathered(parts: Iterator[tuple[np.ndarray, ...]]) -> Iterator[list[np.ndarr
         yield [np.concatenate(c) for c in zip(*waiting)]
 
 
-def _batch(names: list[str], *columns: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(c.view(np.int64)) for c in columns], names)
+def _batches(names: list[str], *columns: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The columns in batches small enough for the JVM to hold many of them."""
+    whole = pa.table([pa.array(c.view(np.int64)) for c in columns], names)
+    return iter(whole.to_batches(max_chunksize=_ROWS_OUT))
 
 
 def _word_counts(texts: DataFrame) -> DataFrame:
@@ -144,7 +147,7 @@ def _word_counts(texts: DataFrame) -> DataFrame:
 
     def merged(parts: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
         sums = pa.Table.from_batches(parts).group_by(names[:3]).aggregate([("n", "sum")])
-        return sums.rename_columns(names).to_batches()
+        return sums.rename_columns(names).to_batches(max_chunksize=_ROWS_OUT)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts: list[pa.RecordBatch] = []
@@ -278,7 +281,7 @@ def _may_be_frequent(texts: DataFrame, keys: Callable[[Words], np.ndarray], leas
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for (found,) in _gathered((keys(words),) for words, _ in WordReader()(batches)):
-            yield _batch(["key", "n"], *np.unique(found, return_counts=True))
+            yield from _batches(["key", "n"], *np.unique(found, return_counts=True))
 
     sums = texts.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
     return KeyBitmap(sums.where(F.col("n") >= least))
@@ -329,7 +332,7 @@ def _candidates(texts: DataFrame, words: DataFrame, least: int) -> tuple[DataFra
             keys, first = np.unique(columns[0], return_index=True)
             new = ~np.isin(keys, seen, assume_unique=True)
             seen = np.concatenate([seen, keys[new]])
-            yield _batch(names, *(c[first[new]] for c in columns))
+            yield from _batches(names, *(c[first[new]] for c in columns))
 
     found = texts.mapInArrow(collect, ", ".join(f"{c} long" for c in names)).distinct()
     return stored(found, "candidates"), pairs_at
@@ -349,7 +352,7 @@ def _counted(texts: DataFrame, candidates: DataFrame, begins: Callable[[Words],
             total = sum(automaton.counts(words, begins(words)) for words, _ in WordReader()(batches))
             if isinstance(total, np.ndarray):
                 n = total[automaton.state]
-                yield _batch(["key", "n"], keys[n > 0], n[n > 0])
+                yield from _batches(["key", "n"], keys[n > 0], n[n > 0])
 
         return texts.mapInArrow(count, "key long, n long")
 

@@ -119,10 +119,10 @@ def fit_linear(features: np.ndarray, label: np.ndarray, count: np.ndarray, penal
     return weights
 
 
-def learn_stems(labelled: DataFrame, settings: ToxicitySettings) -> dict[str, float]:
+def learn_stems(texts: DataFrame, rate: float, settings: ToxicitySettings) -> dict[str, float]:
     """Stems that tell toxic texts (columns text, toxic) from others, with the share of their texts that is toxic.
 
-    Equal texts count once.
+    A stem is the beginning of a word, or a whole short word. ``rate`` is the share of all texts that is toxic.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -138,19 +138,18 @@ def learn_stems(labelled: DataFrame, settings: ToxicitySettings) -> dict[str, fl
         for batch in batches:
             for text, toxic in zip(batch.column(0), batch.column(1).to_pylist()):
                 words = set(_WORD.findall(text.as_py().lower()))
-                counts[toxic].update({w[:n] for w in words for n in _STEM_LENGTHS if len(w) >= n})
+                short = {w for w in words if len(w) < _STEM_LENGTHS[0]}
+                counts[toxic].update(short.union(w[:n] for w in words for n in _STEM_LENGTHS if len(w) >= n))
                 if len(counts[0]) + len(counts[1]) > 1_000_000:
                     yield flush()
         yield flush()
 
-    texts = labelled.where("text is not null").dropDuplicates(["text"])
-    counted = texts.select("text", F.col("toxic").cast("int")).mapInArrow(count, "stem string, toxic long, other long")
+    counted = texts.select("text", "toxic").mapInArrow(count, "stem string, toxic long, other long")
     sums = counted.groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
-    rate = texts.agg(F.avg("toxic")).first()[0] or 0.5
     texts_with = F.col("toxic") + F.col("other")
     excess = (F.col("toxic") - rate * texts_with) / F.sqrt(rate * (1 - rate) * texts_with)
     clear = (excess >= settings.min_excess) & (F.col("toxic") >= settings.min_share * texts_with)
-    best = sums.where(clear).orderBy(F.desc("toxic"), "stem").limit(settings.max_stems)
+    best = sums.where(clear).orderBy(F.desc(excess), "stem").limit(settings.max_stems)
     return {r.stem: r.toxic / (r.toxic + r.other) for r in best.collect()}
 
 
@@ -164,8 +163,13 @@ def score_documents(docs: DataFrame, labels: DataFrame, settings: ToxicitySettin
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(True))
     known = labels.where("toxic in (0, 1)").groupBy(F.col("doc_id").alias("_id")).agg(F.max("toxic").alias("toxic"))
     narrow = docs.select(F.col("doc_id").cast("long").alias("doc_id"), held_out.alias("held_out"), "text")
-    learned = narrow.where("not held_out").join(known, F.col("doc_id") == F.col("_id"))
-    stems = dict.fromkeys(INSULTS, 1.0) | learn_stems(learned, settings)
+    to_learn = narrow.where("not held_out and text is not null").withColumn("key", F.xxhash64("text"))
+    # Equal texts count once. They are found by their hashes, so the texts themselves are shuffled only once.
+    one = to_learn.select("doc_id", "key").join(known, F.col("doc_id") == F.col("_id")).groupBy("key")
+    one = stored(one.agg(F.min_by(F.struct("doc_id", "toxic"), "doc_id").alias("x")).select("key", "x.*"), "labelled")
+    rate = one.agg(F.avg("toxic")).first()[0] or 0.5
+    learned = to_learn.join(one, ["doc_id", "key"]).select("text", F.col("toxic").cast("int").alias("toxic"))
+    stems = dict.fromkeys(INSULTS, 1.0) | learn_stems(learned, rate, settings)
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lexicon = Lexicon(stems, settings.voters)

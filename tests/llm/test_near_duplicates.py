@@ -63,3 +63,21 @@ def test_one_row_per_group_stays(spark):
     assert kept.schema.simpleString() == docs.schema.simpleString()
     assert sorted(r.doc_id for r in kept.collect()) == sorted({least for _, _, least in _groups(rows, 5)})
     assert near_duplicates.keep_one_per_group(docs.limit(0)).count() == 0
+
+
+def test_no_link_is_lost_among_near_misses(spark, monkeypatch):
+    """Most copies differ too much from each other, so links must be found by what the copies have in common."""
+    monkeypatch.setattr(near_duplicates, "_FEW", 2)
+    rng = random.Random(9)
+    words = [f"w{i}" for i in range(500)]
+    texts = [rng.choices(words, k=100)]
+    while len(texts) < 260:
+        copy = list(texts[0] if rng.random() < 0.7 else rng.choice(texts))
+        for _ in range(rng.randint(2, 9)):
+            copy[rng.randrange(100)] = rng.choice(words)
+        texts.append(copy)
+    rows = [(i, " ".join(t), None, None) for i, t in enumerate(texts)]
+    got = near_duplicates.group_documents(spark.createDataFrame(rows, SCHEMA), NearDuplicateSettings(words=2)).collect()
+    want = _groups(rows, 2)
+    assert 20 < len({least for _, _, least in want}) < 240
+    assert Counter((r.doc_id, r.n_shingles, r.component_id) for r in got) == want
