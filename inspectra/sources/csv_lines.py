@@ -19,7 +19,7 @@ from inspectra import schema as S
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _PLAIN = r'[^",]*+'
 _FIELD = f"(?:{_QUOTED}|{_PLAIN})"
-_LINE = f"^{_FIELD}(?:,{_FIELD})*+$"
+_LINE = f"^{_FIELD}(?:,{_FIELD})*+\\z"
 
 BOM = "\ufeff"  # byte-order mark some exports start with
 
