@@ -320,11 +320,8 @@ def _candidates(texts: DataFrame, words: DataFrame, least: int) -> tuple[DataFra
         key, three = triples(words)
         right = frequent_triples.value.holds(key)
         key, three = key[right], three[right]
-        none = np.zeros(len(two), np.uint64)
-        pairs = (keys[two], h[two], h[two + 1], none, none, none)
-        return tuple(map(np.concatenate, zip(pairs, (key, h[three], h[three + 1], h[three + 2], keys[three], keys[three + 1]))))
-
-    names = ["key", "a", "b", "c", "ab", "bc"]
+        pairs = (keys[two], h[two], h[two + 1], np.zeros(len(two), np.uint64))
+        return tuple(map(np.concatenate, zip(pairs, (key, h[three], h[three + 1], h[three + 2]))))
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(0, np.uint64)
@@ -332,10 +329,17 @@ def _candidates(texts: DataFrame, words: DataFrame, least: int) -> tuple[DataFra
             keys, first = np.unique(columns[0], return_index=True)
             new = ~np.isin(keys, seen, assume_unique=True)
             seen = np.concatenate([seen, keys[new]])
-            yield from _batches(names, *(c[first[new]] for c in columns))
+            yield from _batches(["a", "b", "c"], *(c[first[new]] for c in columns[1:]))
+
+    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            a, b, c = (x.to_numpy().view(np.uint64) for x in batch.columns)
+            ab, bc, three = _joined(a, b), _joined(b, c), c != 0
+            key = np.where(three, _joined(ab, c), ab)
+            yield from _batches(["key", "a", "b", "c", "ab", "bc"], key, a, b, c, ab * three, bc * three)
 
-    found = texts.mapInArrow(collect, ", ".join(f"{c} long" for c in names)).distinct()
-    return stored(found, "candidates"), pairs_at
+    found = texts.mapInArrow(collect, "a long, b long, c long").distinct()
+    return stored(found.mapInArrow(keyed, "key long, a long, b long, c long, ab long, bc long"), "candidates"), pairs_at
 
 
 def _counted(texts: DataFrame, candidates: DataFrame, begins: Callable[[Words], np.ndarray]) -> DataFrame:
