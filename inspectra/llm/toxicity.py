@@ -168,7 +168,7 @@ def score_documents(docs: DataFrame, labels: DataFrame, settings: ToxicitySettin
     one = to_learn.select("doc_id", "key").join(known, F.col("doc_id") == F.col("_id")).groupBy("key")
     one = stored(one.agg(F.min_by(F.struct("doc_id", "toxic"), "doc_id").alias("x")).select("key", "x.*"), "labelled")
     rate = one.agg(F.avg("toxic")).first()[0] or 0.5
-    learned = to_learn.join(one, ["doc_id", "key"]).select("text", F.col("toxic").cast("int").alias("toxic"))
+    learned = to_learn.join(one.hint("merge"), ["doc_id", "key"]).select("text", F.col("toxic").cast("int").alias("toxic"))
     stems = dict.fromkeys(INSULTS, 1.0) | learn_stems(learned, rate, settings)
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
