@@ -1,16 +1,20 @@
 """Line deduplication by a tree of line templates.
 
 Lines are parsed to a fixed depth, as log parsers do: by their number of words,
-then by their leading words. Words that hold a digit are variable fields. Of longer
-lines one third after the leading words may vary as well, which finds "Posted by
-<name> on <day>" without knowing names. A template that recurs across documents
-is boilerplate, and its lines are dropped.
+then by their leading words. Words that hold a digit are variable fields. Below the
+leading words similar lines share a template: of longer lines one third may vary,
+of short ones the words with a capital, so "Posted by Ann Lee" and "Posted by Bo Ray"
+meet. A template that recurs across documents is boilerplate, and its lines are dropped.
 
 Copies of a document repeat all its lines, which says nothing about a single line.
 Texts that share half of their passages of 16 bytes or more are therefore joined to one
 family, and a template must recur across families. However many copies a family
 has, it counts once. Short lines may meet by chance in a few documents; a whole
-passage does not, so two families are enough for it.
+passage does not, so two families are enough for it. A passage may say something,
+though, so the family with the least key keeps it and no passage vanishes.
+
+Repeated rows count once and get the same result. Null and empty texts stay as they
+are, and an empty table gives an empty one.
 """
 
 from __future__ import annotations
@@ -32,6 +36,7 @@ from inspectra.llm.tables import read_table, stored
 _DIGIT = re.compile(r"\d")
 _FIELD = re.compile(r"\S*\d\S*")
 _LEADING = 3
+_SHORT_LEADING = 2  # the same for lines of less than nine words
 _SAMPLE = 128  # passages of a text that its sketch is made from
 _BANDS, _ROWS = 24, 4  # registers of a text's sketch; texts that agree on a whole band are compared
 _SLOTS = 16  # copies of one text meet its dropped lines in this many groups
@@ -41,7 +46,8 @@ _SLOTS = 16  # copies of one text meet its dropped lines in this many groups
 class TemplateSettings:
     """min_words: shorter lines are never dropped.
 
-    min_families: families that make a template recur; for lines of passage_words or more, passage_families do.
+    min_families: families that make a template recur and lose its lines.
+    passage_families: the same for lines of passage_words or more, which one family keeps.
     """
 
     min_words: int = 3
@@ -51,11 +57,15 @@ class TemplateSettings:
 
 
 def line_templates(line: str) -> list[str]:
-    """Templates that the line belongs to: with its fields masked, and with a varying third after the leading words."""
+    """Templates that the line belongs to: with its fields masked, and with varying words after the leading ones."""
     words = (_FIELD.sub("*", line) if _DIGIT.search(line) else line).split()
     n = len(words)
     found = [" ".join(words)]
-    if n >= 9:
+    if n < 9:
+        general = [w if i < _SHORT_LEADING or not w[0].isupper() else "<name>" for i, w in enumerate(words)]
+        if 0 < general.count("<name>") <= n // 2:
+            found.append(" ".join(general))
+    else:
         third = n // 3
         for start in (max(_LEADING, third), n - third):
             found.append(" ".join([*words[:start], f"<{third}>", *words[start + third :]]))
@@ -77,7 +87,7 @@ def _passages(text: str) -> np.ndarray:
 
 
 def _parsed(docs: DataFrame, settings: TemplateSettings) -> DataFrame:
-    """text_key, line number, template keys and needed families of every line that may be dropped.
+    """text_key, line number, template keys and whether it is a passage, of every line that may be dropped.
 
     The first line of each text has the text's sketch.
     """
@@ -85,7 +95,7 @@ def _parsed(docs: DataFrame, settings: TemplateSettings) -> DataFrame:
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         registers = SetSketch(_BANDS * _ROWS)
         for batch in batches:
-            text_keys, numbers, templates, needed, sketches = [], [], [], [], []
+            text_keys, numbers, templates, passages, sketches = [], [], [], [], []
             for key, value in zip(batch.column(0).to_pylist(), batch.column(1)):
                 text = value.as_py()
                 lines = [(i, line_templates(x)) for i, x in enumerate(text.split("\n"))]
@@ -95,14 +105,14 @@ def _parsed(docs: DataFrame, settings: TemplateSettings) -> DataFrame:
                     text_keys += [key] * len(used)
                     numbers += [i for i, _, _ in used]
                     templates += [keys for _, keys, _ in used]
-                    needed += [settings.passage_families if n >= settings.passage_words else settings.min_families for *_, n in used]
+                    passages += [n >= settings.passage_words for *_, n in used]
                     sketches += [registers(_passages(text)).tobytes(), *[None] * (len(used) - 1)]
             arrays = [pa.array(text_keys, pa.int64()), pa.array(numbers, pa.int32())]
-            arrays += [pa.array(templates, pa.list_(pa.int64())), pa.array(needed, pa.int32()), pa.array(sketches, pa.binary())]
-            yield pa.RecordBatch.from_arrays(arrays, ["text_key", "line", "templates", "needed", "sketch"])
+            arrays += [pa.array(templates, pa.list_(pa.int64())), pa.array(passages, pa.bool_()), pa.array(sketches, pa.binary())]
+            yield pa.RecordBatch.from_arrays(arrays, ["text_key", "line", "templates", "passage", "sketch"])
 
     texts = docs.where("text is not null").select(F.xxhash64("text").alias("text_key"), "text")
-    return texts.mapInArrow(parse, "text_key long, line int, templates array<long>, needed int, sketch binary")
+    return texts.mapInArrow(parse, "text_key long, line int, templates array<long>, passage boolean, sketch binary")
 
 
 def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,13 +141,18 @@ def _families(parsed: DataFrame) -> DataFrame:
 def recurring_lines(docs: DataFrame, settings: TemplateSettings = TemplateSettings()) -> DataFrame:
     """text_key and ``lines``, the numbers (from 0) of the lines to drop, of every text that has some."""
     parsed = stored(_parsed(docs, settings), "lines")
-    families = _families(parsed)
-    spread = parsed.select("text_key", "line", "needed", F.explode("templates").alias("template"))
-    held = spread.select("template", "needed", "text_key").distinct()
+    families = stored(_families(parsed), "families")
+    family = F.coalesce("root", "text_key")
+    spread = parsed.select("text_key", "line", "passage", F.explode("templates").alias("template"))
+    held = spread.select("template", "passage", "text_key").distinct()
     named = held.join(families, held["text_key"] == families["node"], "left")
-    spans = named.select("template", "needed", F.coalesce("root", "text_key").alias("family")).distinct()
-    recurring = stored(spans.groupBy("template", "needed").count().where("count >= needed").select("template"))
-    return spread.join(recurring, "template").groupBy("text_key").agg(F.collect_set("line").alias("lines"))
+    spans = named.select("template", "passage", family.alias("family")).distinct()
+    counted = spans.groupBy("template", "passage").agg(F.count("*").alias("n"), F.min("family").alias("keeper"))
+    needed = F.when(F.col("passage"), settings.passage_families).otherwise(settings.min_families)
+    recurring = stored(counted.where(F.col("n") >= needed).select("template", "keeper"), "templates")
+    found = spread.join(recurring, "template")
+    drops = found.join(families, found["text_key"] == families["node"], "left").where(~F.col("passage") | (F.col("keeper") != family))
+    return drops.groupBy("text_key").agg(F.collect_set("line").alias("lines"))
 
 
 def _with_drops(docs: DataFrame, settings: TemplateSettings) -> DataFrame:

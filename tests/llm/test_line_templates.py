@@ -76,13 +76,41 @@ def test_no_boilerplate_line_names_the_family_of_its_documents(spark):
     assert clean == {i: t.split("\n")[0] for i, t in enumerate(texts)}
 
 
-def test_a_whole_passage_recurs_from_two_documents_on(spark):
+def test_one_document_keeps_a_passage_that_recurs(spark):
     rng = random.Random(9)
     passage, = _lines(rng, 1, words=60)
     short, = _lines(rng, 1)
     copied = _lines(rng, 4, words=60)
-    texts = ["\n".join([*_lines(rng, 3, words=60), passage, short]) for _ in range(2)]
+    texts = ["\n".join([*_lines(rng, 3, words=60), passage, short]) for _ in range(4)]
     texts += ["\n".join([*copied, *_lines(rng, 1)]) for _ in range(3)]
     docs = spark.createDataFrame([(i, t, len(t), "x") for i, t in enumerate(texts)], SCHEMA)
     clean = {r.doc_id: r.text for r in line_templates.drop_recurring_lines(docs).collect()}
-    assert clean == {i: t.replace(passage + "\n", "") for i, t in enumerate(texts)}
+    keepers = [i for i in range(4) if passage in clean[i]]
+    assert len(keepers) == 1
+    assert clean == {i: t if i in keepers else t.replace(passage + "\n", "") for i, t in enumerate(texts)}
+
+
+def test_short_lines_that_differ_in_names_recur(spark):
+    rng = random.Random(10)
+    names = ["Ann Lee", "Bo Ray", "Cy Fox", "Di Orr", "Ed Poe", "Flo Kay"]  # made up for the test
+    texts = ["\n".join([*_lines(rng, 3), f"Posted by {name}", f"we {name.lower()} alone"]) for name in names]
+    docs = spark.createDataFrame([(i, t, len(t), "x") for i, t in enumerate(texts)], SCHEMA)
+    clean = {r.doc_id: r.text for r in line_templates.drop_recurring_lines(docs).collect()}
+    assert clean == {i: t.replace(f"Posted by {names[i]}\n", "") for i, t in enumerate(texts)}
+
+
+def test_drops_match_counting_by_hand(spark):
+    """Unrelated texts, so every text is a family of its own."""
+    rng = random.Random(11)
+    pool = _lines(rng, 12, words=5) + _lines(rng, 4, words=55)
+    texts = ["\n".join([*_lines(rng, 12, words=30), *rng.sample(pool, 3)]) for _ in range(25)]
+    docs = spark.createDataFrame([(i, t, len(t), "x") for i, t in enumerate(texts)], SCHEMA)
+    clean = {r.doc_id: r.text for r in line_templates.drop_recurring_lines(docs).collect()}
+    for line in pool:
+        holders = [i for i, t in enumerate(texts) if line in t]
+        left = [i for i in holders if line in clean[i]]
+        if len(line.split()) >= 50:
+            assert len(left) == min(1, len(holders))
+        else:
+            assert left == ([] if len(holders) >= 5 else holders)
+    assert all(clean[i].split("\n")[:12] == t.split("\n")[:12] for i, t in enumerate(texts))
