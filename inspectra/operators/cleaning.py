@@ -62,6 +62,11 @@ def cleaned_violations(export: DataFrame) -> DataFrame:
     return standardize(clean_export(export))
 
 
+def violations_as_scored(export: DataFrame) -> DataFrame:
+    """Cleaned violations whose missing scores stay null instead of counting as 0."""
+    return standardize(clean_export(export, {"violation_code": S.FILL_VALUES["violation_code"]}))
+
+
 def dated(violations: DataFrame) -> DataFrame:
     """Cleaned violations that have an inspection date; histories use only these."""
     return violations.where(F.col("inspection_date").isNotNull())

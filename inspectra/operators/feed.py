@@ -8,6 +8,9 @@ decides, whatever the arrival order.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +19,9 @@ from inspectra.functions.expressions import clean_text, parse_int_text, parse_us
 
 KEY = ("camis", "inspection_date", "violation_code")
 
+# One row per event merged into the cleaned violations.
+APPLIED_SCHEMA = "event_id bigint, camis string, inspection_date date, violation_code string, usable boolean"
+
 # Lateness buckets in whole days: (label, largest lag in the bucket).
 LAG_BUCKETS = (("0-1", 1), ("2-7", 7), ("8-30", 30), ("31-365", 365), (">365", None))
 
@@ -79,6 +85,24 @@ def deciding_events(events: DataFrame) -> DataFrame:
     return per_key.select(*KEY, *[F.col(f"e.{c}").alias(c) for c in payload])
 
 
+def unapplied_events(feed: DataFrame, applied: DataFrame) -> DataFrame:
+    """The standardised feed events whose ids are not among the ``applied`` ones."""
+    return standardize_events(feed).join(applied.select("event_id"), "event_id", "left_anti")
+
+
+def applied_events(events: DataFrame) -> DataFrame:
+    """What is remembered of standardised events once they are merged, each once."""
+    return events.select("event_id", *KEY, is_usable().alias("usable")).dropDuplicates(["event_id"])
+
+
+def newer_decisions(events: DataFrame, applied: DataFrame) -> DataFrame:
+    """Deciding events, without those whose row key was already decided by a later event."""
+    last = applied.where("usable").groupBy(*KEY).agg(F.max("event_id").alias("last_id"))
+    decided = deciding_events(events)
+    same_key = reduce(and_, (decided[k].eqNullSafe(last[k]) for k in KEY))
+    return decided.join(last, same_key & (last["last_id"] > decided["event_id"]), "left_anti")
+
+
 def merge_decided(target: DataFrame, decided: DataFrame) -> DataFrame:
     """Apply already-decided events: drop every target row of a decided key, add one row per upsert.
 

@@ -40,8 +40,12 @@ _FIRST_FEATURES = ["first_score_f", "first_rows", "first_critical", "first_codes
 
 
 def first_inspection_features(violations: DataFrame) -> DataFrame:
-    """One row per cohort establishment: first-inspection features and whether it later worsened."""
-    hist = history.cohort_histories(violations)
+    """One row per cohort establishment: first-inspection features and whether it later worsened.
+
+    ``worsened`` is null for establishments without a later inspection, as nothing is known of them yet.
+    """
+    visits = F.count("*").over(Window.partitionBy("camis"))
+    hist = history.cohort_histories(violations).withColumn("n_visits", visits)
     first = hist.where(F.col("inspection_date") == F.col("first_date")).select(
         "camis",
         F.coalesce(F.col("borough"), F.lit("UNKNOWN")).alias("borough_key"),
@@ -51,7 +55,7 @@ def first_inspection_features(violations: DataFrame) -> DataFrame:
         F.size("first_set").cast("double").alias("first_codes_n"),
         F.year("first_date").cast("double").alias("first_year"),
         F.month("first_date").cast("double").alias("first_month"),
-        F.coalesce(F.col("avg_score") - F.col("first_score") > 0, F.lit(False)).cast("double").alias("worsened"),
+        F.when(F.col("n_visits") > 1, F.coalesce(F.col("avg_score") > F.col("first_score"), F.lit(False))).cast("double").alias("worsened"),
     )
     return first.withColumn("held_out", holdout_flag("camis"))
 
@@ -59,12 +63,12 @@ def first_inspection_features(violations: DataFrame) -> DataFrame:
 def worsen_classifier(violations: DataFrame) -> DataFrame:
     """Probability that each cohort establishment's mean score ends above its first score.
 
-    Trained on the establishments outside the held-out share; every cohort
-    establishment is scored. ``held_out`` marks rows the model never saw.
+    Trained on establishments outside the held-out share that were inspected again;
+    every cohort establishment is scored. ``held_out`` marks rows the model never saw.
     """
     data = first_inspection_features(violations)
     lr = LogisticRegression(featuresCol="features", maxIter=50, regParam=0.01)
-    model = _pipeline(_FIRST_FEATURES, "worsened", lr).fit(data.where(~F.col("held_out")))
+    model = _pipeline(_FIRST_FEATURES, "worsened", lr).fit(data.where(~F.col("held_out") & F.col("worsened").isNotNull()))
     scored = model.transform(data)
     return scored.select(
         "camis",
@@ -135,7 +139,10 @@ def fit_score_model(violations: DataFrame):
 
 
 def score_forecast(violations: DataFrame) -> DataFrame:
-    """Predicted score of each establishment's next inspection, from its inspection history."""
+    """Predicted score of each establishment's next inspection, from its inspection history.
+
+    ``violations`` should keep missing scores null; inspections without a score teach nothing.
+    """
     model = fit_score_model(violations)
     scored = model.transform(_next_features(violations))
     return scored.select(

@@ -1,199 +1,29 @@
-"""A cleaned-violations table kept up to date by the change feed, safe to stop and resume.
+"""Merging the change feed into the cleaned violations, run after run.
 
-The table is stored merge-on-read: a *base* (a whole table) followed by
-*deltas*, each holding only the deciding events of one merge. Applying a feed
-therefore writes data in proportion to the feed, not to the table. Reading
-resolves all deltas after the latest base with one aggregation (largest
-event_id per row key) and one anti-join; ``compact`` folds them into a new
-base.
-
-Layout under ``root`` (all Parquet, written by Spark jobs):
-
-* ``data/v<version>-<token>/`` a base;
-* ``deltas/v<version>-<token>/`` the deciding events of one merge;
-* ``applied/`` one row per processed event: event_id, row key, whether it was
-  usable, version and the folder of the attempt that processed it;
-* ``commits/`` one row per committed version: kind (base or delta), folder
-  and format.
-
-Version 0 can adopt an existing cleaned-violations CSV folder as its base, so
-starting a merged table copies nothing.
-
-A merge writes its delta, then its applied events, then its commit row.
-Readers only trust versions listed in ``commits/``, and applied events only
-count when their attempt's folder was committed, so a run that stops half-way
-leaves nothing visible and the next run redoes it in a new folder. Events
-already applied are never applied again, and an event older than a usable one
-already applied to its key is ignored, so arrival order and redeliveries do not
-change the table.
+Each run reads the tables of the run before, and writes two new ones under a
+folder that the caller names: ``violations``, the merged table, and
+``applied_events``, one row per event merged so far. Nothing is overwritten, so a
+run that stops half-way is repeated into another folder from the same input.
 """
 
 from __future__ import annotations
 
-import uuid
-from dataclasses import dataclass
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from inspectra import schema as S
-from inspectra.operators.feed import KEY, deciding_events, is_usable, merge_decided, standardize_events
-from inspectra.sources import csv_io
-
-_COMMITS_SCHEMA = T.StructType(
-    [
-        T.StructField("version", T.LongType(), False),
-        T.StructField("kind", T.StringType(), False),
-        T.StructField("data_path", T.StringType(), False),
-        T.StructField("data_format", T.StringType(), False),
-    ]
-)
-
-# Columns of a delta: the deciding event of each row key, standardised.
-_DELTA_SCHEMA = T.StructType(
-    [
-        T.StructField("event_id", T.LongType(), True),
-        T.StructField("op", T.StringType(), True),
-        *S.CLEANED_SCHEMA.fields,
-    ]
-)
-
-_APPLIED_SCHEMA = (
-    "event_id bigint, camis string, inspection_date date, violation_code string, usable boolean, "
-    "version bigint, data_path string"
-)
-
-
-@dataclass(frozen=True)
-class Version:
-    number: int
-    kind: str
-    path: str
-    data_format: str
-
-
-class FeedMergedTable:
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    # ---- commit log ------------------------------------------------------------------------
-
-    def _read(self, name: str) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(f"{self.root}/{name}")
-        except AnalysisException as error:
-            if error.getCondition() == "PATH_NOT_FOUND":
-                return None
-            raise
-
-    def _versions(self) -> list[Version]:
-        """Committed versions in order (one small row each)."""
-        commits = self._read("commits")
-        if commits is None:
-            return []
-        rows = commits.orderBy("version").collect()
-        return [Version(r["version"], r["kind"], r["data_path"], r["data_format"]) for r in rows]
-
-    def _commit(self, version: int, kind: str, data_path: str, data_format: str = "parquet") -> None:
-        row = self.spark.createDataFrame([(version, kind, data_path, data_format)], _COMMITS_SCHEMA)
-        row.coalesce(1).write.mode("append").parquet(f"{self.root}/commits")
-
-    # ---- reading ---------------------------------------------------------------------------
-
-    def _read_base(self, v: Version) -> DataFrame:
-        if v.data_format == "csv":
-            return csv_io.read_csv(self.spark, v.path, S.CLEANED_SCHEMA, header=True)
-        return self.spark.read.schema(S.CLEANED_SCHEMA).parquet(v.path)
-
-    def current(self, versions: list[Version] | None = None) -> DataFrame:
-        """The table as of the latest committed version."""
-        versions = versions if versions is not None else self._versions()
-        if not versions:
-            raise FileNotFoundError(f"{self.root} holds no committed table")
-        last_base = max(i for i, v in enumerate(versions) if v.kind == "base")
-        base = self._read_base(versions[last_base])
-        deltas = [v.path for v in versions[last_base + 1 :]]
-        if not deltas:
-            return base.select(*S.CLEANED_COLUMNS)
-        events = self.spark.read.schema(_DELTA_SCHEMA).parquet(*deltas)
-        payload = [c for c in events.columns if c not in KEY]
-        latest = events.groupBy(*KEY).agg(F.max_by(F.struct(*payload), "event_id").alias("e"))
-        resolved = latest.select(*KEY, *[F.col(f"e.{c}").alias(c) for c in payload])
-        return merge_decided(base, resolved)
-
-    def applied_events(self, commits: DataFrame | None = None) -> DataFrame:
-        """Events recorded by committed versions."""
-        applied = self._read("applied")
-        commits = commits if commits is not None else self._read("commits")
-        if applied is None or commits is None:
-            return self.spark.createDataFrame([], _APPLIED_SCHEMA)
-        # Rows of an attempt that never committed carry a folder no commit names.
-        return applied.join(commits.select("version", "data_path"), ["version", "data_path"], "left_semi")
-
-    # ---- writing ---------------------------------------------------------------------------
-
-    def _new_path(self, area: str, version: int) -> str:
-        return f"{self.root}/{area}/v{version:08d}-{uuid.uuid4().hex[:8]}"
-
-    def initialize(self, table: DataFrame) -> int:
-        """Store ``table`` as the base of version 0; refuses to start over an existing table."""
-        if self._versions():
-            raise FileExistsError(f"{self.root} already holds a table")
-        path = self._new_path("data", 0)
-        table.select(*S.CLEANED_COLUMNS).write.mode("errorifexists").parquet(path)
-        self._commit(0, "base", path)
-        return 0
+from inspectra.operators import feed
 
-    def adopt_csv(self, path: str) -> int:
-        """Use a stored cleaned-violations CSV folder (with header) as the base of version 0.
 
-        Nothing is copied; the folder is only read, and later versions are
-        written under ``root``.
-        """
-        if self._versions():
-            raise FileExistsError(f"{self.root} already holds a table")
-        self._commit(0, "base", path, "csv")
-        return 0
+def merge_feed(violations: DataFrame, events: DataFrame, target: str, applied: DataFrame | None = None) -> None:
+    """Apply the ``events`` that are not among the ``applied`` ones and store both new tables under ``target``."""
+    spark = violations.sparkSession
+    done = applied if applied is not None else spark.createDataFrame([], feed.APPLIED_SCHEMA)
+    fresh = feed.unapplied_events(events, done)
+    feed.applied_events(fresh).unionByName(done).write.parquet(f"{target}/applied_events")
+    feed.merge_decided(violations, feed.newer_decisions(fresh, done)).write.parquet(f"{target}/violations")
 
-    def apply(self, feed: DataFrame) -> int:
-        """Write the deciding events of the feed's not yet applied events as a delta and commit it."""
-        versions = self._versions()
-        if not versions:
-            raise FileNotFoundError(f"{self.root} holds no committed table")
-        version = versions[-1].number + 1
-        done = self.applied_events()
-        fresh = standardize_events(feed).join(done.select("event_id"), "event_id", "left_anti")
-        last_applied = done.where("usable").groupBy(*KEY).agg(F.max("event_id").alias("_applied_id"))
-        decided = deciding_events(fresh)
-        cond = None
-        for k in KEY:
-            c = decided[k].eqNullSafe(last_applied[k])
-            cond = c if cond is None else cond & c
-        newer = (
-            decided.join(last_applied, cond, "left")
-            .where(F.col("_applied_id").isNull() | (F.col("event_id") > F.col("_applied_id")))
-            .select(*[decided[c] for c in _DELTA_SCHEMA.fieldNames()])
-        )
-        path = self._new_path("deltas", version)
-        newer.write.mode("errorifexists").parquet(path)
-        fresh.select(
-            "event_id", *KEY, is_usable().alias("usable"), F.lit(version).cast("long").alias("version"), F.lit(path).alias("data_path")
-        ).distinct().write.mode("append").parquet(f"{self.root}/applied")
-        self._commit(version, "delta", path)
-        return version
 
-    def compact(self) -> int:
-        """Fold the deltas since the latest base into a new base; returns the current version."""
-        versions = self._versions()
-        if not versions:
-            raise FileNotFoundError(f"{self.root} holds no committed table")
-        if versions[-1].kind == "base":
-            return versions[-1].number
-        version = versions[-1].number + 1
-        path = self._new_path("data", version)
-        self.current(versions).write.mode("errorifexists").parquet(path)
-        self._commit(version, "base", path)
-        return version
+def merged_tables(spark: SparkSession, target: str) -> tuple[DataFrame, DataFrame]:
+    """The violations and the applied events that a run stored under ``target``."""
+    violations = spark.read.schema(S.CLEANED_SCHEMA).parquet(f"{target}/violations")
+    return violations, spark.read.schema(feed.APPLIED_SCHEMA).parquet(f"{target}/applied_events")

@@ -30,8 +30,7 @@ from inspectra.operators import (
     stats,
     upkeep,
 )
-from inspectra.plans import pipeline, views
-from inspectra.plans.feed_merge import FeedMergedTable
+from inspectra.plans import feed_merge, pipeline, views
 from inspectra.session import fresh_path
 from inspectra.sources import csv_io, csv_lines, ingest
 from inspectra.sources.tables import read_csv_lines, read_export, read_feed, read_violation_codes, table_path
@@ -507,13 +506,11 @@ def feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.feed_lateness(read_feed(spark, data_dir))
 
 
-def apply_feed_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Start a merged table from the stored cleaned stage, apply the whole feed to it and store the result."""
-    table = FeedMergedTable(spark, fresh_path(spark, "merged_violations"))
-    table.adopt_csv(pipeline.stored_stages(spark, data_dir).cleaned_violations)
-    table.apply(read_feed(spark, data_dir))
-    table.compact()
-    return table.current()
+def apply_feed_merge(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """The cleaned violations after the whole feed, stored with the applied events under ``target``, a new folder."""
+    target = target or fresh_path(spark, "merged_violations")
+    feed_merge.merge_feed(cleaned_violations(spark, data_dir), read_feed(spark, data_dir), target)
+    return feed_merge.merged_tables(spark, target)[0]
 
 
 def merge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -531,59 +528,53 @@ def feed_applied_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.applied_versions(read_feed(spark, data_dir))
 
 
-def _feed_source(data_dir: str) -> str:
-    return table_path(data_dir, "export_feed")
+# Each stream job keeps its progress and output in the folder ``state``. Called again with
+# it, the job goes on where it stopped; without one it starts afresh.
 
 
-def stream_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def _feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed_stream.read_feed_stream(spark, table_path(data_dir, "export_feed"))
+
+
+def stream_feed_ingest(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
     """Distinct feed events at their earliest arrival, from a stream."""
-    events = feed_stream.FeedEventTable(spark, fresh_path(spark, "feed_events"))
-    events.ingest(_feed_source(data_dir))
-    return events.events()
+    state = state or fresh_path(spark, "feed_events")
+    feed_stream.ingest_arrivals(_feed_stream(spark, data_dir), state)
+    return feed_stream.distinct_events(spark, state)
 
 
-def stream_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upserts and deletes per borough and inspection day from the feed stream, too-late events left out.
+def stream_daily_counts(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
+    """Upserts and deletes per borough and inspection day from the feed stream.
 
-    The events left out as too late are stored beside the stream's ledger as
-    a report (``late_events``).
+    Events that came too late are left out; ``late_feed_events`` reports them from the same state.
     """
-    root = fresh_path(spark, "feed_events")
-    events = feed_stream.FeedEventTable(spark, root)
-    events.ingest(_feed_source(data_dir))
-    feed_stream.late_events(events.events()).write.mode("errorifexists").parquet(f"{root}/late_events")
-    return feed_stream.daily_counts(events.events())
+    return feed_stream.daily_counts(stream_feed_ingest(spark, data_dir, state))
 
 
-def late_feed_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_feed_events(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
     """Feed events the daily counts leave out because they arrived too late."""
-    events = feed_stream.FeedEventTable(spark, fresh_path(spark, "feed_events"))
-    events.ingest(_feed_source(data_dir))
-    return feed_stream.late_events(events.events())
+    return feed_stream.late_events(stream_feed_ingest(spark, data_dir, state))
 
 
-def stream_hourly_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_arrivals(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
     """Events and deletes per arrival hour."""
-    events = feed_stream.FeedEventTable(spark, fresh_path(spark, "feed_events"))
-    events.ingest(_feed_source(data_dir))
-    return feed_stream.hourly_arrivals(events.events())
+    return feed_stream.hourly_arrivals(stream_feed_ingest(spark, data_dir, state))
 
 
-def stream_feed_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_feed_state(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
     """Latest state of every row key from the stream."""
-    state = feed_stream.FeedStateTable(spark, fresh_path(spark, "feed_state"))
-    state.ingest(_feed_source(data_dir))
-    return state.state()
+    state = state or fresh_path(spark, "feed_state")
+    feed_stream.update_state(_feed_stream(spark, data_dir), state)
+    return feed_stream.current_state(spark, state)
 
 
-def stream_repeat_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_repeat_alerts(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
     """Feed events that cite a cohort establishment's first critical code again."""
-    root = fresh_path(spark, "repeat_alerts")
-    codes = history.first_critical_codes(cleaned_violations(spark, data_dir))
-    codes.write.parquet(f"{root}-codes")  # every micro-batch reads them
-    log = feed_stream.RepeatAlertLog(spark, root, spark.read.parquet(f"{root}-codes"))
-    log.run(_feed_source(data_dir))
-    return log.alerts()
+    state = state or fresh_path(spark, "repeat_alerts")
+    codes = fresh_path(spark, "first_codes")
+    history.first_critical_codes(cleaned_violations(spark, data_dir)).write.parquet(codes)  # every micro-batch reads them
+    feed_stream.raise_alerts(_feed_stream(spark, data_dir), spark.read.parquet(codes), state)
+    return feed_stream.raised_alerts(spark, state)
 
 
 # ---- sketches, groups and models ---------------------------------------------------------------
@@ -616,4 +607,4 @@ def worsen_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted score of each establishment's next inspection."""
-    return models.score_forecast(cleaned_violations(spark, data_dir))
+    return models.score_forecast(cleaning.violations_as_scored(read_export(spark, data_dir)))

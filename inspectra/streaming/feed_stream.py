@@ -1,27 +1,17 @@
 """Structured Streaming jobs over the change feed.
 
-The feed is read as a file stream with a declared schema. Each job processes
-micro-batches with ``foreachBatch`` into an append-only Parquet ledger and
-keeps its progress in a checkpoint folder, so a stopped job resumes where it
-left off. A batch that is replayed after a crash only appends rows the read
-views already collapse (earliest arrival per event, largest event per key),
-so restarts neither lose nor double-count events, and the final tables do
-not depend on arrival order or on how the stream is cut into batches.
-
-Within a batch every step is a DataFrame aggregation; no state is kept on the
-driver, and no batch is collected. Ledgers are partitioned by micro-batch and
-can be compacted into snapshots, so reading them stays bounded.
+The feed is read as a file stream with a declared schema. Each job keeps its
+output and its checkpoint under one folder that the caller names. Started again on
+that folder, it takes up only new files, so no event is lost or counted twice.
+Results depend neither on the order of arrival nor on how the stream is cut into
+batches.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Callable
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamWriter
 
 from inspectra import schema as S
 from inspectra.functions.expressions import parse_us_date, upper_text, utc_date
@@ -53,120 +43,22 @@ def read_feed_stream(spark: SparkSession, source: str, max_files_per_trigger: in
     return reader.parquet(_stream_path(source))
 
 
-def run_to_end(
-    stream: DataFrame,
-    handle_batch: Callable[[DataFrame, int], None],
-    checkpoint: str,
-    name: str,
-) -> None:
-    """Process everything available now, batch by batch, then stop; resumable from ``checkpoint``."""
-    query = (
-        stream.writeStream.queryName(name)
-        .foreachBatch(handle_batch)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-
-
-def _read_ledger(spark: SparkSession, path: str, schema) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() == "PATH_NOT_FOUND":
-            return spark.createDataFrame([], schema)
-        raise
-
-
-class Ledger:
-    """An append-only Parquet ledger, partitioned by micro-batch, with compacted snapshots.
-
-    ``resolve`` turns ledger rows into the table they stand for (earliest
-    arrival per event, largest event per key, ...); applying it to its own
-    output changes nothing. ``compact`` stores the resolved rows of every batch
-    so far as a snapshot and logs the last batch it covers; reads then take the
-    snapshot plus only the newer batch partitions, so read time stays bounded
-    however long the stream runs. Nothing is deleted.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, resolve: Callable[[DataFrame], DataFrame]):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.schema = schema
-        self.resolve = resolve
-        self.batches = f"{self.root}/batches"
-        self.snapshot_log = f"{self.root}/snapshot_log"
-
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        rows.select(*self.schema.fieldNames(), F.lit(batch_id).cast("long").alias("batch_id")).write.mode(
-            "append"
-        ).partitionBy("batch_id").parquet(self.batches)
-
-    def _latest_snapshot(self) -> tuple[int, str] | None:
-        log = _read_ledger(self.spark, self.snapshot_log, "covered long, path string")
-        row = log.orderBy(F.col("covered").desc()).first()
-        return (row["covered"], row["path"]) if row else None
-
-    def _batch_rows(self) -> DataFrame:
-        schema = T.StructType([*self.schema.fields, T.StructField("batch_id", T.LongType(), True)])
-        return _read_ledger(self.spark, self.batches, schema)
-
-    def rows(self) -> DataFrame:
-        """Ledger rows not yet folded into a snapshot, plus the latest snapshot."""
-        batches = self._batch_rows()
-        latest = self._latest_snapshot()
-        if latest is None:
-            return batches.drop("batch_id")
-        newer = batches.where(F.col("batch_id") > latest[0]).drop("batch_id")
-        return self.spark.read.schema(self.schema).parquet(latest[1]).unionByName(newer)
-
-    def view(self) -> DataFrame:
-        return self.resolve(self.rows())
-
-    def compact(self) -> None:
-        """Store the resolved rows so far as a new snapshot and log the last batch it covers."""
-        covered = self._batch_rows().agg(F.max("batch_id")).first()[0]
-        latest = self._latest_snapshot()
-        if covered is None or (latest is not None and latest[0] >= covered):
-            return
-        batches = self._batch_rows().where(F.col("batch_id") <= covered)
-        if latest is None:
-            rows = batches.drop("batch_id")
-        else:
-            newer = batches.where(F.col("batch_id") > latest[0]).drop("batch_id")
-            rows = self.spark.read.schema(self.schema).parquet(latest[1]).unionByName(newer)
-        path = f"{self.root}/snapshots/upto-{covered:010d}-{uuid.uuid4().hex[:8]}"
-        self.resolve(rows).select(*self.schema.fieldNames()).write.mode("errorifexists").parquet(path)
-        entry = self.spark.createDataFrame([(covered, path)], "covered long, path string")
-        entry.coalesce(1).write.mode("append").parquet(self.snapshot_log)
+def _run(writer: DataStreamWriter, folder: str) -> None:
+    """Process all files that are there, then stop."""
+    writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start().awaitTermination()
 
 
 # ---- distinct events -------------------------------------------------------------------------
 
 
-class FeedEventTable:
-    """Distinct feed events, each at its earliest arrival, kept up to date by a stream."""
+def ingest_arrivals(feed: DataFrame, folder: str) -> None:
+    """Append the feed stream to the table of arrivals under ``folder``."""
+    _run(feed.writeStream.format("parquet").option("path", f"{folder}/arrivals"), folder)
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.ledger = Ledger(spark, f"{self.root}/events", S.FEED_SCHEMA, earliest_arrivals)
-        self.checkpoint = f"{self.root}/_checkpoints/events"
 
-    def _append(self, batch: DataFrame, batch_id: int) -> None:
-        self.ledger.append(earliest_arrivals(batch), batch_id)
-
-    def ingest(self, source: str, max_files_per_trigger: int | None = None) -> None:
-        stream = read_feed_stream(self.spark, source, max_files_per_trigger)
-        run_to_end(stream, self._append, self.checkpoint, f"feed_events_{uuid.uuid4().hex[:8]}")
-
-    def compact(self) -> None:
-        self.ledger.compact()
-
-    def events(self) -> DataFrame:
-        """One row per event_id with its columns unchanged and its earliest ``received_at``."""
-        return self.ledger.view().select(*S.FEED_COLUMNS)
+def distinct_events(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per event_id among the arrivals, with its columns unchanged and its earliest ``received_at``."""
+    return earliest_arrivals(spark.read.schema(S.FEED_SCHEMA).parquet(f"{folder}/arrivals")).select(*S.FEED_COLUMNS)
 
 
 def daily_counts(events: DataFrame, late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:
@@ -213,49 +105,29 @@ def hourly_arrivals(events: DataFrame) -> DataFrame:
 _STATE_PAYLOAD = ("event_id", "op", "boro", "critical_flag", "score")
 
 
-_STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("camis", T.StringType(), True),
-        T.StructField("inspection_date", T.StringType(), True),
-        T.StructField("violation_code", T.StringType(), True),
-        T.StructField("event_id", T.LongType(), True),
-        T.StructField("op", T.StringType(), True),
-        T.StructField("boro", T.StringType(), True),
-        T.StructField("critical_flag", T.StringType(), True),
-        T.StructField("score", T.StringType(), True),
-    ]
-)
-
-
 def decide_by_key(events: DataFrame) -> DataFrame:
     """Per row key (camis, inspection date text, code), the event with the largest event_id."""
     per_key = events.groupBy(*STATE_KEY).agg(F.max_by(F.struct(*_STATE_PAYLOAD), "event_id").alias("e"))
     return per_key.select(*STATE_KEY, *[F.col(f"e.{c}").alias(c) for c in _STATE_PAYLOAD])
 
 
-class FeedStateTable:
-    """Latest event per row key (camis, inspection date text, code), kept up to date by a stream."""
+def update_state(feed: DataFrame, folder: str) -> None:
+    """Append the keys that each batch of the feed stream changes, with their deciding events.
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.ledger = Ledger(spark, f"{self.root}/state", _STATE_SCHEMA, decide_by_key)
-        self.checkpoint = f"{self.root}/_checkpoints/state"
+    The stream's own state holds the deciding event of every key. A batch that is
+    repeated after a stop appends the same rows again, which changes nothing.
+    """
 
-    def _append(self, batch: DataFrame, batch_id: int) -> None:
-        self.ledger.append(decide_by_key(batch), batch_id)
+    def append(changed: DataFrame, batch_id: int) -> None:
+        changed.write.mode("append").parquet(f"{folder}/changes")
 
-    def ingest(self, source: str, max_files_per_trigger: int | None = None) -> None:
-        stream = read_feed_stream(self.spark, source, max_files_per_trigger)
-        run_to_end(stream, self._append, self.checkpoint, f"feed_state_{uuid.uuid4().hex[:8]}")
+    _run(decide_by_key(feed).writeStream.outputMode("update").foreachBatch(append), folder)
 
-    def compact(self) -> None:
-        self.ledger.compact()
 
-    def state(self) -> DataFrame:
-        """Keys whose deciding event is an upsert, with that event's values as stored."""
-        decided = self.ledger.view()
-        return decided.where(F.col("op") == "upsert").select(*STATE_KEY, "event_id", "boro", "critical_flag", "score")
+def current_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys whose deciding event is an upsert, with that event's values as stored."""
+    decided = decide_by_key(spark.read.parquet(f"{folder}/changes"))
+    return decided.where(F.col("op") == "upsert").select(*STATE_KEY, "event_id", "boro", "critical_flag", "score")
 
 
 # ---- repeat alerts ---------------------------------------------------------------------------
@@ -275,26 +147,12 @@ def repeat_alerts(events: DataFrame, first_codes: DataFrame) -> DataFrame:
     return hits.select("event_id", "camis", "inspection_date", "violation_code")
 
 
-class RepeatAlertLog:
-    """Alerts raised by the feed stream against the snapshot's first critical codes, each once."""
-
-    _SCHEMA = "event_id bigint, camis string, inspection_date date, violation_code string"
-
-    def __init__(self, spark: SparkSession, root: str, first_codes: DataFrame):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.first_codes = first_codes
-        self.ledger = f"{self.root}/alerts"
-        self.checkpoint = f"{self.root}/_checkpoints/alerts"
-
-    def _append(self, batch: DataFrame, batch_id: int) -> None:
-        fresh = repeat_alerts(batch, self.first_codes).dropDuplicates(["event_id"])
-        emitted = _read_ledger(self.spark, self.ledger, self._SCHEMA).select("event_id")
-        fresh.join(emitted, "event_id", "left_anti").write.mode("append").parquet(self.ledger)
+def raise_alerts(feed: DataFrame, first_codes: DataFrame, folder: str) -> None:
+    """Append the alerts of the feed stream, each once however often its event arrives."""
+    alerts = repeat_alerts(feed, first_codes).dropDuplicates(["event_id"])
+    _run(alerts.writeStream.format("parquet").option("path", f"{folder}/alerts"), folder)
 
-    def run(self, source: str, max_files_per_trigger: int | None = None) -> None:
-        stream = read_feed_stream(self.spark, source, max_files_per_trigger)
-        run_to_end(stream, self._append, self.checkpoint, f"repeat_alerts_{uuid.uuid4().hex[:8]}")
 
-    def alerts(self) -> DataFrame:
-        return _read_ledger(self.spark, self.ledger, self._SCHEMA)
+def raised_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    schema = "event_id bigint, camis string, inspection_date date, violation_code string"
+    return spark.read.schema(schema).parquet(f"{folder}/alerts")

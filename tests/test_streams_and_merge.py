@@ -5,11 +5,13 @@ import tempfile
 
 import pytest
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from inspectra import schema as S
 from inspectra.operators import cleaning, feed, history
-from inspectra.plans.feed_merge import FeedMergedTable
+from inspectra.plans import jobs
+from inspectra.plans.feed_merge import merge_feed, merged_tables
 from inspectra.sources.tables import read_export, read_feed
 from inspectra.streaming import feed_stream
 from oracle import duck, spark_rows, duck_rows, sf_dir
@@ -36,59 +38,79 @@ def _link_all(paths, folder):
                 os.link(os.path.join(p, f), os.path.join(folder, f"{os.path.basename(p)}-{f}"))
 
 
+def _stream(spark, source):
+    return feed_stream.read_feed_stream(spark, source, max_files_per_trigger=1)
+
+
+def _forget_last_commit(state):
+    """As after a stop between writing a batch and recording it: the batch is processed again."""
+    commits = os.path.join(state, "checkpoint", "commits")
+    last = max((f for f in os.listdir(commits) if f.isdigit()), key=int)
+    for name in (last, f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_event_table_resumes_and_drops_redeliveries(spark, folder):
+def test_ingest_resumes_and_drops_redeliveries(spark, folder):
     data_dir = sf_dir(folder)
     _, paths = _landing(spark, data_dir, 4)
-    source = tempfile.mkdtemp(prefix="feed-source-")
-    root = tempfile.mkdtemp(prefix="feed-events-")
-    table = feed_stream.FeedEventTable(spark, root)
+    source, state = tempfile.mkdtemp(prefix="feed-source-"), tempfile.mkdtemp(prefix="feed-events-")
     _link_all(paths[:2], source)
-    table.ingest(source, max_files_per_trigger=1)
-    partial = table.events().count()
-    table.compact()
-    assert table.events().count() == partial
+    feed_stream.ingest_arrivals(_stream(spark, source), state)
+    partial = feed_stream.distinct_events(spark, state).count()
+    _forget_last_commit(state)
     _link_all(paths[2:], source)
-    table.ingest(source, max_files_per_trigger=1)
-    table.ingest(source)
-    got = spark_rows(table.events())
-    table.compact()
-    table.compact()
-    assert spark_rows(table.events()) == got
+    feed_stream.ingest_arrivals(_stream(spark, source), state)
+    feed_stream.ingest_arrivals(_stream(spark, source), state)
     want = duck_rows(duck(data_dir), feed_sql.STREAM_FEED_INGEST_SQL)
     assert partial < sum(want.values())
-    assert got == want
+    assert spark_rows(feed_stream.distinct_events(spark, state)) == want
+    arrivals = spark.read.parquet(f"{state}/arrivals")
+    assert arrivals.count() == read_feed(spark, data_dir).count()
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_state_table_ignores_arrival_order(spark, folder):
+def test_state_ignores_arrival_order_and_repeated_batches(spark, folder):
     data_dir = sf_dir(folder)
     _, paths = _landing(spark, data_dir, 3)
-    source = tempfile.mkdtemp(prefix="feed-source-")
-    table = feed_stream.FeedStateTable(spark, tempfile.mkdtemp(prefix="feed-state-"))
-    _link_all(list(reversed(paths))[:1], source)
-    table.ingest(source, max_files_per_trigger=1)
-    table.compact()
-    _link_all(list(reversed(paths))[1:], source)
-    table.ingest(source, max_files_per_trigger=1)
-    assert spark_rows(table.state()) == duck_rows(duck(data_dir), feed_sql.STREAM_FEED_STATE_SQL)
+    source, state = tempfile.mkdtemp(prefix="feed-source-"), tempfile.mkdtemp(prefix="feed-state-")
+    _link_all(paths[2:], source)
+    feed_stream.update_state(_stream(spark, source), state)
+    _forget_last_commit(state)
+    _link_all(paths[:2], source)
+    feed_stream.update_state(_stream(spark, source), state)
+    assert spark_rows(feed_stream.current_state(spark, state)) == duck_rows(duck(data_dir), feed_sql.STREAM_FEED_STATE_SQL)
 
 
 def test_alerts_are_emitted_once_across_restarts(spark):
     data_dir = sf_dir("sf0.01")
     _, paths = _landing(spark, data_dir, 2)
-    source = tempfile.mkdtemp(prefix="feed-source-")
+    source, state = tempfile.mkdtemp(prefix="feed-source-"), tempfile.mkdtemp(prefix="alerts-")
     first = history.first_critical_codes(cleaning.cleaned_violations(read_export(spark, data_dir)))
-    log = feed_stream.RepeatAlertLog(spark, tempfile.mkdtemp(prefix="alerts-"), first)
     _link_all(paths[:1], source)
-    log.run(source)
+    feed_stream.raise_alerts(_stream(spark, source), first, state)
+    _forget_last_commit(state)
     _link_all(paths[1:], source)
-    log.run(source)
-    alerts = log.alerts()
+    feed_stream.raise_alerts(_stream(spark, source), first, state)
+    alerts = feed_stream.raised_alerts(spark, state)
     assert alerts.count() == alerts.select("event_id").distinct().count()
     assert spark_rows(alerts) == duck_rows(duck(data_dir), feed_sql.STREAM_REPEAT_ALERTS_SQL)
 
 
+def test_stream_jobs_run_twice_on_one_state(spark):
+    data_dir, folder = sf_dir("sf0.001"), tempfile.mkdtemp(prefix="jobs-")
+    for name in ("stream_feed_ingest", "stream_feed_state", "stream_repeat_alerts"):
+        once, twice = (spark_rows(getattr(jobs, name)(spark, data_dir, f"{folder}/{name}")) for _ in range(2))
+        assert once == twice
+
+
+def test_a_stream_without_files_gives_no_events(spark):
+    source, state = tempfile.mkdtemp(prefix="feed-source-"), tempfile.mkdtemp(prefix="feed-events-")
+    feed_stream.ingest_arrivals(_stream(spark, source), state)
+    assert feed_stream.distinct_events(spark, state).count() == 0
+
+
 def test_daily_counts_do_not_depend_on_batching(spark):
     data_dir = sf_dir("sf0.01")
     events = feed.earliest_arrivals(read_feed(spark, data_dir))
@@ -100,6 +122,15 @@ def test_daily_counts_do_not_depend_on_batching(spark):
     assert counted + late == parsed
 
 
+def _merge_in_turn(spark, violations, feeds):
+    applied = None
+    for events in feeds:
+        target = tempfile.mkdtemp(prefix="merged-") + "/run"
+        merge_feed(violations, events, target, applied)
+        violations, applied = merged_tables(spark, target)
+    return violations, applied
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_merge_is_idempotent_and_resumable(spark, folder):
     data_dir = sf_dir(folder)
@@ -108,18 +139,10 @@ def test_merge_is_idempotent_and_resumable(spark, folder):
     once = spark_rows(feed.apply_feed(target, events))
     assert once == duck_rows(duck(data_dir), feed_sql.APPLY_FEED_MERGE_SQL)
 
-    table = FeedMergedTable(spark, tempfile.mkdtemp(prefix="merged-") + "/t")
-    table.initialize(target)
     early = events.where(F.pmod(F.col("event_id"), F.lit(2)) == 0)
-    table.apply(early)
-    table.compact()
-    table.apply(events)
-    table.apply(events)
-    assert spark_rows(table.current()) == once
-    table.compact()
-    assert spark_rows(table.current()) == once
-    applied = table.applied_events()
-    assert applied.select("event_id").distinct().count() == events.select("event_id").distinct().count()
+    merged, applied = _merge_in_turn(spark, target, [early, events, events])
+    assert spark_rows(merged) == once
+    assert applied.count() == events.select("event_id").distinct().count()
 
 
 def test_merge_ignores_an_older_event_arriving_late(spark):
@@ -134,11 +157,7 @@ def test_merge_ignores_an_older_event_arriving_late(spark):
     older = spark.createDataFrame(
         [(10, None, "delete", "1", None, "Bronx", "05/01/2024", None, "04L", "Critical", None, "01", "000100")], schema
     )
-    table = FeedMergedTable(spark, tempfile.mkdtemp(prefix="merged-") + "/t")
-    table.initialize(base)
-    table.apply(newer)
-    table.apply(older)
-    rows = table.current().collect()
+    rows = _merge_in_turn(spark, base, [newer, older])[0].collect()
     assert len(rows) == 1 and rows[0]["score"] == 30
 
 
@@ -149,11 +168,8 @@ def test_an_unusable_event_never_blocks_an_older_one(spark):
         return spark.createDataFrame([row], S.FEED_SCHEMA)
 
     for order in ([event(20, None, "40"), event(15, "01", "30")], [event(15, "01", "30"), event(20, None, "40")]):
-        table = FeedMergedTable(spark, tempfile.mkdtemp(prefix="merged-") + "/t")
-        table.initialize(spark.createDataFrame([], S.CLEANED_SCHEMA))
-        for one in order:
-            table.apply(one)
-        assert [r["score"] for r in table.current().collect()] == [30]
+        merged, _ = _merge_in_turn(spark, spark.createDataFrame([], S.CLEANED_SCHEMA), order)
+        assert [r["score"] for r in merged.collect()] == [30]
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -165,52 +181,14 @@ def test_applied_versions_count_every_event_once(spark, folder):
     assert sum(sum(r[2:]) for r in got.elements()) == events.select("event_id").distinct().count()
 
 
-class _FailingOnce:
-    """Raises the first time it is called for one chosen batch, then lets everything through."""
-
-    def __init__(self, handler, fail_batch):
-        self.handler = handler
-        self.fail_batch = fail_batch
-        self.failed = False
-
-    def __call__(self, batch, batch_id):
-        self.handler(batch, batch_id)
-        if batch_id == self.fail_batch and not self.failed:
-            self.failed = True
-            raise RuntimeError("simulated crash after the batch was written")
-
-
-def test_event_table_survives_a_crash_mid_stream(spark):
-    data_dir = sf_dir("sf0.01")
-    _, paths = _landing(spark, data_dir, 3)
-    source = tempfile.mkdtemp(prefix="feed-source-")
-    _link_all(paths, source)
-    table = feed_stream.FeedEventTable(spark, tempfile.mkdtemp(prefix="feed-events-"))
-    table._append = _FailingOnce(table._append, fail_batch=1)
-    with pytest.raises(Exception):
-        table.ingest(source, max_files_per_trigger=1)
-    table.ingest(source, max_files_per_trigger=1)
-    assert spark_rows(table.events()) == duck_rows(duck(data_dir), feed_sql.STREAM_FEED_INGEST_SQL)
-
-
-def test_merge_survives_a_crash_before_commit(spark):
-    data_dir = sf_dir("sf0.01")
+def test_a_merge_that_stopped_is_repeated_from_the_same_input(spark):
+    data_dir = sf_dir("sf0.001")
     target = cleaning.cleaned_violations(read_export(spark, data_dir))
     events = read_feed(spark, data_dir)
-    table = FeedMergedTable(spark, tempfile.mkdtemp(prefix="merged-") + "/t")
-    table.initialize(target)
-    commit = table._commit
-
-    def crash(version, kind, path, data_format="parquet"):
-        raise RuntimeError("simulated crash before the commit")
-
-    table._commit = crash
-    with pytest.raises(RuntimeError):
-        table.apply(events)
-    table._commit = commit
-    assert spark_rows(table.current()) == spark_rows(target)
-    assert table.applied_events().count() == 0
-    table.apply(events.limit(0))
-    assert table.applied_events().count() == 0
-    table.apply(events)
-    assert spark_rows(table.current()) == duck_rows(duck(data_dir), feed_sql.APPLY_FEED_MERGE_SQL)
+    folder = tempfile.mkdtemp(prefix="merged-")
+    spark.range(1).write.parquet(f"{folder}/first/violations")  # made up for the test: stands in the way
+    with pytest.raises(AnalysisException):
+        merge_feed(target, events, f"{folder}/first")
+    merge_feed(target, events, f"{folder}/second")
+    merged, _ = merged_tables(spark, f"{folder}/second")
+    assert spark_rows(merged) == duck_rows(duck(data_dir), feed_sql.APPLY_FEED_MERGE_SQL)

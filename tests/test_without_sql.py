@@ -142,16 +142,21 @@ def test_beta_binomial_without_overdispersion_pools(spark):
 
 def test_worsen_classifier_beats_chance_on_held_out(spark, violations):
     scored = models.worsen_classifier(violations)
-    held = scored.where("held_out").select("worsened", "p_worsened").collect()
+    held = scored.where("held_out and worsened is not null").select("worsened", "p_worsened").collect()
     pos = [r[1] for r in held if r[0]]
     neg = [r[1] for r in held if not r[0]]
     assert pos and neg
     wins = sum((p > q) + 0.5 * (p == q) for p in pos for q in neg)
     assert wins / (len(pos) * len(neg)) > 0.55
     assert scored.count() == scored.select("camis").distinct().count()
+    once = violations.where("inspection_date is not null").groupBy("camis").agg(F.count_distinct("inspection_date").alias("n"))
+    assert scored.join(once, "camis").where("(n = 1) != (worsened is null)").count() == 0
+    assert scored.where("p_worsened is null").count() == 0
 
 
-def test_score_forecast_beats_the_mean_on_held_out(spark, violations):
+def test_score_forecast_beats_the_mean_on_held_out(spark):
+    violations = cleaning.violations_as_scored(read_export(spark, sf_dir("sf0.01"))).cache()
+    assert violations.where("score is null").count() > 0
     model = models.fit_score_model(violations)
     test = models.history_features(violations).where("held_out")
     pred = model.transform(test).select("score", "prediction").collect()
