@@ -13,8 +13,9 @@ def components(edges: DataFrame) -> DataFrame:
 
     ``edges`` has the columns a and b. Stars grow in turns: first every node passes
     its smallest neighbour to its larger neighbours, then to its smaller ones, until
-    every edge leads to a root. Long chains shrink by a factor each turn, and no
-    task needs all neighbours of a node.
+    every edge leads to a root. Long chains shrink by a factor each turn. Minima are
+    formed before the shuffle; in the joins a hub's edges, two numbers each, share one
+    key, which adaptive execution splits once it is large.
     """
     now = stored(edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     state = None
