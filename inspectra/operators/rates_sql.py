@@ -1,6 +1,7 @@
 """DuckDB statements of the rates, used to check the Spark jobs."""
 
 from inspectra.operators.history_sql import HISTORY_CTES
+from inspectra.sources.csv_lines_sql import PARSE_EXPORT_CSV_SQL
 
 
 def _overall(flag: str) -> str:
@@ -59,6 +60,8 @@ SELECT outcome, geo_level, geo_value, total, n, proportion FROM long
 WHERE geo_level = 'all' OR (geo_value IS NOT NULL AND n > 0)"""
 )
 
+RATES_FROM_CSV_SQL = f"WITH inspection_export AS ({PARSE_EXPORT_CSV_SQL}) SELECT * FROM ({ALL_RATES_SQL})"
+
 RATES_KEEP_EMPTY_SQL = (
     HISTORY_CTES
     + _LONG_CTE

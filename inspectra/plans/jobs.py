@@ -254,9 +254,22 @@ def tract_rates_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
     return rates.tract_rates_by_borough(_outcome(spark, data_dir))
 
 
-def all_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw export to every rate in one run, storing both cleaning stages on the way."""
-    return pipeline.run_all_rates(spark, read_export(spark, data_dir), fresh_path(spark, "all_rates"))
+def all_rates(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Raw export to every rate in one run, storing both cleaning stages under ``target``.
+
+    A stage that is already there is never replaced: the run is refused.
+    """
+    return pipeline.run_all_rates(spark, read_export(spark, data_dir), target or fresh_path(spark, "all_rates"))
+
+
+def rates_from_csv(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Every rate of the snapshot that arrived as CSV text.
+
+    Stores the quarantined lines, the records and both cleaning stages under ``target``,
+    and refuses to replace any of them.
+    """
+    target = target or fresh_path(spark, "rates_from_csv")
+    return pipeline.run_all_rates(spark, parse_export_csv(spark, data_dir, target), target)
 
 
 def shrunk_tract_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -467,15 +480,16 @@ def _checked_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines
 
 
-def parse_export_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_export_csv(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Parse the snapshot's lines into a records table, keeping bad lines in a quarantine.
 
     Lines are classified once and stored partitioned by kind; the
     ``quoting`` and ``field_count`` partitions are the quarantine, and the
-    records table is parsed from the ``record`` partition.
+    records table is parsed from the ``record`` partition. Both are stored
+    under ``target``.
     """
     lines = _checked_lines(spark, data_dir)
-    root = fresh_path(spark, "parsed_snapshot")
+    root = target or fresh_path(spark, "parsed_snapshot")
     classified = csv_lines.classify_lines(lines).where(F.col("kind").isin("record", "quoting", "field_count"))
     classified.select("file_name", "line_number", "line", "text", "kind").write.mode("errorifexists").partitionBy(
         "kind"

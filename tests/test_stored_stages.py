@@ -1,12 +1,16 @@
 """Stored stages follow the export they were made from."""
 
+import os
 import random
 import tempfile
 
-from inspectra.operators import linkage
+import pytest
+from pyspark.errors import AnalysisException
+
+from inspectra.operators import linkage, rates_sql
 from inspectra.plans import jobs, pipeline
 from inspectra.sources.tables import read_export
-from oracle import sf_dir
+from oracle import duck, duck_rows, sf_dir, spark_rows
 
 
 def test_a_replaced_export_changes_the_results(spark):
@@ -21,6 +25,16 @@ def test_a_replaced_export_changes_the_results(spark):
     assert jobs.worsened_rate(spark, folder).collect() != rows
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_rates_from_csv_land_where_the_caller_says(spark, folder):
+    target = tempfile.mkdtemp(prefix="inspectra-rates-") + "/run"
+    got = spark_rows(jobs.rates_from_csv(spark, sf_dir(folder), target))
+    assert got == duck_rows(duck(sf_dir(folder)), rates_sql.RATES_FROM_CSV_SQL)
+    assert {"lines", "records", "first_cleaned", "cleaned_violations"} <= set(os.listdir(target))
+    with pytest.raises(AnalysisException):
+        jobs.rates_from_csv(spark, sf_dir(folder), target)
+
+
 def test_a_long_chain_ends_in_few_rounds(spark, monkeypatch):
     names = [f"{i:04}" for i in range(256)]
     random.Random(1).shuffle(names)
