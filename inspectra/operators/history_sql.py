@@ -95,6 +95,26 @@ SELECT r.camis, r.inspection_date, r.score, r.borough, r.council_district, r.cen
 FROM rep r JOIN visit v ON v.camis = r.camis AND v.inspection_date = r.inspection_date"""
 )
 
+STUDY_RUN_SQL = (
+    HISTORY_CTES
+    + """,
+numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY camis, boro, score, inspection_date, violation_code,
+                               critical_flag, council_district, census_tract) AS copy
+  FROM inspection_export
+)
+SELECT upper(nullif(trim(boro), '')) AS borough,
+       CASE WHEN inspection_date = '01/01/1900' THEN 'not_inspected'
+            WHEN council_district IS NULL OR census_tract IS NULL THEN 'no_geography'
+            WHEN copy > 1 THEN 'repeated'
+            WHEN NOT coalesce(regexp_full_match(trim(inspection_date), '[0-9]{2}/[0-9]{2}/[0-9]{4}'), false)
+              OR try_strptime(trim(inspection_date), '%m/%d/%Y') IS NULL THEN 'no_date'
+            WHEN trim(camis) IN (SELECT camis FROM cohort WHERE camis IS NOT NULL) THEN 'cohort'
+            ELSE 'other' END AS fate,
+       count(*) AS n
+FROM numbered GROUP BY ALL"""
+)
+
 CRITICAL_COHORT_SQL = (
     HISTORY_CTES
     + """

@@ -262,6 +262,23 @@ def all_rates(spark: SparkSession, data_dir: str, target: str | None = None) ->
     return pipeline.run_all_rates(spark, read_export(spark, data_dir), target or fresh_path(spark, "all_rates"))
 
 
+def study_run(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """The whole study in order, every result stored under ``target``; returns the fate of the raw rows.
+
+    Stores the landed export, its profile, both cleaning stages, the score statistics and
+    all rates, and refuses to replace any of them.
+    """
+    target = target or fresh_path(spark, "study")
+    export = ingest.read_landed(spark, ingest.land_export(read_export(spark, data_dir), f"{target}/export"))
+    profiling.profile(export).write.parquet(f"{target}/profile")
+    stages = pipeline.write_stages(spark, export, target)
+    scores = pipeline.read_first_cleaned(spark, stages.first_cleaned).select(parse_int_text("score").alias("score"))
+    stats.score_summary(scores).write.parquet(f"{target}/score_summary")
+    violations = pipeline.read_cleaned(spark, stages.cleaned_violations)
+    rates.rates_long(history.outcome_table(violations)).write.parquet(f"{target}/rates")
+    return cleaning.row_fates(export, history.critical_cohort(violations))
+
+
 def rates_from_csv(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Every rate of the snapshot that arrived as CSV text.
 

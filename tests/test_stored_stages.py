@@ -7,7 +7,7 @@ import tempfile
 import pytest
 from pyspark.errors import AnalysisException
 
-from inspectra.operators import linkage, rates_sql
+from inspectra.operators import history_sql, linkage, rates_sql
 from inspectra.plans import jobs, pipeline
 from inspectra.sources.tables import read_export
 from oracle import duck, duck_rows, sf_dir, spark_rows
@@ -35,6 +35,16 @@ def test_rates_from_csv_land_where_the_caller_says(spark, folder):
         jobs.rates_from_csv(spark, sf_dir(folder), target)
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_a_study_accounts_for_every_raw_row(spark, folder):
+    target = tempfile.mkdtemp(prefix="inspectra-study-") + "/run"
+    fates = jobs.study_run(spark, sf_dir(folder), target)
+    assert spark_rows(fates) == duck_rows(duck(sf_dir(folder)), history_sql.STUDY_RUN_SQL)
+    assert fates.agg({"n": "sum"}).first()[0] == read_export(spark, sf_dir(folder)).count()
+    with pytest.raises(AnalysisException):
+        jobs.study_run(spark, sf_dir(folder), target)
+
+
 def test_a_long_chain_ends_in_few_rounds(spark, monkeypatch):
     names = [f"{i:04}" for i in range(256)]
     random.Random(1).shuffle(names)
