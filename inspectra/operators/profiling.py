@@ -4,17 +4,38 @@ Frequencies of all eight working columns come from one scan: the columns are
 unpivoted to (column_name, value) pairs and counted in a single aggregation
 whose partial step runs map-side. Top-k lists use a row-number filter, which
 Spark turns into a partial top-k before the shuffle.
+
+Most whole rows occur once. Hashes tell which ones surely do, so only the others,
+and not the whole export, are shuffled with all their columns.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from inspectra import schema as S
 from inspectra.functions.expressions import row_key
 
 
+_MASK_BITS = 20  # at most a million masks of 64 bits
+
+
+def with_recurrence(df: DataFrame, key: Column) -> DataFrame:
+    """Adds ``recurs``: false only for rows whose ``key`` no other row has.
+
+    Hashes that occur again set one bit each in masks that are broadcast. Their size is
+    bounded whatever the size of ``df``; a shared bit makes a single row recur, never the reverse.
+    """
+    mask, bit = F.shiftrightunsigned("_hash", 64 - _MASK_BITS), F.expr("shiftleft(1L, cast(_hash & 63 as int))")
+    hashed = df.withColumn("_hash", key)
+    again = hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+    masks = again.groupBy(mask.alias("_mask")).agg(F.bit_or(bit).alias("_bits"))
+    joined = hashed.join(F.broadcast(masks), mask == F.col("_mask"), "left")
+    recurs = F.coalesce(F.col("_bits").bitwiseAND(bit) != 0, F.lit(False))
+    return joined.select(*[df[c] for c in df.columns], recurs.alias("recurs"))
+
+
 def row_count(df: DataFrame) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("n"))
 
@@ -22,13 +43,14 @@ def row_count(df: DataFrame) -> DataFrame:
 def duplicate_rows(df: DataFrame) -> DataFrame:
     """Occurrences of every distinct whole row (null equal to null), largest first.
 
-    Nearly every row occurs once, so the count alone would send almost all rows
-    to one range of the sort; a hash of the row breaks those ties and lets the
-    range partitioner spread them evenly.
+    Rows that surely occur once follow all others as they are, neither shuffled nor sorted.
+    A hash of the row breaks ties among the others and lets the range partitioner spread them evenly.
     """
     cols = df.columns
-    counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
-    return counted.orderBy(F.col("n").desc(), F.xxhash64(*cols))
+    rows = with_recurrence(df, F.xxhash64(*cols))
+    counted = rows.where("recurs").groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
+    single = rows.where("not recurs").select(*cols, F.lit(1).cast("long").alias("n"))
+    return counted.orderBy(F.col("n").desc(), F.xxhash64(*cols)).union(single)
 
 
 def value_counts(df: DataFrame, cols: tuple[str, ...] = S.STAGE1_COLUMNS) -> DataFrame:

@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from inspectra.operators import cleaning, history, rates
+from inspectra.operators import cleaning, history, profiling, rates
 from inspectra.sources import csv_lines
 from inspectra.sources.tables import read_export
 from oracle import sf_dir, spark_rows
@@ -149,3 +149,14 @@ def test_integer_parsing(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r[0] for r in df.select(parse_int_text("t")).collect()]
     assert got == [expected(t) for t in texts]
+
+
+def test_only_rows_that_may_recur_are_grouped_whole(spark):
+    rows = [(str(i), None if i % 3 else "x") for i in range(2000)] + [("7", None)] * 2 + [("a b", "c"), ("a", "b c")]
+    df = spark.createDataFrame(rows, "a string, b string")
+    marked = profiling.with_recurrence(df, F.xxhash64("a", "b")).groupBy("recurs").count()
+    counts = {r["recurs"]: r["count"] for r in marked.collect()}
+    assert sum(counts.values()) == len(rows) and 3 <= counts[True] < 100
+    counted = [tuple(r) for r in profiling.duplicate_rows(df).collect()]
+    assert counted[0] == ("7", None, 3) and {n for *_, n in counted[1:]} == {1} and len(counted) == len(rows) - 2
+    assert [tuple(r) for r in profiling.row_key_collisions(df).collect()] == [("a b c", 2, 2)]
