@@ -109,7 +109,8 @@ def profile(df: DataFrame, cols: tuple[str, ...] = S.STAGE1_COLUMNS, k: int = 20
 def row_key_collisions(df: DataFrame) -> DataFrame:
     """Text row keys (fields joined by spaces, null as ``null``) shared by distinct rows."""
     cols = df.columns
-    distinct_rows = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
+    rows = with_recurrence(df, F.xxhash64(row_key(*cols))).where("recurs")
+    distinct_rows = rows.groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
     keyed = distinct_rows.select(row_key(*cols).alias("row_key"), "n")
     per_key = keyed.groupBy("row_key").agg(F.count(F.lit(1)).alias("distinct_rows"), F.sum("n").alias("n"))
     return per_key.where(F.col("distinct_rows") >= 2)
