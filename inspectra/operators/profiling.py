@@ -76,7 +76,8 @@ def null_score_by_flag(df: DataFrame) -> DataFrame:
 
 def duplicate_group_count(df: DataFrame) -> DataFrame:
     """Number of distinct whole rows that occur at least twice."""
-    groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
+    rows = with_recurrence(df, F.xxhash64(*df.columns)).where("recurs")
+    groups = rows.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
     return groups.agg(F.count_if(F.col("n") >= 2).alias("n"))
 
 
