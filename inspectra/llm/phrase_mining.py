@@ -5,11 +5,12 @@ level by level: a phrase can only be frequent if all shorter phrases in it are.
 Which phrases of a level may be frequent is decided by their counts and kept in a
 bitmap of fixed size, so what tasks hold does not grow with the vocabulary.
 
-The candidates are then counted exactly. They are split into tries of bounded size,
-each stored as a double array: ``base[state] + letter`` is the next state if
-``check`` there names the old one. A trie is broadcast, and numpy advances the states
-of all text positions together, one letter after another. The counts of accepting
-states are added up over all parts of the corpus.
+The candidates are then counted exactly. The places where one begins are dealt by
+their first two words, so each task meets all occurrences of its own phrases and
+the texts are read once, however many candidates there are. The task puts its phrases
+into tries of bounded size, each stored as a double array: ``base[state] + letter`` is
+the next state if ``check`` there names the old one. Numpy advances the states of all
+places together, one letter after another.
 """
 
 from __future__ import annotations
@@ -17,7 +18,6 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from inspectra.llm.tables import read_table, stored
 
 PHRASES_PER_TRIE = 1 << 20
+_WORDS_PER_PART = 1 << 22  # of the texts, for each task that counts phrases
 _LETTER_BITS = 11  # a word of a trie is written as two letters
 _LETTERS = 1 << _LETTER_BITS
 _BITMAP_BITS = 27
@@ -250,8 +251,12 @@ class PhraseTrie:
         self._base[parent[first]] = base
         return np.repeat(base, count) + letter
 
-    def counts(self, words: Words, at: np.ndarray) -> np.ndarray:
-        """How often each state is reached at the end of a second or third word, from the words ``at`` on."""
+    def counts(self, words: Words, at: np.ndarray, times: np.ndarray | None = None) -> np.ndarray:
+        """How often each state is reached at the end of a second or third word, from the words ``at`` on.
+
+        Each of these beginnings counts as many ``times`` as given, or once.
+        """
+        times = np.ones(len(at), np.int64) if times is None else times
         needed = np.zeros(len(words.hashes) + 2, bool)
         for place in range(3):
             needed[at + place] = True
@@ -264,15 +269,15 @@ class PhraseTrie:
         total = np.zeros(len(self._check), np.int64)
         for place in range(3):
             inside = at + place < len(number)
-            at, state = at[inside], state[inside]
+            at, state, times = at[inside], state[inside], times[inside]
             inside = words.piece[at] == words.piece[at + place]
-            at, state = at[inside], state[inside]
+            at, state, times = at[inside], state[inside], times[inside]
             for shift in (_LETTER_BITS, 0):
                 after = self._base[state] + (number[at + place] >> shift & _LETTERS - 1)
                 right = self._check[after] == state
-                at, state = at[right], after[right]
+                at, state, times = at[right], after[right], times[right]
             if place:
-                total += np.bincount(state, minlength=len(total))
+                total += np.bincount(state, times, len(total)).astype(np.int64)
         return total
 
 
@@ -287,10 +292,10 @@ def _may_be_frequent(texts: DataFrame, keys: Callable[[Words], np.ndarray], leas
     return KeyBitmap(sums.where(F.col("n") >= least))
 
 
-def _candidates(texts: DataFrame, words: DataFrame, least: int) -> tuple[DataFrame, Callable[[Words], np.ndarray]]:
-    """Phrases that may be frequent (key, a, b, c, ab, bc), and where pairs of them may begin in some words.
+def _places(texts: DataFrame, words: DataFrame, least: int) -> DataFrame:
+    """Where phrases that may be frequent begin: a, b, c and their number n, in several rows for the same words.
 
-    a, b and c are word hashes, ab and bc the keys of the pairs in a triple; c, ab and bc are 0 in a pair.
+    a, b and c are word hashes; c is 0 where only the pair may be frequent.
     """
     share = texts.sparkSession.sparkContext.broadcast
     frequent_words = share(KeyBitmap(words.where(F.col("n") >= least).select(F.col("hash").alias("key"))))
@@ -302,66 +307,72 @@ def _candidates(texts: DataFrame, words: DataFrame, least: int) -> tuple[DataFra
 
     frequent_pairs = share(_may_be_frequent(texts, all_pairs, least))
 
-    def pairs_at(words: Words) -> np.ndarray:
+    def pairs(words: Words) -> tuple[np.ndarray, np.ndarray]:
         keys, together = words.pairs()
         at = np.flatnonzero(together)
-        return at[frequent_pairs.value.holds(keys[at])]
+        at = at[frequent_pairs.value.holds(keys[at])]
+        return keys[at], at
 
-    def triples(words: Words) -> tuple[np.ndarray, np.ndarray]:
-        at = pairs_at(words)
-        at = at[:-1][np.diff(at) == 1]
-        return _joined(words.pairs()[0][at], words.hashes[at + 2]), at
+    def triples(words: Words, keys: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Keys of the triples, and which of the pairs begin them."""
+        first = np.flatnonzero(np.diff(at) == 1)
+        return _joined(keys[first], words.hashes[at[first] + 2]), first
 
-    frequent_triples = share(_may_be_frequent(texts, lambda words: triples(words)[0], least))
+    frequent_triples = share(_may_be_frequent(texts, lambda words: triples(words, *pairs(words))[0], least))
 
-    def phrases(words: Words) -> tuple[np.ndarray, ...]:
-        keys, h = words.pairs()[0], words.hashes
-        two = pairs_at(words)
-        key, three = triples(words)
-        right = frequent_triples.value.holds(key)
-        key, three = key[right], three[right]
-        pairs = (keys[two], h[two], h[two + 1], np.zeros(len(two), np.uint64))
-        return tuple(map(np.concatenate, zip(pairs, (key, h[three], h[three + 1], h[three + 2]))))
+    def longest(words: Words) -> tuple[np.ndarray, ...]:
+        keys, at = pairs(words)
+        longer, first = triples(words, keys, at)
+        right = frequent_triples.value.holds(longer)
+        first, third = first[right], np.zeros(len(at), np.uint64)
+        keys[first], third[first] = longer[right], words.hashes[at[first] + 2]
+        return keys, words.hashes[at], words.hashes[at + 1], third
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(0, np.uint64)
-        for columns in _gathered(phrases(words) for words, _ in WordReader()(batches)):
-            keys, first = np.unique(columns[0], return_index=True)
-            new = ~np.isin(keys, seen, assume_unique=True)
-            seen = np.concatenate([seen, keys[new]])
-            yield from _batches(["a", "b", "c"], *(c[first[new]] for c in columns[1:]))
-
-    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            a, b, c = (x.to_numpy().view(np.uint64) for x in batch.columns)
-            ab, bc, three = _joined(a, b), _joined(b, c), c != 0
-            key = np.where(three, _joined(ab, c), ab)
-            yield from _batches(["key", "a", "b", "c", "ab", "bc"], key, a, b, c, ab * three, bc * three)
+        for keys, *phrases in _gathered(longest(words) for words, _ in WordReader()(batches)):
+            _, first, n = np.unique(keys, return_index=True, return_counts=True)
+            yield from _batches(["a", "b", "c", "n"], *(c[first] for c in phrases), n)
 
-    found = texts.mapInArrow(collect, "a long, b long, c long").distinct()
-    return stored(found.mapInArrow(keyed, "key long, a long, b long, c long, ab long, bc long"), "candidates"), pairs_at
+    return texts.mapInArrow(collect, "a long, b long, c long, n long")
 
 
-def _counted(texts: DataFrame, candidates: DataFrame, begins: Callable[[Words], np.ndarray]) -> DataFrame:
-    """Exact number of occurrences (key, n) of the candidates."""
-    tries = -(-candidates.count() // PHRASES_PER_TRIE)
+def _summed(a: np.ndarray, b: np.ndarray, c: np.ndarray, n: np.ndarray) -> list[np.ndarray]:
+    """The same places with one row for the same words, those with the same first two together."""
+    order = np.lexsort((c, b, a))
+    a, b, c, n = (x[order] for x in (a, b, c, n))
+    first = np.flatnonzero(np.append(True, (a[1:] != a[:-1]) | (b[1:] != b[:-1]) | (c[1:] != c[:-1])))
+    return [a[first], b[first], c[first], np.add.reduceat(n, first)]
 
-    def one_trie(part: int) -> DataFrame:
-        own = candidates.where(F.pmod(F.xxhash64("a", "b"), F.lit(tries)) == part).select("key", "a", "b", "c").toArrow()
-        keys, *phrases = (own[c].to_numpy().view(np.uint64) for c in own.column_names)
-        trie = texts.sparkSession.sparkContext.broadcast((keys, PhraseTrie(np.stack(phrases, 1))))
 
-        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            keys, automaton = trie.value
-            total = sum(automaton.counts(words, begins(words)) for words, _ in WordReader()(batches))
-            if isinstance(total, np.ndarray):
-                n = total[automaton.state]
-                yield from _batches(["key", "n"], keys[n > 0], n[n > 0])
+def _counted(places: DataFrame, parts: int, least: int) -> DataFrame:
+    """Phrases that occur ``least`` times or more, with their exact number: key, a, b, c, ab, bc and count.
 
-        return texts.mapInArrow(count, "key long, n long")
+    ab and bc are the keys of the pairs in a triple; c, ab and bc are 0 in a pair.
+    """
 
-    empty = texts.sparkSession.createDataFrame([], "key long, n long")
-    return reduce(DataFrame.union, map(one_trie, range(tries)), empty).groupBy("key").agg(F.sum("n").alias("n"))
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = [np.zeros(0, np.uint64)] * 4
+        for more in _gathered(tuple(x.to_numpy().view(np.uint64) for x in batch.columns) for batch in batches):
+            rows = _summed(*map(np.concatenate, zip(rows, more)))
+        new = np.flatnonzero((np.diff(rows[0], prepend=0) != 0) | (np.diff(rows[1], prepend=0) != 0))
+        cuts = new[np.flatnonzero(np.diff(new // PHRASES_PER_TRIE)) + 1]
+        for a, b, c, n in zip(*(np.split(x, cuts) for x in rows)):
+            if not len(a):
+                continue
+            pair = np.append(True, (a[1:] != a[:-1]) | (b[1:] != b[:-1]))
+            phrases = np.concatenate([np.stack([a, b, 0 * c], 1)[pair], np.stack([a, b, c], 1)[c != 0]])
+            trie = PhraseTrie(phrases)
+            piece = np.repeat(np.arange(len(a)), 3)
+            words = Words(np.stack([a, b, c], 1).ravel(), piece, piece, piece, piece, b"")
+            total = trie.counts(words, np.arange(0, 3 * len(a), 3), n.view(np.int64))[trie.state]
+            a, b, c = phrases[total >= least].T
+            ab, bc, three = _joined(a, b), _joined(b, c), c != 0
+            key = np.where(three, _joined(ab, c), ab)
+            yield from _batches(["key", "a", "b", "c", "ab", "bc", "count"], key, a, b, c, ab * three, bc * three, total[total >= least])
+
+    return places.repartition(parts, "a", "b").mapInArrow(
+        count, "key long, a long, b long, c long, ab long, bc long, count long"
+    )
 
 
 def collocations(docs: DataFrame, settings: PhraseSettings = PhraseSettings()) -> DataFrame:
@@ -376,9 +387,8 @@ def collocations(docs: DataFrame, settings: PhraseSettings = PhraseSettings()) -
     lang = F.coalesce("lang", F.lit("und"))
     texts = docs.select(docs["text"], lang.alias("lang"), F.xxhash64(lang).alias("lang_hash"))
     words = stored(_word_counts(texts), "words")
-    candidates, begins = _candidates(texts, words, settings.least)
-    counted = _counted(texts, candidates, begins).where(F.col("n") >= settings.least)
-    found = stored(candidates.join(counted, "key").withColumnRenamed("n", "count"), "phrases")
+    parts = (words.agg(F.sum("n")).first()[0] or 0) // _WORDS_PER_PART + 1
+    found = stored(_counted(_places(texts, words, settings.least), parts, settings.least), "phrases")
 
     def looked_up(phrases: DataFrame, table: DataFrame, key: str, on: str, **columns: str) -> DataFrame:
         side = table.select(F.col(on).alias(key), *(F.col(old).alias(new) for new, old in columns.items()))

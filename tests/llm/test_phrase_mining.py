@@ -70,3 +70,14 @@ def test_trie_counts_overlapping_phrases():
     chosen = [p for i, p in enumerate(want) if i % 3]
     trie = phrase_mining.PhraseTrie(np.array(chosen, np.uint64))
     assert trie.counts(words, np.arange(len(text)))[trie.state].tolist() == [want[p] for p in chosen]
+
+
+def test_more_tries_need_no_more_scans(spark, monkeypatch):
+    docs = spark.createDataFrame(_texts()[:150], SCHEMA).coalesce(1)
+    scan, scans = type(docs).mapInArrow, []
+    monkeypatch.setattr(type(docs), "mapInArrow", lambda df, *args, **named: scans.append(df) or scan(df, *args, **named))
+    phrase_mining.collocations(docs)
+    with_one_trie = len(scans)
+    monkeypatch.setattr(phrase_mining, "PHRASES_PER_TRIE", 40)
+    phrase_mining.collocations(docs)
+    assert len(scans) == 2 * with_one_trie
