@@ -4,19 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from inspectra.session import fresh_path
+from inspectra.session import stored
+
+__all__ = ["read_table", "stored"]
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
-
-
-def stored(df: DataFrame, name: str = "step") -> DataFrame:
-    """The same rows, computed once and kept as a table in the shared checkpoint folder.
-
-    Later readers scan the stored files, so they neither repeat the work nor
-    depend on the executors that did it.
-    """
-    path = fresh_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from inspectra.operators import history
+from inspectra.session import stored
 
 HOLDOUT_BUCKETS = 5  # one bucket in five is held out
 
@@ -85,9 +86,17 @@ def worsen_classifier(violations: DataFrame) -> DataFrame:
 _HISTORY_FEATURES = ["prev_score", "prev_mean", "log_prev_count", "log_prev_gap"]
 
 
+def _scored_inspections(violations: DataFrame) -> DataFrame:
+    facts = history.inspection_facts(violations).where(F.col("score").isNotNull())
+    return facts.select("camis", "inspection_date", "score", "borough")
+
+
 def history_features(violations: DataFrame) -> DataFrame:
     """Per scored inspection after the first: features of the history before it, and its score."""
-    facts = history.inspection_facts(violations).where(F.col("score").isNotNull())
+    return _features_before(_scored_inspections(violations))
+
+
+def _features_before(facts: DataFrame) -> DataFrame:
     w = Window.partitionBy("camis").orderBy("inspection_date")
     before = w.rowsBetween(Window.unboundedPreceding, -1)
     rows = facts.select(
@@ -103,9 +112,8 @@ def history_features(violations: DataFrame) -> DataFrame:
     return rows.where(F.col("prev_score").isNotNull()).withColumn("held_out", holdout_flag("camis"))
 
 
-def _next_features(violations: DataFrame) -> DataFrame:
+def _next_features(facts: DataFrame) -> DataFrame:
     """Features for the inspection after the last one, per establishment with a scored inspection."""
-    facts = history.inspection_facts(violations).where(F.col("score").isNotNull())
     per_camis = facts.groupBy("camis").agg(
         F.max_by(F.struct("inspection_date", "score", "borough"), "inspection_date").alias("last"),
         F.avg("score").alias("prev_mean"),
@@ -133,7 +141,12 @@ def _next_features(violations: DataFrame) -> DataFrame:
 
 
 def fit_score_model(violations: DataFrame):
-    train = history_features(violations).where(~F.col("held_out"))
+    return _fit_scores(_scored_inspections(violations))
+
+
+def _fit_scores(facts: DataFrame):
+    """The fitted pipeline. Its stages each read the features, so these are stored first."""
+    train = stored(_features_before(facts).where(~F.col("held_out")), "score_features")
     lr = LinearRegression(featuresCol="features", maxIter=50, regParam=0.1, elasticNetParam=0.0)
     return _pipeline(_HISTORY_FEATURES, "score", lr).fit(train)
 
@@ -143,8 +156,8 @@ def score_forecast(violations: DataFrame) -> DataFrame:
 
     ``violations`` should keep missing scores null; inspections without a score teach nothing.
     """
-    model = fit_score_model(violations)
-    scored = model.transform(_next_features(violations))
+    facts = stored(_scored_inspections(violations), "scored_inspections")
+    scored = _fit_scores(facts).transform(_next_features(facts))
     return scored.select(
         "camis",
         F.col("prev_count").cast("long").alias("n_inspections"),

@@ -235,3 +235,11 @@ def test_sketches_on_rows_with_nulls_and_repeats(spark):
     approx = {r[0]: r[1] for r in sketches.approx_distinct_establishments(odd).collect()}
     assert set(exact) == set(approx)
     assert all(abs(approx[k] - v) <= 0.05 * v for k, v in exact.items())
+
+
+def test_score_forecast_collapses_the_visits_once(spark, monkeypatch):
+    collapse, calls = models.history.inspection_facts, []
+    monkeypatch.setattr(models.history, "inspection_facts", lambda violations: calls.append(1) or collapse(violations))
+    export = read_export(spark, sf_dir("sf0.001"))
+    assert models.score_forecast(cleaning.violations_as_scored(export)).count() > 0
+    assert len(calls) == 1
