@@ -248,9 +248,9 @@ def _groups(docs: DataFrame, sketched: DataFrame, settings: NearDuplicateSetting
     pairs = few.join(other, "key").where("root < root_b").select(F.col("s").alias("a"), "b")
     many = members.where(F.col("n") > _FEW)
     to_hub = many.where("root != hub.root").select(F.col("s").alias("a"), F.col("hub.s").alias("b"))
-    roots = _join_groups(_links(pairs.union(to_hub).distinct(), sets, settings), roots)[1]
     met = many.select("hub.s", F.col("s").alias("b")).toDF("h", "s").distinct()
-    roots = _join_groups(_links(_by_differences(met, roots, sets, settings), sets, settings), roots)[1]
+    pairs = pairs.union(to_hub).union(_by_differences(met, roots, sets, settings)).distinct()
+    roots = _join_groups(_links(pairs, sets, settings), roots)[1]
     return roots.select(F.col("s").alias("node"), "root")
 
 
@@ -279,41 +279,46 @@ def _join_groups(links: DataFrame, roots: DataFrame) -> tuple[int, DataFrame]:
 
 
 def _by_differences(members: DataFrame, roots: DataFrame, sets: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
-    """Pairs (a, b) among which are all links still missing between sets s that met the same hub h.
-
-    Let t be the least similarity, a a set that is not linked with its hub, and b one
-    that is linked with a. Then a shares more than t / (1 + t) of the shingles in which
-    b differs from the hub. So b asks for as many of its differences, the rarest ones, as
-    are sure to include a shared one, and every a answers for all of its own. Of two
-    linked sets of different components, one at least is not linked with the hub.
-    Few sets have the same rare differences, so few pairs are left.
+    """Pairs (a, b) that join, with the links to the hubs, all linked sets s that met the same hub h.
+
+    Two sets differ from each other in the shingles in which just one of them differs from
+    the hub. Linked sets differ in few shingles, so they share a number of differences from
+    the hub that follows from the sizes; where that number is 0, both are linked with the hub.
+    With the differences of each set ranked, the rarest ones first, the first shared one
+    must come early enough in both sets to leave room for the others. Few sets have the same
+    rare differences, so few pairs are left, even among many sets that are almost similar enough.
     """
     own = roots.select("s", "root")
     hubs = roots.select(F.col("s").alias("h"), F.col("root").alias("root_h"))
     apart = members.join(own, "s").join(hubs, "h").select("h", "s", (F.col("root") != F.col("root_h")).alias("apart"))
     left = apart.where("apart").select("h").distinct()
-    items = sets.select("s", "items")
-    both = apart.join(left, "h", "left_semi").join(items, "s").join(items.toDF("h", "items_h"), "h").select("h", "s", "apart", "items", "items_h")
+    items = sets.select("s", "n", "items")
+    hub_items = sets.select(F.col("s").alias("h"), F.col("items").alias("items_h"))
+    both = apart.join(left, "h", "left_semi").join(items, "s").join(hub_items, "h").select("h", "s", "apart", "n", "items", "items_h")
 
     def differ(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(0, batch.num_rows, 256):
                 part = batch.slice(i, 256)
-                found = [np.setxor1d(_numbers(a.as_py()), _numbers(b.as_py()), True) for a, b in zip(part.column(3), part.column(4))]
-                at = pa.array(np.repeat(np.arange(len(found)), [len(x) for x in found]))
-                columns = [part.column(c).take(at) for c in range(3)]
-                yield pa.RecordBatch.from_arrays([*columns, pa.array(np.concatenate(found))], ["h", "s", "apart", "e"])
-
-    rows = both.mapInArrow(differ, "h long, s long, apart boolean, e long")
+                found = [np.setxor1d(_numbers(a.as_py()), _numbers(b.as_py()), True) for a, b in zip(part.column(4), part.column(5))]
+                sizes = np.array([len(x) for x in found])
+                at = np.repeat(np.arange(len(found)), sizes)
+                columns = [part.column(c).take(pa.array(at)) for c in range(4)]
+                new = [pa.array(sizes[at]), pa.array(np.concatenate(found))]
+                yield pa.RecordBatch.from_arrays([*columns, *new], ["h", "s", "apart", "n", "differences", "e"])
+
+    rows = both.mapInArrow(differ, "h long, s long, apart boolean, n long, differences long, e long")
     common = rows.withColumn("sets", F.count("*").over(Window.partitionBy("h", "e")))
-    own_rows = Window.partitionBy("h", "s")
-    size = F.count("*").over(own_rows)
-    sure = size - F.floor(size * settings.percent / (100 + settings.percent))
-    ranked = common.withColumn("asks", F.row_number().over(own_rows.orderBy("sets", "e")) <= sure)
-    shared = ranked.where("sets > 1").join(own, "s")
-    asking = shared.where("asks").select("h", "e", F.col("s").alias("b"), F.col("root").alias("root_b"))
-    answering = shared.where("apart").select("h", "e", F.col("s").alias("a"), "root")
-    return answering.join(asking, ["h", "e"]).where("root != root_b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    rank = F.row_number().over(Window.partitionBy("h", "s").orderBy("sets", "e"))
+    # A set of n shingles differs from a linked one in at most n * (100 - percent) / percent of them.
+    early = F.col("later") * settings.percent >= F.col("differences") * settings.percent - F.col("n") * (100 - settings.percent)
+    ranked = common.withColumn("later", F.col("differences") - rank + 1).where(early & (F.col("sets") > 1)).join(own, "s")
+    names = {"s": "b", "apart": "apart_b", "n": "n_b", "differences": "differences_b", "later": "later_b", "root": "root_b"}
+    other = ranked.select("h", "e", *(F.col(old).alias(new) for old, new in names.items()))
+    apart_by = F.floor((F.col("n") + F.col("n_b")) * (100 - settings.percent) / (100 + settings.percent))
+    shared = F.col("differences") + F.col("differences_b") - apart_by  # twice the least number
+    met = ranked.where("apart").join(other, ["h", "e"]).where("root != root_b and (s < b or not apart_b)")
+    return met.where((shared > 0) & (2 * F.least("later", "later_b") >= shared)).select(F.col("s").alias("a"), "b").distinct()
 
 
 def group_documents(docs: DataFrame, settings: NearDuplicateSettings = NearDuplicateSettings()) -> DataFrame:

@@ -81,3 +81,28 @@ def test_no_link_is_lost_among_near_misses(spark, monkeypatch):
     want = _groups(rows, 2)
     assert 20 < len({least for _, _, least in want}) < 240
     assert Counter((r.doc_id, r.n_shingles, r.component_id) for r in got) == want
+
+
+def test_near_misses_are_hardly_compared(spark, monkeypatch):
+    """Many texts made from one, all a little too different, must not be compared pair by pair."""
+    compared = []
+    links = near_duplicates._links
+
+    def counted(pairs, sets, settings):
+        compared.append(pairs.count())
+        return links(pairs, sets, settings)
+
+    monkeypatch.setattr(near_duplicates, "_links", counted)
+    rng = random.Random(4)
+    base = [f"w{i}" for i in range(200)]
+    edits = [[f"e{i}-{j}" for j in range(12)] for i in range(200)]  # copies share some of their edits
+    rows = []
+    for i in range(200):
+        copy = list(base)
+        for at in rng.sample(range(200), 20):
+            copy[at] = rng.choice(edits[at])
+        rows.append((i, " ".join(copy), None, None))
+    docs = spark.createDataFrame(rows, SCHEMA)
+    got = near_duplicates.group_documents(docs, NearDuplicateSettings(words=2)).collect()
+    assert Counter((r.doc_id, r.n_shingles, r.component_id) for r in got) == _groups(rows, 2)
+    assert sum(compared) < len(rows) ** 2 // 10  # a fifth of all pairs
