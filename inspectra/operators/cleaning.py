@@ -72,27 +72,26 @@ def dated(violations: DataFrame) -> DataFrame:
     return violations.where(F.col("inspection_date").isNotNull())
 
 
-def row_fates(export: DataFrame, cohort: DataFrame) -> DataFrame:
+def row_fates(export: DataFrame, violations: DataFrame, cohort: DataFrame) -> DataFrame:
     """Raw rows per borough and fate: where cleaning dropped them, or what they fed.
 
-    ``cohort`` has the ``camis`` of every establishment that the study follows. Equal
-    rows are counted before the join, so copies shrink before they are shuffled.
+    ``violations`` are the cleaned violations of ``export``; ``cohort`` has the ``camis`` of
+    every establishment that the study follows. Cleaning keeps one of several equal rows,
+    so those repeated are the rows it did not drop, less the violations. No whole row is shuffled.
     """
-    rows = export.select(*S.STAGE1_COLUMNS).groupBy(*S.STAGE1_COLUMNS).agg(F.count("*").alias("rows"))
-    followed = cohort.select(F.col("camis").alias("cohort_camis")).distinct()
-    joined = rows.join(followed, E.clean_text("camis") == F.col("cohort_camis"), "left")
     dropped = F.when(F.col("inspection_date") == S.UNINSPECTED_DATE, "not_inspected").when(
         F.col("council_district").isNull() | F.col("census_tract").isNull(), "no_geography"
     )
-    kept = (
-        F.when(E.parse_us_date(F.trim(F.col("inspection_date"))).isNull(), "no_date")
-        .when(F.col("cohort_camis").isNotNull(), "cohort")
-        .otherwise("other")
-    )
-    first = F.struct(F.coalesce(dropped, kept).alias("fate"), F.when(dropped.isNull(), 1).otherwise(F.col("rows")).alias("n"))
-    copies = F.struct(F.lit("repeated").alias("fate"), F.when(dropped.isNull(), F.col("rows") - 1).otherwise(0).alias("n"))
-    fates = joined.select(E.upper_text("boro").alias("borough"), F.explode(F.array(first, copies)).alias("x")).where("x.n > 0")
-    return fates.groupBy("borough", F.col("x.fate").alias("fate")).agg(F.sum("x.n").alias("n"))
+    raw = export.select(E.upper_text("boro").alias("borough"), F.coalesce(dropped, F.lit("repeated")).alias("fate"))
+    raw = raw.groupBy("borough", "fate").agg(F.count("*").alias("n"))
+    followed = cohort.select(F.col("camis").alias("cohort_camis")).distinct()
+    kept = violations.groupBy("camis", "borough", F.col("inspection_date").isNull().alias("undated")).agg(F.count("*").alias("rows"))
+    joined = kept.join(followed, F.col("camis") == F.col("cohort_camis"), "left")
+    fate = F.when(F.col("undated"), "no_date").when(F.col("cohort_camis").isNotNull(), "cohort").otherwise("other")
+    first = F.struct(fate.alias("fate"), F.col("rows").alias("n"))
+    not_repeated = F.struct(F.lit("repeated").alias("fate"), (-F.col("rows")).alias("n"))
+    fed = joined.select("borough", F.explode(F.array(first, not_repeated)).alias("x")).select("borough", "x.*")
+    return raw.union(fed).groupBy("borough", "fate").agg(F.sum("n").alias("n")).where("n > 0")
 
 
 def with_row_ids(df: DataFrame, id_col: str = "row_id") -> DataFrame:

@@ -31,7 +31,7 @@ from inspectra.operators import (
     upkeep,
 )
 from inspectra.plans import feed_merge, pipeline, views
-from inspectra.session import fresh_path
+from inspectra.session import fresh_path, stored
 from inspectra.sources import csv_io, csv_lines, ingest
 from inspectra.sources.tables import read_csv_lines, read_export, read_feed, read_violation_codes, table_path
 from inspectra.streaming import feed_stream
@@ -275,8 +275,9 @@ def study_run(spark: SparkSession, data_dir: str, target: str | None = None) ->
     scores = pipeline.read_first_cleaned(spark, stages.first_cleaned).select(parse_int_text("score").alias("score"))
     stats.score_summary(scores).write.parquet(f"{target}/score_summary")
     violations = pipeline.read_cleaned(spark, stages.cleaned_violations)
-    rates.rates_long(history.outcome_table(violations)).write.parquet(f"{target}/rates")
-    return cleaning.row_fates(export, history.critical_cohort(violations))
+    outcomes = stored(history.outcome_table(violations), "outcomes")
+    rates.rates_long(outcomes).write.parquet(f"{target}/rates")
+    return cleaning.row_fates(export, violations, outcomes)
 
 
 def rates_from_csv(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
