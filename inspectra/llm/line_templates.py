@@ -29,6 +29,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from inspectra.functions.key_masks import with_membership
 from inspectra.llm.components import components
 from inspectra.llm.near_duplicates import SetSketch
 from inspectra.llm.tables import read_table, stored
@@ -156,13 +157,18 @@ def recurring_lines(docs: DataFrame, settings: TemplateSettings = TemplateSettin
 
 
 def _with_drops(docs: DataFrame, settings: TemplateSettings) -> DataFrame:
-    """The rows as ``doc``, with ``drop``, the numbers of the lines to drop, and ``clean``, the text without them."""
-    slots = F.explode(F.sequence(F.lit(0), F.lit(_SLOTS - 1))).alias("slot")
-    drops = recurring_lines(docs, settings).select("text_key", "lines", slots)
+    """The rows as ``doc``, with ``drop``, the numbers of the lines to drop, and ``clean``, the text without them.
+
+    Only texts that may lose lines are shuffled.
+    """
+    drops = stored(recurring_lines(docs, settings), "drops")
     doc = F.struct(*(docs[c] for c in docs.columns)).alias("doc")
     rows = docs.select(doc, F.xxhash64(docs["text"]).alias("_key"), (F.spark_partition_id() % _SLOTS).alias("_slot"))
-    on = (rows["_key"] == drops["text_key"]) & (rows["_slot"] == drops["slot"]) & F.col("doc.text").isNotNull()
-    found = rows.join(drops, on, "left")
+    marked = with_membership(rows, F.col("_key"), drops.select(F.col("text_key").alias("_hash")), "listed")
+    slots = drops.select("text_key", "lines", F.explode(F.sequence(F.lit(0), F.lit(_SLOTS - 1))).alias("slot"))
+    on = (F.col("_key") == F.col("text_key")) & (F.col("_slot") == F.col("slot")) & F.col("doc.text").isNotNull()
+    found = marked.where("listed").join(slots, on, "left").select("doc", "lines")
+    found = found.union(marked.where("not listed").select("doc", F.lit(None).cast("array<int>")))
     kept = F.filter(F.split("doc.text", "\n"), lambda x, i: ~F.array_contains("lines", i))
     clean = F.when(F.col("lines").isNull(), F.col("doc.text")).otherwise(F.array_join(kept, "\n"))
     return found.select("doc", F.col("lines").alias("drop"), clean.alias("clean"))

@@ -16,24 +16,13 @@ from pyspark.sql import functions as F
 
 from inspectra import schema as S
 from inspectra.functions.expressions import row_key
-
-
-_MASK_BITS = 20  # at most a million masks of 64 bits
+from inspectra.functions.key_masks import with_membership
 
 
 def with_recurrence(df: DataFrame, key: Column) -> DataFrame:
-    """Adds ``recurs``: false only for rows whose ``key`` no other row has.
-
-    Hashes that occur again set one bit each in masks that are broadcast. Their size is
-    bounded whatever the size of ``df``; a shared bit makes a single row recur, never the reverse.
-    """
-    mask, bit = F.shiftrightunsigned("_hash", 64 - _MASK_BITS), F.expr("shiftleft(1L, cast(_hash & 63 as int))")
-    hashed = df.withColumn("_hash", key)
-    again = hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
-    masks = again.groupBy(mask.alias("_mask")).agg(F.bit_or(bit).alias("_bits"))
-    joined = hashed.join(F.broadcast(masks), mask == F.col("_mask"), "left")
-    recurs = F.coalesce(F.col("_bits").bitwiseAND(bit) != 0, F.lit(False))
-    return joined.select(*[df[c] for c in df.columns], recurs.alias("recurs"))
+    """Adds ``recurs``: false only for rows whose ``key`` no other row has."""
+    again = df.withColumn("_hash", key).groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+    return with_membership(df, key, again, "recurs")
 
 
 def row_count(df: DataFrame) -> DataFrame:

@@ -114,3 +114,19 @@ def test_drops_match_counting_by_hand(spark):
         else:
             assert left == ([] if len(holders) >= 5 else holders)
     assert all(clean[i].split("\n")[:12] == t.split("\n")[:12] for i, t in enumerate(texts))
+
+
+def test_only_texts_that_may_lose_lines_are_shuffled(spark):
+    """Made-up texts: long ones of their own, and some that share a line."""
+    rng = random.Random(8)
+
+    def prose(k):
+        return " ".join("".join(rng.choices("abcdefghij", k=8)) for _ in range(k))
+
+    texts = [prose(60) for _ in range(100)] + [f"{prose(12)}\nall rights reserved by the press" for _ in range(8)]
+    docs = spark.createDataFrame([(i, t, len(t), None) for i, t in enumerate(texts)], SCHEMA)
+    found = line_templates._with_drops(docs, line_templates.TemplateSettings())
+    rows = found.select("doc.doc_id", "drop").collect()
+    assert sorted(r.doc_id for r in rows) == list(range(108))
+    assert {r.doc_id: r.drop for r in rows if r.drop} == {i: [1] for i in range(100, 108)}
+    assert "Union" in found._jdf.queryExecution().optimizedPlan().toString()
