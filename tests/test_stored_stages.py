@@ -41,6 +41,8 @@ def test_a_study_accounts_for_every_raw_row(spark, folder):
     fates = jobs.study_run(spark, sf_dir(folder), target)
     assert spark_rows(fates) == duck_rows(duck(sf_dir(folder)), history_sql.STUDY_RUN_SQL)
     assert fates.agg({"n": "sum"}).first()[0] == read_export(spark, sf_dir(folder)).count()
+    shuffles = [x for x in fates._jdf.queryExecution().executedPlan().toString().splitlines() if "hashpartitioning" in x]
+    assert shuffles and not any("violation_code" in x for x in shuffles)  # whole rows stay where they are
     with pytest.raises(AnalysisException):
         jobs.study_run(spark, sf_dir(folder), target)
 
