@@ -123,6 +123,11 @@ def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(batch.columns[:2], ["a", "b"]).filter(pa.array((a == b).mean(1) >= 0.5))
 
 
+def _among(df: DataFrame, column: str, keys: DataFrame) -> DataFrame:
+    """The rows whose ``column`` is in that of ``keys``, and few others. Nothing is shuffled for the rest."""
+    return with_membership(df, F.col(column), keys.select(F.col(column).alias("_hash")), "among").where("among").drop("among")
+
+
 def _families(parsed: DataFrame) -> DataFrame:
     """``node``, the key of every text that has near copies, and ``root``, the name of its family.
 
@@ -133,23 +138,29 @@ def _families(parsed: DataFrame) -> DataFrame:
     bands = [F.xxhash64(F.lit(i), F.substring("sketch", i * width + 1, width)) for i in range(_BANDS)]
     spread = texts.select(F.col("text_key").alias("a"), F.explode(F.array(*bands)).alias("band"))
     hubs = spread.groupBy("band").agg(F.min("a").alias("b"), F.count("*").alias("n")).where("n > 1").select("band", "b")
-    pairs = spread.join(hubs, "band").where("a != b").select("a", "b").distinct()
+    hubs = stored(hubs, "hubs")
+    pairs = _among(spread, "band", hubs).join(hubs, "band").where("a != b").select("a", "b").distinct()
     first, second = (texts.select(F.col("text_key").alias(f"key_{x}"), F.col("sketch").alias(f"sketch_{x}")) for x in "ab")
     both = pairs.join(first, pairs["a"] == first["key_a"]).join(second, F.col("b") == second["key_b"])
     return components(both.select("a", "b", "sketch_a", "sketch_b").mapInArrow(_alike, "a long, b long"))
 
 
 def recurring_lines(docs: DataFrame, settings: TemplateSettings = TemplateSettings()) -> DataFrame:
-    """text_key and ``lines``, the numbers (from 0) of the lines to drop, of every text that has some."""
+    """text_key and ``lines``, the numbers (from 0) of the lines to drop, of every text that has some.
+
+    Most templates stand in fewer lines than the families they need, so only the others are followed to their families.
+    """
     parsed = stored(_parsed(docs, settings), "lines")
     families = stored(_families(parsed), "families")
     family = F.coalesce("root", "text_key")
+    needed = F.when(F.col("passage"), settings.passage_families).otherwise(settings.min_families)
     spread = parsed.select("text_key", "line", "passage", F.explode("templates").alias("template"))
+    often = spread.groupBy("template", "passage").agg(F.count("*").alias("n")).where(F.col("n") >= needed)
+    spread = stored(_among(spread, "template", often), "repeated")
     held = spread.select("template", "passage", "text_key").distinct()
     named = held.join(families, held["text_key"] == families["node"], "left")
     spans = named.select("template", "passage", family.alias("family")).distinct()
     counted = spans.groupBy("template", "passage").agg(F.count("*").alias("n"), F.min("family").alias("keeper"))
-    needed = F.when(F.col("passage"), settings.passage_families).otherwise(settings.min_families)
     recurring = stored(counted.where(F.col("n") >= needed).select("template", "keeper"), "templates")
     found = spread.join(recurring, "template")
     drops = found.join(families, found["text_key"] == families["node"], "left").where(~F.col("passage") | (F.col("keeper") != family))
@@ -159,7 +170,8 @@ def recurring_lines(docs: DataFrame, settings: TemplateSettings = TemplateSettin
 def _with_drops(docs: DataFrame, settings: TemplateSettings) -> DataFrame:
     """The rows as ``doc``, with ``drop``, the numbers of the lines to drop, and ``clean``, the text without them.
 
-    Only texts that may lose lines are shuffled.
+    Only texts that may lose lines are shuffled. Their dropped lines, repeated for each slot, take much more memory
+    than their stored size tells, so they are never broadcast.
     """
     drops = stored(recurring_lines(docs, settings), "drops")
     doc = F.struct(*(docs[c] for c in docs.columns)).alias("doc")
@@ -167,7 +179,7 @@ def _with_drops(docs: DataFrame, settings: TemplateSettings) -> DataFrame:
     marked = with_membership(rows, F.col("_key"), drops.select(F.col("text_key").alias("_hash")), "listed")
     slots = drops.select("text_key", "lines", F.explode(F.sequence(F.lit(0), F.lit(_SLOTS - 1))).alias("slot"))
     on = (F.col("_key") == F.col("text_key")) & (F.col("_slot") == F.col("slot")) & F.col("doc.text").isNotNull()
-    found = marked.where("listed").join(slots, on, "left").select("doc", "lines")
+    found = marked.where("listed").join(slots.hint("merge"), on, "left").select("doc", "lines")
     found = found.union(marked.where("not listed").select("doc", F.lit(None).cast("array<int>")))
     kept = F.filter(F.split("doc.text", "\n"), lambda x, i: ~F.array_contains("lines", i))
     clean = F.when(F.col("lines").isNull(), F.col("doc.text")).otherwise(F.array_join(kept, "\n"))

@@ -130,3 +130,17 @@ def test_only_texts_that_may_lose_lines_are_shuffled(spark):
     assert sorted(r.doc_id for r in rows) == list(range(108))
     assert {r.doc_id: r.drop for r in rows if r.drop} == {i: [1] for i in range(100, 108)}
     assert "Union" in found._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_lines_that_cannot_recur_are_not_followed(spark, monkeypatch):
+    """Made-up texts: most lines stand in one of them."""
+    rng = random.Random(12)
+    notice, rare = _lines(rng, 2, words=6)
+    texts = ["\n".join([*_lines(rng, 10), notice, *[rare] * (i < 4)]) for i in range(30)]
+    docs = spark.createDataFrame([(i, t, len(t), None) for i, t in enumerate(texts)], SCHEMA)
+    store, kept = line_templates.stored, {}
+    monkeypatch.setattr(line_templates, "stored", lambda df, name: kept.setdefault(name, store(df, name)))
+    found = line_templates._with_drops(docs, line_templates.TemplateSettings())
+    assert {tuple(r.drop) for r in found.select("drop").collect()} == {(10,)}
+    assert 30 <= kept["repeated"].count() < 40
+    assert "SortMergeJoin" in found._jdf.queryExecution().executedPlan().toString()
