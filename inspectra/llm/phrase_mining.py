@@ -3,7 +3,9 @@
 Texts are read as 64-bit word hashes, many texts at a time. Candidates are found
 level by level: a phrase can only be frequent if all shorter phrases in it are.
 Which phrases of a level may be frequent is decided by their counts and kept in a
-bitmap of fixed size, so what tasks hold does not grow with the vocabulary.
+bitmap of fixed size, so what tasks hold does not grow with the vocabulary. What a
+task has counted is dealt to buckets by its key, and each bucket travels as one row of
+arrays, so Spark shuffles some thousand rows instead of one for each phrase.
 
 The candidates are then counted exactly. The places where one begins are dealt by
 their first two words, so each task meets all occurrences of its own phrases and
@@ -31,6 +33,7 @@ _WORDS_PER_PART = 1 << 22  # of the texts, for each task that counts phrases
 _LETTER_BITS = 11  # a word of a trie is written as two letters
 _LETTERS = 1 << _LETTER_BITS
 _BITMAP_BITS = 27
+_BUCKETS_PER_PART = 16
 _BITS_PER_PART = 32_768  # of the bitmaps that Spark builds
 _BYTES_AT_ONCE = 1 << 20
 _ROWS_OUT = 1 << 16
@@ -129,8 +132,9 @@ def _gathered(parts: Iterator[tuple[np.ndarray, ...]]) -> Iterator[list[np.ndarr
         waiting.append(part)
         n += len(part[0]) * len(part)
         if n >= _KEYS_AT_ONCE:
-            yield [np.concatenate(c) for c in zip(*waiting)]
-            waiting, n = [], 0
+            whole, waiting, n = [np.concatenate(c) for c in zip(*waiting)], [], 0
+            yield whole
+            del whole
     if n:
         yield [np.concatenate(c) for c in zip(*waiting)]
 
@@ -141,6 +145,40 @@ def _batches(names: list[str], *columns: np.ndarray) -> Iterator[pa.RecordBatch]
     return iter(whole.to_batches(max_chunksize=_ROWS_OUT))
 
 
+def _dealt(names: list[str], buckets: int, keys: np.ndarray, *columns: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """A row for each bucket of ``keys``, with its number and its part of every column as an array."""
+    bucket = ((keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int32)
+    order = np.argsort(bucket, kind="stable")
+    bucket = bucket[order]
+    first = np.flatnonzero(np.diff(bucket, prepend=-1))
+    edges = pa.array(np.append(first, len(bucket)).astype(np.int32))
+    lists = [pa.ListArray.from_arrays(edges, pa.array(c[order].view(np.int64))) for c in columns]
+    whole = pa.table([pa.array(bucket[first]), *lists], ["bucket", *names])
+    return iter(whole.to_batches(max_chunksize=max(1, _ROWS_OUT * len(first) // max(1, len(keys)))))
+
+
+def _undealt(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
+    """The columns of the buckets in each batch."""
+    for batch in batches:
+        yield tuple(c.flatten().to_numpy().view(np.uint64) for c in batch.columns[1:])
+
+
+def _summed(*columns: np.ndarray) -> list[np.ndarray]:
+    """One row for equal rows, in order, with the sum of the last column."""
+    order = np.lexsort(columns[-2::-1])
+    *words, n = (x[order] for x in columns)
+    first = np.flatnonzero(np.append(True, np.any([x[1:] != x[:-1] for x in words], 0)))
+    return [*(x[first] for x in words), np.add.reduceat(n, first)]
+
+
+def _all_summed(batches: Iterator[pa.RecordBatch], columns: int) -> list[np.ndarray]:
+    """The same for all buckets of a task."""
+    rows = [np.zeros(0, np.uint64)] * columns
+    for more in _gathered(_undealt(batches)):
+        rows = _summed(*map(np.concatenate, zip(rows, more)))
+    return rows
+
+
 def _word_counts(texts: DataFrame) -> DataFrame:
     """hash, lang, word and n of every word."""
 
@@ -281,21 +319,27 @@ class PhraseTrie:
         return total
 
 
-def _may_be_frequent(texts: DataFrame, keys: Callable[[Words], np.ndarray], least: int) -> KeyBitmap:
+def _may_be_frequent(texts: DataFrame, keys: Callable[[Words], np.ndarray], parts: int, least: int) -> KeyBitmap:
     """Keys that occur ``least`` times or more."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for (found,) in _gathered((keys(words),) for words, _ in WordReader()(batches)):
-            yield from _batches(["key", "n"], *np.unique(found, return_counts=True))
+            found.sort()
+            first = np.flatnonzero(np.append(True, found[1:] != found[:-1]))
+            yield from _dealt(["key", "n"], _BUCKETS_PER_PART * parts, found[first], found[first], np.diff(first, append=len(found)))
+
+    def frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, n = _all_summed(batches, 2)
+        yield from _batches(["key"], found[n >= least])
 
-    sums = texts.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-    return KeyBitmap(sums.where(F.col("n") >= least))
+    counted = texts.mapInArrow(count, "bucket int, key array<long>, n array<long>")
+    return KeyBitmap(counted.repartition(4 * parts, "bucket").mapInArrow(frequent, "key long"))
 
 
-def _places(texts: DataFrame, words: DataFrame, least: int) -> DataFrame:
-    """Where phrases that may be frequent begin: a, b, c and their number n, in several rows for the same words.
+def _places(texts: DataFrame, words: DataFrame, parts: int, least: int) -> DataFrame:
+    """Where phrases that may be frequent begin: arrays a, b, c and their number n, for each bucket of first two words.
 
-    a, b and c are word hashes; c is 0 where only the pair may be frequent.
+    a, b and c are word hashes; c is 0 where only the pair may be frequent. The same words may come several times.
     """
     share = texts.sparkSession.sparkContext.broadcast
     frequent_words = share(KeyBitmap(words.where(F.col("n") >= least).select(F.col("hash").alias("key"))))
@@ -305,7 +349,7 @@ def _places(texts: DataFrame, words: DataFrame, least: int) -> DataFrame:
         frequent = frequent_words.value.holds(words.hashes)
         return keys[together & frequent[:-1] & frequent[1:]]
 
-    frequent_pairs = share(_may_be_frequent(texts, all_pairs, least))
+    frequent_pairs = share(_may_be_frequent(texts, all_pairs, parts, least))
 
     def pairs(words: Words) -> tuple[np.ndarray, np.ndarray]:
         keys, together = words.pairs()
@@ -318,7 +362,7 @@ def _places(texts: DataFrame, words: DataFrame, least: int) -> DataFrame:
         first = np.flatnonzero(np.diff(at) == 1)
         return _joined(keys[first], words.hashes[at[first] + 2]), first
 
-    frequent_triples = share(_may_be_frequent(texts, lambda words: triples(words, *pairs(words))[0], least))
+    frequent_triples = share(_may_be_frequent(texts, lambda words: triples(words, *pairs(words))[0], parts, least))
 
     def longest(words: Words) -> tuple[np.ndarray, ...]:
         keys, at = pairs(words)
@@ -331,17 +375,10 @@ def _places(texts: DataFrame, words: DataFrame, least: int) -> DataFrame:
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for keys, *phrases in _gathered(longest(words) for words, _ in WordReader()(batches)):
             _, first, n = np.unique(keys, return_index=True, return_counts=True)
-            yield from _batches(["a", "b", "c", "n"], *(c[first] for c in phrases), n)
-
-    return texts.mapInArrow(collect, "a long, b long, c long, n long")
-
+            a, b, c = (x[first] for x in phrases)
+            yield from _dealt(["a", "b", "c", "n"], _BUCKETS_PER_PART * parts, _joined(a, b), a, b, c, n)
 
-def _summed(a: np.ndarray, b: np.ndarray, c: np.ndarray, n: np.ndarray) -> list[np.ndarray]:
-    """The same places with one row for the same words, those with the same first two together."""
-    order = np.lexsort((c, b, a))
-    a, b, c, n = (x[order] for x in (a, b, c, n))
-    first = np.flatnonzero(np.append(True, (a[1:] != a[:-1]) | (b[1:] != b[:-1]) | (c[1:] != c[:-1])))
-    return [a[first], b[first], c[first], np.add.reduceat(n, first)]
+    return texts.mapInArrow(collect, "bucket int, a array<long>, b array<long>, c array<long>, n array<long>")
 
 
 def _counted(places: DataFrame, parts: int, least: int) -> DataFrame:
@@ -351,9 +388,7 @@ def _counted(places: DataFrame, parts: int, least: int) -> DataFrame:
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = [np.zeros(0, np.uint64)] * 4
-        for more in _gathered(tuple(x.to_numpy().view(np.uint64) for x in batch.columns) for batch in batches):
-            rows = _summed(*map(np.concatenate, zip(rows, more)))
+        rows = _all_summed(batches, 4)
         new = np.flatnonzero((np.diff(rows[0], prepend=0) != 0) | (np.diff(rows[1], prepend=0) != 0))
         cuts = new[np.flatnonzero(np.diff(new // PHRASES_PER_TRIE)) + 1]
         for a, b, c, n in zip(*(np.split(x, cuts) for x in rows)):
@@ -370,7 +405,7 @@ def _counted(places: DataFrame, parts: int, least: int) -> DataFrame:
             key = np.where(three, _joined(ab, c), ab)
             yield from _batches(["key", "a", "b", "c", "ab", "bc", "count"], key, a, b, c, ab * three, bc * three, total[total >= least])
 
-    return places.repartition(parts, "a", "b").mapInArrow(
+    return places.repartition(parts, "bucket").mapInArrow(
         count, "key long, a long, b long, c long, ab long, bc long, count long"
     )
 
@@ -388,7 +423,7 @@ def collocations(docs: DataFrame, settings: PhraseSettings = PhraseSettings()) -
     texts = docs.select(docs["text"], lang.alias("lang"), F.xxhash64(lang).alias("lang_hash"))
     words = stored(_word_counts(texts), "words")
     parts = (words.agg(F.sum("n")).first()[0] or 0) // _WORDS_PER_PART + 1
-    found = stored(_counted(_places(texts, words, settings.least), parts, settings.least), "phrases")
+    found = stored(_counted(_places(texts, words, parts, settings.least), parts, settings.least), "phrases")
 
     def looked_up(phrases: DataFrame, table: DataFrame, key: str, on: str, **columns: str) -> DataFrame:
         side = table.select(F.col(on).alias(key), *(F.col(old).alias(new) for new, old in columns.items()))

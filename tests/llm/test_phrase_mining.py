@@ -81,3 +81,14 @@ def test_more_tries_need_no_more_scans(spark, monkeypatch):
     monkeypatch.setattr(phrase_mining, "PHRASES_PER_TRIE", 40)
     phrase_mining.collocations(docs)
     assert len(scans) == 2 * with_one_trie
+
+
+def test_phrases_travel_in_few_rows(spark):
+    """Made-up texts of 30,000 words, all of whose pairs are frequent."""
+    rng = random.Random(6)
+    docs = spark.createDataFrame([(" ".join(f"w{rng.randrange(20)}" for _ in range(1000)), "en", 1) for _ in range(30)], "text string, lang string, lang_hash long").coalesce(2)
+    words = phrase_mining._word_counts(docs)
+    places = phrase_mining._places(docs, words, 1, 10)
+    assert places.count() <= 2 * phrase_mining._BUCKETS_PER_PART
+    n = places.selectExpr("aggregate(n, 0L, (x, y) -> x + y) n").groupBy().sum("n").first()[0]
+    assert n == 30 * 999
